@@ -11,10 +11,23 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from censuskit.plans import reports
+from censuskit.plans import deliveries, ingest, reports
+from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
-from censuskit.sources.tables import read_panel
+from censuskit.sources.archives import archive_problems
+from censuskit.sources.archives import expand_archives as _expand
+from censuskit.sources.records import Layouts, load_layouts
+from censuskit.sources.tables import (
+    INPUT_TABLES,
+    read_archives,
+    read_count_lines,
+    read_geo_lines,
+    read_layouts,
+    read_panel,
+    read_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -205,3 +218,155 @@ def category_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def county_population_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.county_population_histogram(_panel(spark, root))
+
+
+
+# --------------------------------------------------------------------------- raw deliveries
+
+
+def _layouts(spark: SparkSession, root: str) -> Layouts:
+    return load_layouts(read_layouts(spark, root))
+
+
+def _wides(spark: SparkSession, root: str) -> dict[int, DataFrame]:
+    layouts = _layouts(spark, root)
+    geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
+    return {
+        2000: ingest.ingest_2000_wide(read_archives(spark, root), layouts),
+        2010: ingest.ingest_2010_wide(geo, counts, layouts),
+        2020: ingest.ingest_2020_wide(geo, counts, layouts),
+    }
+
+
+def expand_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every readable 2000 archive; logs the archives that are empty or unreadable."""
+    archives = read_archives(spark, root)
+    for row in archive_problems(archives).collect():
+        log.warning("archive %s (%s bytes) skipped: %s", row.path, row.length, row.problem)
+    return _expand(archives)
+
+
+def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Which delivery files arrived per vintage and state; logs the incomplete states."""
+    lines_2000 = ingest.archive_lines(read_archives(spark, root)).select("vintage", "state", "file_kind", "national")
+    lines_new = ingest.delivered_lines(read_geo_lines(spark, root), read_count_lines(spark, root)).select(
+        "vintage", "state", "file_kind", "national"
+    )
+    manifest = ingest.delivery_manifest(lines_2000.unionByName(lines_new))
+    for row in manifest.where(~F.col("complete")).collect():
+        log.warning("incomplete delivery %s %s: geo=%s segment1=%s segment2=%s; skipped by ingestion",
+                    row.vintage, row.state, row.has_geo, row.has_segment1, row.has_segment2)
+    return manifest
+
+
+def ingest_2000_wide(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_2000_wide(read_archives(spark, root), _layouts(spark, root))
+
+
+def ingest_2010_wide(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_2010_wide(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
+
+
+def ingest_2020_wide(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_2020_wide(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
+
+
+def us_summary_2000(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.us_summary_2000(read_archives(spark, root), _layouts(spark, root))
+
+
+def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Builds the clean panel from the raw deliveries and writes it partitioned by level and year.
+
+    Row counts per vintage, after the union and after the level filter, are
+    logged from one aggregation. Returns the written panel.
+    """
+    wides = _wides(spark, root)
+    for row in deliveries.stage_counts(wides).collect():
+        log.info("stage %s vintage %s: %d rows", row.stage, row.vintage if row.vintage is not None else "all", row.rows)
+    built = panel_plan.build_clean_panel(wides)
+    target = out_dir or scratch_dir(spark, "clean_panel")
+    built.write.mode("overwrite").partitionBy("summary_level", "year").format(fmt).save(target)
+    written = spark.read.format(fmt).load(target)
+    return written.select(*[c for c in panel_plan.panel_schema_names()])
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
+
+    Writes ``quarantine`` (path, line_no, reason, line) and the wide tables of the
+    accepted lines (``wide``, partitioned by vintage) under ``out_dir``; returns
+    the quarantine table.
+    """
+    layouts = _layouts(spark, root)
+    geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
+    target = out_dir or scratch_dir(spark, "quarantine")
+    checked = deliveries.line_problems(geo.unionByName(counts), layouts)
+    checked.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line").write.mode(
+        "overwrite"
+    ).parquet(f"{target}/quarantine")
+    good = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
+    accepted = counts.unionByName(geo).join(good, ["path", "line_no"], "left_anti")
+    geo_ok = accepted.where(F.col("path").contains("geo"))
+    counts_ok = accepted.where(~F.col("path").contains("geo"))
+    wide = ingest.ingest_2010_wide(geo_ok, counts_ok, layouts).unionByName(
+        ingest.ingest_2020_wide(geo_ok, counts_ok, layouts), allowMissingColumns=True
+    )
+    wide.write.mode("overwrite").partitionBy("vintage").parquet(f"{target}/wide")
+    return spark.read.parquet(f"{target}/quarantine").select("path", "line_no", "reason")
+
+
+def orphan_records(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.orphan_records(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
+
+
+def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_geo_lines(spark, root).unionByName(read_count_lines(spark, root))
+    return deliveries.duplicate_line_audit(lines)
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.stage_counts(_wides(spark, root))
+
+
+def raw_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.raw_level_counts(_wides(spark, root))
+
+
+def state_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.state_total_reconciliation(_wides(spark, root))
+
+
+def approx_block_population_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.approx_block_population_quantiles(_wides(spark, root))
+
+
+def national_summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    layouts = _layouts(spark, root)
+    archives = read_archives(spark, root)
+    return deliveries.national_summary_reconciliation(
+        ingest.us_summary_2000(archives, layouts), ingest.ingest_2000_wide(archives, layouts)
+    )
+
+
+def cell_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.cell_consistency_check(_wides(spark, root))
+
+
+def sample_per_level(spark: SparkSession, root: str) -> DataFrame:
+    layouts = _layouts(spark, root)
+    old = ingest.archive_lines(read_archives(spark, root)).where(~F.col("national"))
+    new = ingest.delivered_lines(read_geo_lines(spark, root), read_geo_lines(spark, root).limit(0))
+    geography = deliveries.geography_records(old, layouts, [2000]).unionByName(
+        deliveries.geography_records(new, layouts, [2010, 2020])
+    )
+    return deliveries.sample_per_level(geography)
+
+
+def dataset_shapes(spark: SparkSession, root: str) -> DataFrame:
+    names = [t for t in INPUT_TABLES]
+    return deliveries.dataset_shapes({t: read_table(spark, root, t) for t in names})
+
+
+def layout_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.layout_consistency(read_layouts(spark, root))
