@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.plans import deliveries, ingest, reports
+from censuskit.plans import deliveries, ingest, models, reports
 from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
 from censuskit.sources.archives import archive_problems
@@ -370,3 +370,22 @@ def dataset_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 def layout_consistency(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.layout_consistency(read_layouts(spark, root))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def region_ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.region_ridge_forecast(_panel(spark, root))
+
+
+def region_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    return models.region_model_summary(_panel(spark, root))
+
+
+def district_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.district_forecast(_panel(spark, root))
+
+
+def district_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return models.district_model_evaluation(_panel(spark, root))
