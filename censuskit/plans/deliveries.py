@@ -117,33 +117,53 @@ def accepted_lines(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layout
     return checked.where(F.col("reason").isNull()).select("path", "line_no", "line")
 
 
-def orphan_records(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Records of complete 2010/2020 states missing from at least one of their three files."""
-    from censuskit.plans.ingest import complete_lines
+def record_key_fields(layouts: Layouts, vintages: Sequence[int] = (2010, 2020)) -> tuple[Column, Column]:
+    """STUSAB and LOGRECNO of a described raw line, whatever its vintage and file kind.
 
-    lines = complete_lines(delivered_lines(geo_lines, count_lines))
-    keys = []
-    for vintage in (2010, 2020):
+    One conditional expression per field picks the slice or delimited position
+    from that file's layout, so every line is read once.
+    """
+    line = F.col("line")
+    stusab: Column = F.lit(None).cast("string")
+    logrec: Column = F.lit(None).cast("string")
+    for vintage in vintages:
+        fmt = FORMATS[vintage]
         for kind in (GEO, SEGMENT1, SEGMENT2):
             if (vintage, kind) not in layouts:
                 continue
-            parsed, _ = _parse(lines.where(F.col("vintage") == vintage), layouts, vintage, kind)
-            keys.append(
-                parsed.select(
-                    F.lit(vintage).alias("vintage"),
-                    F.lit(kind).alias("kind"),
-                    F.col("STUSAB").alias("state_abbr"),
-                    record_number(F.col("LOGRECNO")).alias("logrecno"),
-                )
-            )
-    union = keys[0]
-    for k in keys[1:]:
-        union = union.unionByName(k)
-    union = union.where(F.col("state_abbr").isNotNull() & F.col("logrecno").isNotNull())
-    found = union.groupBy("vintage", "state_abbr", "logrecno").agg(
-        F.max(F.col("kind") == GEO).alias("in_geo"),
-        F.max(F.col("kind") == SEGMENT1).alias("in_segment1"),
-        F.max(F.col("kind") == SEGMENT2).alias("in_segment2"),
+            here = (F.col("vintage") == vintage) & (F.col("file_kind") == kind)
+            if kind == GEO and fmt["geo"] == "fixed":
+                st = _field_slice(layouts, vintage, kind, "STUSAB")
+                lg = _field_slice(layouts, vintage, kind, "LOGRECNO")
+                s_expr = F.substring(line, *st) if st else F.lit(None).cast("string")
+                l_expr = F.substring(line, *lg) if lg else F.lit(None).cast("string")
+            else:
+                sep = fmt["geo"] if kind == GEO else fmt["sep"]
+                parts = F.split(line, "\\" + sep if sep == "|" else sep, -1)
+                s_expr = F.get(parts, _field_position(layouts, vintage, kind, "STUSAB") - 1)
+                l_expr = F.get(parts, _field_position(layouts, vintage, kind, "LOGRECNO") - 1)
+            stusab = F.when(here, blank_to_null(s_expr)).otherwise(stusab)
+            logrec = F.when(here, blank_to_null(l_expr)).otherwise(logrec)
+    return stusab, logrec
+
+
+def orphan_records(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Records of complete 2010/2020 states missing from at least one of their three files.
+
+    Each line is read once for its record key; one aggregation per record then
+    tells in which files it was found.
+    """
+    from censuskit.plans.ingest import complete_lines
+
+    lines = complete_lines(delivered_lines(geo_lines, count_lines))
+    stusab, logrec = record_key_fields(layouts)
+    keys = lines.select(
+        "vintage", "file_kind", stusab.alias("state_abbr"), record_number(logrec).alias("logrecno")
+    ).where(F.col("state_abbr").isNotNull() & F.col("logrecno").isNotNull() & F.col("file_kind").isNotNull())
+    found = keys.groupBy("vintage", "state_abbr", "logrecno").agg(
+        F.max(F.col("file_kind") == GEO).alias("in_geo"),
+        F.max(F.col("file_kind") == SEGMENT1).alias("in_segment1"),
+        F.max(F.col("file_kind") == SEGMENT2).alias("in_segment2"),
     )
     return found.where(~(F.col("in_geo") & F.col("in_segment1") & F.col("in_segment2"))).select(
         F.col("vintage").cast("int"), "state_abbr", "logrecno", "in_geo", "in_segment1", "in_segment2"

@@ -5,16 +5,17 @@ record number, so the wide table is a three-way full outer join on
 ``(vintage, STUSAB, record number)``. LOGRECNO repeats across states, hence
 the state in the key. All states of a vintage are joined at once.
 
-Shuffle plan: each input is parsed first (so only the fields a caller selects
-are ever extracted), then hash-partitioned once on the join key. Dropping
-repeated deliveries groups by the key plus ``(path, line_no)``, which that
-partitioning already satisfies, and the join reuses it too: one shuffle per
-input, of pruned columns. The key is close to unique, so a large state such
-as CA spreads over every partition instead of landing in one task.
+Shuffle plan: each file is parsed where it is read (only the fields a caller
+keeps are extracted), the three files are stacked and grouped once by the
+record key. That one shuffle both joins the files and drops repeated
+deliveries. The key is close to unique, so a large state such as CA spreads
+over every partition instead of landing in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ from censuskit.sources.records import (
     fixed_width_fields,
 )
 
-KEY = ["vintage", "_stusab", "_record"]
 # How each vintage ships its files: geography fixed width or piped, segment separator.
 FORMATS = {
     2000: {"geo": "fixed", "sep": ","},
@@ -47,7 +47,11 @@ FORMATS = {
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Lines of the 2000 archives with ``vintage``, ``folder``, ``file_kind``, ``state`` and ``national``."""
-    lines = expand_archives(archives)
+    return describe_archive_lines(expand_archives(archives))
+
+
+def describe_archive_lines(lines: DataFrame) -> DataFrame:
+    """Adds the path- and member-derived columns to expanded archive lines (see :func:`archive_lines`)."""
     folder = F.get(F.split(F.col("path"), "/"), 1)
     return lines.select(
         "path",
@@ -94,53 +98,69 @@ def _parse(lines: DataFrame, layouts: Layouts, vintage: int, kind: str) -> tuple
     return parsed, names
 
 
-def _keyed(parsed: DataFrame, partitions: int) -> DataFrame:
-    keyed = parsed.withColumns({"_stusab": F.col("STUSAB"), "_record": record_number(F.col("LOGRECNO"))})
-    return keyed.repartition(partitions, *KEY).dropDuplicates([*KEY, "path", "line_no"])
+def wide_records(
+    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None = None
+) -> DataFrame:
+    """Geography and both count segments of ``vintage``, one row per ``(STUSAB, record number)``.
 
+    Columns: ``vintage``, ``file_state`` (the lower-case file prefix), the
+    geography fields as text, then the count cells of segments 1 and 2 as longs;
+    ``keep`` limits them to the named fields. A record missing from a file has
+    nulls for that file's fields (a full outer join). Repeated lines count once.
 
-def wide_records(lines: DataFrame, layouts: Layouts, vintage: int, partitions: int | None = None) -> DataFrame:
-    """Full outer join of geography and both segments of ``vintage`` on ``(STUSAB, record number)``.
-
-    Columns: ``vintage``, ``file_state`` (the lower-case file prefix), the geography
-    fields as text, then the count cells of segments 1 and 2 as longs. STUSAB and
-    LOGRECNO come from whichever file holds the record. Repeated lines count once.
+    Instead of chained joins, the three parsed files are stacked, each file's
+    fields packed in one struct column, and grouped once by the record key: a
+    single shuffle, which also drops repeated deliveries. Lines whose key is
+    blank stay separate records, as they would in a join.
     """
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    geo, geo_names = _parse(lines, layouts, vintage, GEO)
-    s1, s1_names = _parse(lines, layouts, vintage, SEGMENT1)
-    s2, s2_names = _parse(lines, layouts, vintage, SEGMENT2)
-    g = _keyed(geo, n).select(*KEY, F.col("_file_state").alias("_g_state"), *geo_names)
-    a = _keyed(s1, n).select(
-        *KEY,
-        F.col("_file_state").alias("_a_state"),
-        F.col("STUSAB").alias("_a_stusab"),
-        F.col("LOGRECNO").alias("_a_logrecno"),
-        *[c for c in s1_names if c not in LINK_FIELDS],
-    )
-    b = _keyed(s2, n).select(
-        *KEY,
-        F.col("_file_state").alias("_b_state"),
-        F.col("STUSAB").alias("_b_stusab"),
-        F.col("LOGRECNO").alias("_b_logrecno"),
-        *[c for c in s2_names if c not in LINK_FIELDS],
+    sides = []
+    for kind in (GEO, SEGMENT1, SEGMENT2):
+        parsed, names = _parse(lines, layouts, vintage, kind)
+        kept = [
+            n for n in names
+            if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")
+        ]
+        sides.append((kind, parsed, kept))
+    struct_types = {kind: parsed.select(F.struct(*kept).alias("s")).schema["s"].dataType for kind, parsed, kept in sides}
+    frames = []
+    for kind, parsed, kept in sides:
+        record = record_number(F.col("LOGRECNO"))
+        lone = F.when(
+            F.col("STUSAB").isNull() | record.isNull(),
+            F.concat_ws(":", F.lit(kind), F.col("path"), F.col("line_no").cast("string")),
+        )
+        frames.append(
+            parsed.select(
+                F.col("vintage").cast("int").alias("vintage"),
+                F.col("STUSAB").alias("_stusab"),
+                record.alias("_record"),
+                lone.alias("_lone"),
+                F.col("LOGRECNO").alias("_logrecno"),
+                F.col("_file_state"),
+                *[
+                    (F.struct(*kept) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
+                    for k, _, _ in sides
+                ],
+            )
+        )
+    stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    grouped = stacked.groupBy("vintage", "_stusab", "_record", "_lone").agg(
+        F.first("_file_state", ignorenulls=True).alias("file_state"),
+        F.first("_logrecno", ignorenulls=True).alias("LOGRECNO"),
+        *[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k, _, _ in sides],
     )
-    joined = g.join(a, KEY, "full").join(b, KEY, "full")
-    geo_cols: list[Column] = []
-    for name in geo_names:
-        if name == "STUSAB":
-            geo_cols.append(F.coalesce(F.col("STUSAB"), F.col("_a_stusab"), F.col("_b_stusab")).alias("STUSAB"))
-        elif name == "LOGRECNO":
-            geo_cols.append(F.coalesce(F.col("LOGRECNO"), F.col("_a_logrecno"), F.col("_b_logrecno")).alias("LOGRECNO"))
+    geo_names = [n for n in layouts[(vintage, GEO)] if keep is None or n.name in keep or n.name in ("STUSAB", "LOGRECNO")]
+    out: list[Column] = [F.col("vintage"), F.col("file_state")]
+    for f in geo_names:
+        if f.name == "STUSAB":
+            out.append(F.col("_stusab").alias("STUSAB"))
+        elif f.name == "LOGRECNO":
+            out.append(F.col("LOGRECNO"))
         else:
-            geo_cols.append(F.col(name))
-    cells = [c for c in s1_names if c not in LINK_FIELDS] + [c for c in s2_names if c not in LINK_FIELDS]
-    return joined.select(
-        F.col("vintage").cast("int").alias("vintage"),
-        F.coalesce(F.col("_g_state"), F.col("_a_state"), F.col("_b_state")).alias("file_state"),
-        *geo_cols,
-        *cells,
-    )
+            out.append(F.col(f"_{GEO}.{f.name}").alias(f.name))
+    for kind, _, kept in sides[1:]:
+        out += [F.col(f"_{kind}.{n}").alias(n) for n in kept]
+    return grouped.select(*out)
 
 
 # --------------------------------------------------------------------------- completeness
@@ -185,29 +205,39 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- the three vintages
 
 
-def ingest_2000_wide(archives: DataFrame, layouts: Layouts) -> DataFrame:
-    """Wide records of the 2000 state archives (national summary excluded, incomplete states skipped)."""
-    lines = archive_lines(archives)
+def ingest_2000_wide(lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None) -> DataFrame:
+    """Wide records of the 2000 state archives (national summary excluded, incomplete states skipped).
+
+    ``lines`` are described archive lines (:func:`archive_lines`).
+    """
     states = complete_lines(lines.where(~F.col("national")))
-    return wide_records(states, layouts, 2000)
+    return wide_records(states, layouts, 2000, keep)
+
 
+def us_summary_2000(
+    lines: DataFrame, layouts: Layouts, max_record: int | None = 14, keep: Collection[str] | None = None
+) -> DataFrame:
+    """Wide records of the 2000 national summary: nation, regions and divisions (record <= ``max_record``).
 
-def us_summary_2000(archives: DataFrame, layouts: Layouts, max_record: int | None = 14) -> DataFrame:
-    """Wide records of the 2000 national summary: nation, regions and divisions (record <= ``max_record``)."""
-    lines = archive_lines(archives).where(F.col("national"))
-    wide = wide_records(lines, layouts, 2000)
+    ``lines`` are described archive lines (:func:`archive_lines`).
+    """
+    wide = wide_records(lines.where(F.col("national")), layouts, 2000, keep)
     if max_record is not None:
         wide = wide.where(record_number(F.col("LOGRECNO")) <= max_record)
     return wide
 
 
-def ingest_2010_wide(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
+def ingest_2010_wide(
+    geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None
+) -> DataFrame:
     """Wide records of the 2010 deliveries (incomplete states skipped)."""
     lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2010)
-    return wide_records(complete_lines(lines), layouts, 2010)
+    return wide_records(complete_lines(lines), layouts, 2010, keep)
 
 
-def ingest_2020_wide(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
+def ingest_2020_wide(
+    geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None
+) -> DataFrame:
     """Wide records of the 2020 deliveries (incomplete states skipped)."""
     lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2020)
-    return wide_records(complete_lines(lines), layouts, 2020)
+    return wide_records(complete_lines(lines), layouts, 2020, keep)

@@ -228,13 +228,39 @@ def _layouts(spark: SparkSession, root: str) -> Layouts:
     return load_layouts(read_layouts(spark, root))
 
 
-def _wides(spark: SparkSession, root: str) -> dict[int, DataFrame]:
+_LANDED: dict[tuple[str, str], str] = {}
+
+
+def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Described lines of the 2000 archives, expanded once per session and root.
+
+    Expanding ZIP members is the one Python step of ingestion; its output is
+    written once as a table under the shared folder and read back, so the
+    manifest, the three file kinds and the national summary all parse the same
+    landed lines instead of re-running the expansion.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _LANDED:
+        target = scratch_dir(spark, "archive_lines")
+        _expand(read_archives(spark, root)).write.mode("overwrite").parquet(target)
+        _LANDED[key] = target
+    return ingest.describe_archive_lines(spark.read.parquet(_LANDED[key]))
+
+
+# Fields the reports over wide tables read; extracting only these keeps the shuffle narrow.
+REPORT_FIELDS = (
+    "SUMLEV", "P0010001", "P0010002", "P0010003", "P0010004", "P0010005", "P0010006", "P0010007",
+    "P0010008", "P0010009", "P0020001", "P0030001", "H0010001", "H0010002", "H0010003",
+)
+
+
+def _wides(spark: SparkSession, root: str, keep=REPORT_FIELDS) -> dict[int, DataFrame]:
     layouts = _layouts(spark, root)
     geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
     return {
-        2000: ingest.ingest_2000_wide(read_archives(spark, root), layouts),
-        2010: ingest.ingest_2010_wide(geo, counts, layouts),
-        2020: ingest.ingest_2020_wide(geo, counts, layouts),
+        2000: ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, keep),
+        2010: ingest.ingest_2010_wide(geo, counts, layouts, keep),
+        2020: ingest.ingest_2020_wide(geo, counts, layouts, keep),
     }
 
 
@@ -248,7 +274,7 @@ def expand_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Which delivery files arrived per vintage and state; logs the incomplete states."""
-    lines_2000 = ingest.archive_lines(read_archives(spark, root)).select("vintage", "state", "file_kind", "national")
+    lines_2000 = _archive_lines(spark, root).select("vintage", "state", "file_kind", "national")
     lines_new = ingest.delivered_lines(read_geo_lines(spark, root), read_count_lines(spark, root)).select(
         "vintage", "state", "file_kind", "national"
     )
@@ -260,7 +286,7 @@ def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_2000_wide(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_2000_wide(read_archives(spark, root), _layouts(spark, root))
+    return ingest.ingest_2000_wide(_archive_lines(spark, root), _layouts(spark, root))
 
 
 def ingest_2010_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +298,7 @@ def ingest_2020_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def us_summary_2000(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.us_summary_2000(read_archives(spark, root), _layouts(spark, root))
+    return ingest.us_summary_2000(_archive_lines(spark, root), _layouts(spark, root))
 
 
 def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -281,7 +307,7 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
     Row counts per vintage, after the union and after the level filter, are
     logged from one aggregation. Returns the written panel.
     """
-    wides = _wides(spark, root)
+    wides = _wides(spark, root, panel_plan.PANEL_FIELDS)
     for row in deliveries.stage_counts(wides).collect():
         log.info("stage %s vintage %s: %d rows", row.stage, row.vintage if row.vintage is not None else "all", row.rows)
     built = panel_plan.build_clean_panel(wides)
@@ -343,9 +369,9 @@ def approx_block_population_quantiles(spark: SparkSession, root: str) -> DataFra
 
 def national_summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     layouts = _layouts(spark, root)
-    archives = read_archives(spark, root)
+    lines = _archive_lines(spark, root)
     return deliveries.national_summary_reconciliation(
-        ingest.us_summary_2000(archives, layouts), ingest.ingest_2000_wide(archives, layouts)
+        ingest.us_summary_2000(lines, layouts), ingest.ingest_2000_wide(lines, layouts)
     )
 
 
@@ -355,7 +381,7 @@ def cell_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_per_level(spark: SparkSession, root: str) -> DataFrame:
     layouts = _layouts(spark, root)
-    old = ingest.archive_lines(read_archives(spark, root)).where(~F.col("national"))
+    old = _archive_lines(spark, root).where(~F.col("national"))
     new = ingest.delivered_lines(read_geo_lines(spark, root), read_geo_lines(spark, root).limit(0))
     geography = deliveries.geography_records(old, layouts, [2000]).unionByName(
         deliveries.geography_records(new, layouts, [2010, 2020])

@@ -33,6 +33,12 @@ MEASURE_CELLS = {
     "total_adult_pop": "P0030001",
 }
 
+# Every raw field the panel reads, over all vintages.
+PANEL_FIELDS = (
+    "STUSAB", "LOGRECNO", "SUMLEV", "COUNTY", "NAME", "REGION",
+    *DISTRICT_FIELD.values(), *METRO_FIELD.values(), *MEASURE_CELLS.values(),
+)
+
 
 def panel_rows(wide: DataFrame, year: int) -> DataFrame:
     """All wide rows of one vintage as panel rows (no level filter)."""
