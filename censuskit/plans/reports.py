@@ -580,12 +580,17 @@ def diversity_and_growth(panel: DataFrame) -> DataFrame:
     )
     units = at_levels(panel, [STATE]).unionByName(districts)
     index = F.bround(shannon_index("total_population"), 2)
-    per_year = units.groupBy("state_abbr", "summary_level", "name", "year").agg(
-        F.min_by(F.struct(index.alias("d"), F.col("total_population").alias("t")), F.col("logrecno")).alias("_pick")
-    )
-    wide = per_year.groupBy("state_abbr", "summary_level", "name").agg(
-        *[F.max(F.when(F.col("year") == y, F.col("_pick.d"))).alias(f"d_index_{y}") for y in (2000, 2010, 2020)],
-        *[F.max(F.when(F.col("year") == y, F.col("_pick.t"))).alias(f"_t{y}") for y in (2000, 2010, 2020)],
+    picked = F.struct(index.alias("d"), F.col("total_population").alias("t"))
+    in_year = {y: F.col("year") == y for y in (2000, 2010, 2020)}
+    # One aggregation per unit: for each year, the row with the smallest record number.
+    wide = units.groupBy("state_abbr", "summary_level", "name").agg(
+        *[F.min_by(F.when(c, picked), F.when(c, F.col("logrecno"))).alias(f"_p{y}") for y, c in in_year.items()]
+    ).select(
+        "state_abbr",
+        "summary_level",
+        "name",
+        *[F.col(f"_p{y}.d").alias(f"d_index_{y}") for y in in_year],
+        *[F.col(f"_p{y}.t").alias(f"_t{y}") for y in in_year],
     )
     return wide.select(
         "state_abbr",
@@ -727,8 +732,10 @@ def unit_linear_forecast(panel: DataFrame, target: int = 2030) -> DataFrame:
 
 def unit_coverage(panel: DataFrame) -> DataFrame:
     """Units of each level by the number of census years they appear in."""
+    # The set of a unit's years is bounded by the number of census years, so collecting it
+    # keeps this to one shuffle (a distinct count would plan two).
     units = panel.groupBy("state_abbr", "summary_level", "name").agg(
-        F.count_distinct("year").alias("years_present"), F.count(F.lit(1)).alias("_rows")
+        F.size(F.collect_set("year")).alias("years_present"), F.count(F.lit(1)).alias("_rows")
     )
     return units.groupBy("summary_level", F.col("years_present").cast("int").alias("years_present")).agg(
         F.count(F.lit(1)).alias("units"),
