@@ -77,24 +77,35 @@ def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- parsing
 
 
-def _parse(lines: DataFrame, layouts: Layouts, vintage: int, kind: str) -> tuple[DataFrame, list[str]]:
-    fields = layouts[(vintage, kind)]
+def _parse(
+    lines: DataFrame, layouts: Layouts, vintage: int, kind: str, keep: Collection[str] | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Fields of the ``kind`` lines of ``vintage``; only ``keep`` (plus the record key) when given.
+
+    A delimited line is split once into an array column that every field reads.
+    """
+    fields = [
+        f for f in layouts[(vintage, kind)]
+        if keep is None or f.name in keep or f.name in ("STUSAB", "LOGRECNO")
+    ]
     fmt = FORMATS[vintage]
-    line = F.col("line")
+    base = lines.where(F.col("file_kind") == kind)
     if kind == GEO and fmt["geo"] == "fixed":
-        cols = fixed_width_fields(line, fields)
+        cols = fixed_width_fields(F.col("line"), fields)
     else:
         sep = fmt["geo"] if kind == GEO else fmt["sep"]
-        parts = delimited_parts(line, sep)
-        cols = delimited_fields(parts, fields)
-        if kind != GEO:
-            link = [c for c, f in zip(cols, fields) if f.name in LINK_FIELDS]
-            cells = [F.get(parts, f.position - 1).try_cast("long").alias(f.name) for f in count_cells(fields)]
-            cols = link + cells
+        base = base.withColumn("_parts", delimited_parts(F.col("line"), sep))
+        parts = F.col("_parts")
+        if kind == GEO:
+            cols = delimited_fields(parts, fields)
+        else:
+            cols = [
+                delimited_fields(parts, [f])[0] if f.name in LINK_FIELDS
+                else F.get(parts, f.position - 1).try_cast("long").alias(f.name)
+                for f in fields
+            ]
     names = [f.name for f in fields]
-    parsed = lines.where(F.col("file_kind") == kind).select(
-        "vintage", F.col("state").alias("_file_state"), "path", "line_no", *cols
-    )
+    parsed = base.select("vintage", F.col("state").alias("_file_state"), "path", "line_no", *cols)
     return parsed, names
 
 
@@ -115,7 +126,7 @@ def wide_records(
     """
     sides = []
     for kind in (GEO, SEGMENT1, SEGMENT2):
-        parsed, names = _parse(lines, layouts, vintage, kind)
+        parsed, names = _parse(lines, layouts, vintage, kind, keep)
         kept = [
             n for n in names
             if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")

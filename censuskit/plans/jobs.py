@@ -224,8 +224,15 @@ def county_population_histogram(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- raw deliveries
 
 
+_LAYOUTS: dict[tuple[str, str], Layouts] = {}
+
+
 def _layouts(spark: SparkSession, root: str) -> Layouts:
-    return load_layouts(read_layouts(spark, root))
+    """Record layouts of ``root``, read once per session (a small, fixed metadata table)."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = load_layouts(read_layouts(spark, root))
+    return _LAYOUTS[key]
 
 
 _LANDED: dict[tuple[str, str], str] = {}
@@ -305,16 +312,18 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
     """Builds the clean panel from the raw deliveries and writes it partitioned by level and year.
 
     Row counts per vintage, after the union and after the level filter, are
-    logged from one aggregation. Returns the written panel.
+    observed while the panel is written (no extra pass over the data) and logged.
+    Returns the written panel.
     """
     wides = _wides(spark, root, panel_plan.PANEL_FIELDS)
-    for row in deliveries.stage_counts(wides).collect():
-        log.info("stage %s vintage %s: %d rows", row.stage, row.vintage if row.vintage is not None else "all", row.rows)
-    built = panel_plan.build_clean_panel(wides)
+    stacked, observation = panel_plan.observed_panel_rows(wides)
+    built = stacked.where(F.col("summary_level").isin(list(panel_plan.PANEL_LEVELS)))
     target = out_dir or scratch_dir(spark, "clean_panel")
     built.write.mode("overwrite").partitionBy("summary_level", "year").format(fmt).save(target)
+    for name, value in sorted(observation.get.items()):
+        log.info("panel stage count %s: %d rows", name, value)
     written = spark.read.format(fmt).load(target)
-    return written.select(*[c for c in panel_plan.panel_schema_names()])
+    return written.select(*panel_plan.panel_schema_names())
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -331,8 +340,8 @@ def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = N
     checked.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line").write.mode(
         "overwrite"
     ).parquet(f"{target}/quarantine")
-    good = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
-    accepted = counts.unionByName(geo).join(good, ["path", "line_no"], "left_anti")
+    bad_keys = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
+    accepted = counts.unionByName(geo).join(bad_keys, ["path", "line_no"], "left_anti")
     geo_ok = accepted.where(F.col("path").contains("geo"))
     counts_ok = accepted.where(~F.col("path").contains("geo"))
     wide = ingest.ingest_2010_wide(geo_ok, counts_ok, layouts).unionByName(

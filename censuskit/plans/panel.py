@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from censuskit.functions.codes import decode_metro, decode_region, level_number, normalize_code, record_number
@@ -70,5 +70,24 @@ def build_clean_panel(wides: Mapping[int, DataFrame], levels: Sequence[int] = PA
     return stacked.where(F.col("summary_level").isin(list(levels)))
 
 
+def observed_panel_rows(wides: Mapping[int, DataFrame], levels: Sequence[int] = PANEL_LEVELS) -> tuple[DataFrame, Observation]:
+    """All wide rows as panel rows (before the level filter), observed for stage counts.
+
+    The observation fills in when an action runs on the returned rows: per vintage
+    ``wide_<year>`` (rows after the union) and ``panel_<year>`` (rows the level filter keeps).
+    """
+    frames = [panel_rows(df, year) for year, df in sorted(wides.items())]
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f)
+    kept = F.col("summary_level").isin(list(levels))
+    metrics = []
+    for year in sorted(wides):
+        metrics.append(F.count_if(F.col("year") == year).alias(f"wide_{year}"))
+        metrics.append(F.count_if((F.col("year") == year) & kept).alias(f"panel_{year}"))
+    observation = Observation("panel_stage_counts")
+    return stacked.observe(observation, *metrics), observation
+
+
 def panel_schema_names() -> list[str]:
     return [f.name for f in PANEL_SCHEMA.fields]
