@@ -17,6 +17,14 @@ from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_ce
 # --------------------------------------------------------------------------- line-level checks
 
 
+def _cases(branches: list[tuple[Column, Column]], default: Column | None = None) -> Column:
+    """One flat CASE WHEN over ``(condition, value)`` pairs (not nested, so generated code stays shallow)."""
+    expr = F.when(branches[0][0], branches[0][1])
+    for cond, value in branches[1:]:
+        expr = expr.when(cond, value)
+    return expr.otherwise(default) if default is not None else expr
+
+
 def duplicate_line_audit(lines: DataFrame) -> DataFrame:
     """Per file: rows, distinct ``(line_no, line)``, extra copies and copies that arrived later.
 
@@ -51,6 +59,26 @@ def _field_slice(layouts: Layouts, vintage: int, kind: str, name: str) -> tuple[
     return None
 
 
+def split_fields(described: DataFrame) -> DataFrame:
+    """Adds ``_parts``, the line split at its file's separator (null for fixed-width files).
+
+    Each line is split once; every later field, count and cell check reads the
+    array. Spark keeps this projection separate from the ones that use it
+    because the split is referenced more than once and is not cheap.
+    """
+    fixed = [v for v, fmt in FORMATS.items() if fmt["geo"] == "fixed"]
+    branches = []
+    for v, fmt in FORMATS.items():
+        if fmt["geo"] != "fixed":
+            geo = "\\|" if fmt["geo"] == "|" else fmt["geo"]
+            branches.append(((F.col("vintage") == v) & (F.col("file_kind") == GEO), F.lit(geo)))
+        seg = "\\|" if fmt["sep"] == "|" else fmt["sep"]
+        branches.append(((F.col("vintage") == v) & (F.col("file_kind") != GEO), F.lit(seg)))
+    sep = _cases(branches)
+    delimited = ~(F.col("vintage").isin(fixed) & (F.col("file_kind") == GEO))
+    return described.withColumn("_parts", F.when(delimited & sep.isNotNull(), F.split(F.col("line"), sep, -1)))
+
+
 def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Each distinct raw 2010/2020 line with the first problem found, or null when it parses.
 
@@ -60,9 +88,10 @@ def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
     digits; ``bad_cell``: a count cell that is not a non-negative integer.
     """
     stripped = lines.select("path", "line_no", strip_cr(F.col("line")).alias("line"))
-    distinct = describe_lines(stripped).dropDuplicates(["path", "line_no", "line"])
-    line = F.col("line")
-    reason: Column = F.lit(None).cast("string")
+    distinct = split_fields(describe_lines(stripped).dropDuplicates(["path", "line_no", "line"]))
+    line, parts = F.col("line"), F.col("_parts")
+    n_parts = F.size(parts)
+    short_b, long_b, stusab_b, logrec_b, cell_b = [], [], [], [], []
     for vintage in sorted({v for v, _ in layouts}):
         fmt = FORMATS.get(vintage)
         if fmt is None or vintage == 2000:
@@ -76,33 +105,38 @@ def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
                 width = max((f.start or 0) + (f.width or 0) - 1 for f in fields)
                 st = _field_slice(layouts, vintage, kind, "STUSAB")
                 lg = _field_slice(layouts, vintage, kind, "LOGRECNO")
-                stusab = F.trim(F.substring(line, *st)) if st else F.lit(None)
-                logrec = F.substring(line, *lg) if lg else F.lit(None)
-                short, long_ = F.length(line) < width, F.lit(False)
-                bad_cell = F.lit(False)
+                short_b.append((here, F.length(line) < width))
+                long_b.append((here, F.lit(False)))
+                stusab_b.append((here, F.substring(line, *st) if st else F.lit(None).cast("string")))
+                logrec_b.append((here, F.substring(line, *lg) if lg else F.lit(None).cast("string")))
             else:
-                sep = fmt["geo"] if kind == GEO else fmt["sep"]
-                parts = F.split(line, "\\" + sep if sep == "|" else sep, -1)
                 n = len(fields)
-                short, long_ = F.size(parts) < n, F.size(parts) > n
-                stusab = F.trim(F.get(parts, _field_position(layouts, vintage, kind, "STUSAB") - 1))
-                logrec = F.get(parts, _field_position(layouts, vintage, kind, "LOGRECNO") - 1)
-                if kind == GEO:
-                    bad_cell = F.lit(False)
-                else:
+                short_b.append((here, n_parts < n))
+                long_b.append((here, n_parts > n))
+                stusab_b.append((here, F.get(parts, _field_position(layouts, vintage, kind, "STUSAB") - 1)))
+                logrec_b.append((here, F.get(parts, _field_position(layouts, vintage, kind, "LOGRECNO") - 1)))
+                if kind != GEO:
                     first = min(f.position for f in count_cells(fields))
                     cells = F.slice(parts, first, n - first + 1)
-                    bad_cell = F.exists(cells, lambda c: ~c.rlike("^[0-9]+$"))
-            bad_key = (
-                stusab.isNull()
-                | (F.lower(stusab) != F.lower(F.col("folder")))
-                | ~F.coalesce(logrec.rlike("^[0-9]{7}$"), F.lit(False))
-            )
-            verdict = (
-                F.when(short, "short").when(long_, "long").when(bad_key, "bad_key").when(bad_cell, "bad_cell")
-            )
-            reason = F.when(here, verdict).otherwise(reason)
-    return distinct.select("path", "line_no", "line", "vintage", "folder", "file_kind", reason.alias("reason"))
+                    cell_b.append((here, F.exists(cells, lambda c: ~c.rlike("^[0-9]+$"))))
+    short, long_ = _cases(short_b), _cases(long_b)
+    stusab, logrec = _cases(stusab_b), _cases(logrec_b)
+    bad_cell = _cases(cell_b, F.lit(False)) if cell_b else F.lit(False)
+    checked = distinct.select(
+        "path", "line_no", "line", "vintage", "folder", "file_kind",
+        short.alias("_short"), long_.alias("_long"), F.trim(stusab).alias("_stusab"), logrec.alias("_logrec"),
+        bad_cell.alias("_bad_cell"),
+    )
+    bad_key = (
+        F.col("_stusab").isNull()
+        | (F.col("_stusab") == "")
+        | (F.lower(F.col("_stusab")) != F.lower(F.col("folder")))
+        | ~F.coalesce(F.col("_logrec").rlike("^[0-9]{7}$"), F.lit(False))
+    )
+    known = F.col("_short").isNotNull()
+    reason = F.when(known, F.when(F.col("_short"), "short").when(F.col("_long"), "long").when(bad_key, "bad_key")
+                    .when(F.col("_bad_cell"), "bad_cell"))
+    return checked.select("path", "line_no", "line", "vintage", "folder", "file_kind", reason.alias("reason"))
 
 
 def quarantine_bad_lines(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
@@ -118,14 +152,13 @@ def accepted_lines(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layout
 
 
 def record_key_fields(layouts: Layouts, vintages: Sequence[int] = (2010, 2020)) -> tuple[Column, Column]:
-    """STUSAB and LOGRECNO of a described raw line, whatever its vintage and file kind.
+    """STUSAB and LOGRECNO of a raw line with ``_parts`` (see :func:`split_fields`), any vintage and kind.
 
     One conditional expression per field picks the slice or delimited position
-    from that file's layout, so every line is read once.
+    from that file's layout; the split itself is done once per line.
     """
-    line = F.col("line")
-    stusab: Column = F.lit(None).cast("string")
-    logrec: Column = F.lit(None).cast("string")
+    line, parts = F.col("line"), F.col("_parts")
+    stusab_b, logrec_b = [], []
     for vintage in vintages:
         fmt = FORMATS[vintage]
         for kind in (GEO, SEGMENT1, SEGMENT2):
@@ -135,15 +168,12 @@ def record_key_fields(layouts: Layouts, vintages: Sequence[int] = (2010, 2020))
             if kind == GEO and fmt["geo"] == "fixed":
                 st = _field_slice(layouts, vintage, kind, "STUSAB")
                 lg = _field_slice(layouts, vintage, kind, "LOGRECNO")
-                s_expr = F.substring(line, *st) if st else F.lit(None).cast("string")
-                l_expr = F.substring(line, *lg) if lg else F.lit(None).cast("string")
+                stusab_b.append((here, F.substring(line, *st) if st else F.lit(None).cast("string")))
+                logrec_b.append((here, F.substring(line, *lg) if lg else F.lit(None).cast("string")))
             else:
-                sep = fmt["geo"] if kind == GEO else fmt["sep"]
-                parts = F.split(line, "\\" + sep if sep == "|" else sep, -1)
-                s_expr = F.get(parts, _field_position(layouts, vintage, kind, "STUSAB") - 1)
-                l_expr = F.get(parts, _field_position(layouts, vintage, kind, "LOGRECNO") - 1)
-            stusab = F.when(here, blank_to_null(s_expr)).otherwise(stusab)
-            logrec = F.when(here, blank_to_null(l_expr)).otherwise(logrec)
+                stusab_b.append((here, F.get(parts, _field_position(layouts, vintage, kind, "STUSAB") - 1)))
+                logrec_b.append((here, F.get(parts, _field_position(layouts, vintage, kind, "LOGRECNO") - 1)))
+    stusab, logrec = _cases(stusab_b), _cases(logrec_b)
     return stusab, logrec
 
 
@@ -155,15 +185,21 @@ def orphan_records(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layout
     """
     from censuskit.plans.ingest import complete_lines
 
-    lines = complete_lines(delivered_lines(geo_lines, count_lines))
+    lines = split_fields(complete_lines(delivered_lines(geo_lines, count_lines)))
     stusab, logrec = record_key_fields(layouts)
-    keys = lines.select(
-        "vintage", "file_kind", stusab.alias("state_abbr"), record_number(logrec).alias("logrecno")
-    ).where(F.col("state_abbr").isNotNull() & F.col("logrecno").isNotNull() & F.col("file_kind").isNotNull())
+    keys = lines.where(F.col("file_kind").isNotNull()).select(
+        "vintage", "file_kind", blank_to_null(stusab).alias("state_abbr"), record_number(logrec).alias("logrecno")
+    )
     found = keys.groupBy("vintage", "state_abbr", "logrecno").agg(
         F.max(F.col("file_kind") == GEO).alias("in_geo"),
         F.max(F.col("file_kind") == SEGMENT1).alias("in_segment1"),
         F.max(F.col("file_kind") == SEGMENT2).alias("in_segment2"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    # Blank keys are dropped after grouping, in a condition that reads an aggregate, so
+    # the optimizer does not copy the key expressions into a filter below the aggregation.
+    found = found.where(
+        F.when(F.col("_lines") > 0, F.col("state_abbr").isNotNull() & F.col("logrecno").isNotNull())
     )
     return found.where(~(F.col("in_geo") & F.col("in_segment1") & F.col("in_segment2"))).select(
         F.col("vintage").cast("int"), "state_abbr", "logrecno", "in_geo", "in_segment1", "in_segment2"
