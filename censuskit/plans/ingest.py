@@ -66,12 +66,15 @@ def describe_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def described_lines(lines: DataFrame) -> DataFrame:
+    """Raw 2010/2020 lines with CRs removed and path-derived columns (repeats still present)."""
+    stripped = lines.select("path", "line_no", strip_cr(F.col("line")).alias("line"))
+    return describe_lines(stripped).withColumn("member", F.col("file_name")).withColumn("national", F.lit(False))
+
+
 def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
-    """2010 and 2020 lines with CRs removed and path-derived columns (repeats still present)."""
-    lines = geo_lines.select("path", "line_no", "line").unionByName(count_lines.select("path", "line_no", "line"))
-    return describe_lines(lines.withColumn("line", strip_cr(F.col("line")))).withColumn(
-        "member", F.col("file_name")
-    ).withColumn("national", F.lit(False))
+    """Geography and count lines of 2010 and 2020 together, described (see :func:`described_lines`)."""
+    return described_lines(geo_lines.select("path", "line_no", "line").unionByName(count_lines.select("path", "line_no", "line")))
 
 
 # --------------------------------------------------------------------------- parsing

@@ -329,8 +329,9 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
 
-    Writes ``quarantine`` (path, line_no, reason, line) and the wide tables of the
-    accepted lines (``wide``, partitioned by vintage) under ``out_dir``; returns
+    Writes ``quarantine`` (path, line_no, reason, line), the accepted raw lines
+    (``accepted_lines``) and the wide tables built from them (``wide/vintage=<year>``,
+    one folder per vintage since their layouts differ) under ``out_dir``; returns
     the quarantine table.
     """
     layouts = _layouts(spark, root)
@@ -342,12 +343,13 @@ def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = N
     ).parquet(f"{target}/quarantine")
     bad_keys = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
     accepted = counts.unionByName(geo).join(bad_keys, ["path", "line_no"], "left_anti")
-    geo_ok = accepted.where(F.col("path").contains("geo"))
-    counts_ok = accepted.where(~F.col("path").contains("geo"))
-    wide = ingest.ingest_2010_wide(geo_ok, counts_ok, layouts).unionByName(
-        ingest.ingest_2020_wide(geo_ok, counts_ok, layouts), allowMissingColumns=True
-    )
-    wide.write.mode("overwrite").partitionBy("vintage").parquet(f"{target}/wide")
+    accepted.write.mode("overwrite").parquet(f"{target}/accepted_lines")
+    landed = spark.read.parquet(f"{target}/accepted_lines")
+    geo_ok = landed.where(F.col("path").contains("geo"))
+    counts_ok = landed.where(~F.col("path").contains("geo"))
+    for vintage, build in ((2010, ingest.ingest_2010_wide), (2020, ingest.ingest_2020_wide)):
+        wide = build(geo_ok, counts_ok, layouts).drop("vintage")
+        wide.write.mode("overwrite").parquet(f"{target}/wide/vintage={vintage}")
     return spark.read.parquet(f"{target}/quarantine").select("path", "line_no", "reason")
 
 
@@ -391,7 +393,7 @@ def cell_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 def sample_per_level(spark: SparkSession, root: str) -> DataFrame:
     layouts = _layouts(spark, root)
     old = _archive_lines(spark, root).where(~F.col("national"))
-    new = ingest.delivered_lines(read_geo_lines(spark, root), read_geo_lines(spark, root).limit(0))
+    new = ingest.described_lines(read_geo_lines(spark, root))
     geography = deliveries.geography_records(old, layouts, [2000]).unionByName(
         deliveries.geography_records(new, layouts, [2010, 2020])
     )
