@@ -28,10 +28,9 @@ from censuskit.sources.records import (
     SEGMENT1,
     SEGMENT2,
     Layouts,
-    count_cells,
-    delimited_fields,
     delimited_parts,
-    fixed_width_fields,
+    delimited_sql,
+    fixed_width_sql,
 )
 
 # How each vintage ships its files: geography fixed width or piped, segment separator.
@@ -92,23 +91,17 @@ def _parse(
         if keep is None or f.name in keep or f.name in ("STUSAB", "LOGRECNO")
     ]
     fmt = FORMATS[vintage]
-    base = lines.where(F.col("file_kind") == kind)
+    base = lines.where(F.col("file_kind") == kind).select(
+        "vintage", F.col("state").alias("_file_state"), "path", "line_no", "line"
+    )
     if kind == GEO and fmt["geo"] == "fixed":
-        cols = fixed_width_fields(F.col("line"), fields)
+        exprs = fixed_width_sql(fields)
     else:
         sep = fmt["geo"] if kind == GEO else fmt["sep"]
         base = base.withColumn("_parts", delimited_parts(F.col("line"), sep))
-        parts = F.col("_parts")
-        if kind == GEO:
-            cols = delimited_fields(parts, fields)
-        else:
-            cols = [
-                delimited_fields(parts, [f])[0] if f.name in LINK_FIELDS
-                else F.get(parts, f.position - 1).try_cast("long").alias(f.name)
-                for f in fields
-            ]
+        exprs = delimited_sql(fields, cells_as_long=kind != GEO)
     names = [f.name for f in fields]
-    parsed = base.select("vintage", F.col("state").alias("_file_state"), "path", "line_no", *cols)
+    parsed = base.selectExpr("vintage", "_file_state", "path", "line_no", *exprs)
     return parsed, names
 
 
@@ -135,7 +128,8 @@ def wide_records(
             if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")
         ]
         sides.append((kind, parsed, kept))
-    struct_types = {kind: parsed.select(F.struct(*kept).alias("s")).schema["s"].dataType for kind, parsed, kept in sides}
+    struct_sql = {kind: "struct(" + ", ".join(f"`{n}`" for n in kept) + ")" for kind, _, kept in sides}
+    struct_types = {kind: parsed.selectExpr(f"{struct_sql[kind]} AS s").schema["s"].dataType for kind, parsed, _ in sides}
     frames = []
     for kind, parsed, kept in sides:
         record = record_number(F.col("LOGRECNO"))
@@ -152,7 +146,7 @@ def wide_records(
                 F.col("LOGRECNO").alias("_logrecno"),
                 F.col("_file_state"),
                 *[
-                    (F.struct(*kept) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
+                    (F.expr(struct_sql[k]) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
                     for k, _, _ in sides
                 ],
             )
@@ -164,17 +158,17 @@ def wide_records(
         *[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k, _, _ in sides],
     )
     geo_names = [n for n in layouts[(vintage, GEO)] if keep is None or n.name in keep or n.name in ("STUSAB", "LOGRECNO")]
-    out: list[Column] = [F.col("vintage"), F.col("file_state")]
+    out = ["vintage", "file_state"]
     for f in geo_names:
         if f.name == "STUSAB":
-            out.append(F.col("_stusab").alias("STUSAB"))
+            out.append("_stusab AS STUSAB")
         elif f.name == "LOGRECNO":
-            out.append(F.col("LOGRECNO"))
+            out.append("LOGRECNO")
         else:
-            out.append(F.col(f"_{GEO}.{f.name}").alias(f.name))
+            out.append(f"_{GEO}.`{f.name}` AS `{f.name}`")
     for kind, _, kept in sides[1:]:
-        out += [F.col(f"_{kind}.{n}").alias(n) for n in kept]
-    return grouped.select(*out)
+        out += [f"_{kind}.`{n}` AS `{n}`" for n in kept]
+    return grouped.selectExpr(*out)
 
 
 # --------------------------------------------------------------------------- completeness

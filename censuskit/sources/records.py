@@ -70,6 +70,33 @@ def delimited_fields(parts: Column, fields: list[Field]) -> list[Column]:
     return [blank_to_null(F.get(parts, f.position - 1)).alias(f.name) for f in fields]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def fixed_width_sql(fields: list[Field], line: str = "line") -> list[str]:
+    """SQL expressions for :func:`fixed_width_fields` (one ``selectExpr`` instead of a call per field)."""
+    out = []
+    for f in fields:
+        if f.start is None or f.width is None:
+            out.append(f"CAST(NULL AS STRING) AS {_quoted(f.name)}")
+        else:
+            out.append(f"nullif(trim(substring({line}, {int(f.start)}, {int(f.width)})), '') AS {_quoted(f.name)}")
+    return out
+
+
+def delimited_sql(fields: list[Field], parts: str = "_parts", cells_as_long: bool = False) -> list[str]:
+    """SQL expressions reading fields of a split line by position; count cells as longs when asked."""
+    out = []
+    for f in fields:
+        item = f"get({parts}, {int(f.position) - 1})"
+        if cells_as_long and f.name not in LINK_FIELDS:
+            out.append(f"try_cast({item} AS BIGINT) AS {_quoted(f.name)}")
+        else:
+            out.append(f"nullif(trim({item}), '') AS {_quoted(f.name)}")
+    return out
+
+
 def count_cells(fields: list[Field]) -> list[Field]:
     """The count cells of a segment layout (everything after the link fields)."""
     return [f for f in fields if f.name not in LINK_FIELDS]
