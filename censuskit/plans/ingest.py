@@ -106,7 +106,7 @@ def _parse(
 
 
 def wide_records(
-    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None = None
+    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None = None, how: str = "full"
 ) -> DataFrame:
     """Geography and both count segments of ``vintage``, one row per ``(STUSAB, record number)``.
 
@@ -119,7 +119,13 @@ def wide_records(
     fields packed in one struct column, and grouped once by the record key: a
     single shuffle, which also drops repeated deliveries. Lines whose key is
     blank stay separate records, as they would in a join.
+
+    ``how`` picks the records kept: ``full`` (any file), ``segment1`` (records
+    with a segment 1 line, as left joins driven by segment 1 would) or
+    ``segments`` (records in both count segments, as an inner join of the two).
     """
+    if how not in ("full", "segment1", "segments"):
+        raise ValueError(f"unknown record selection {how!r}")
     sides = []
     for kind in (GEO, SEGMENT1, SEGMENT2):
         parsed, names = _parse(lines, layouts, vintage, kind, keep)
@@ -168,6 +174,10 @@ def wide_records(
             out.append(f"_{GEO}.`{f.name}` AS `{f.name}`")
     for kind, _, kept in sides[1:]:
         out += [f"_{kind}.`{n}` AS `{n}`" for n in kept]
+    if how == "segment1":
+        grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull())
+    elif how == "segments":
+        grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull() & F.col(f"_{SEGMENT2}").isNotNull())
     return grouped.selectExpr(*out)
 
 

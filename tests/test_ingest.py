@@ -106,6 +106,17 @@ def test_wide_records_2010(spark, layouts):
     assert rows[("AL", "0000001")].P0030001 == 70
 
 
+def test_record_selection_variants(spark, layouts):
+    geo, cnt = deliveries_2010(spark, layouts)
+    lines = ingest.complete_lines(ingest.delivered_lines(geo, cnt))
+    keys = {}
+    for how in ("full", "segment1", "segments"):
+        wide = ingest.wide_records(lines, layouts, 2010, keep=("SUMLEV",), how=how)
+        keys[how] = sorted((r.STUSAB, r.LOGRECNO) for r in wide.collect())
+    assert ("AL", "0000005") in keys["full"]
+    assert keys["segment1"] == keys["segments"] == [k for k in keys["full"] if k != ("AL", "0000005")]
+
+
 def test_panel_from_2010(spark, layouts):
     geo, cnt = deliveries_2010(spark, layouts)
     panel = build_clean_panel({2010: ingest.ingest_2010_wide(geo, cnt, layouts)})
