@@ -49,16 +49,3 @@ def describe_lines(lines: DataFrame) -> DataFrame:
         }
     )
 
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with repeated deliveries counted once and trailing CRs removed.
-
-    A line is identified by ``(path, line_no)``; copies carry the same text, and
-    the earliest ``loaded_at`` is kept as ``first_loaded_at``. The partial
-    aggregation collapses most copies before the shuffle.
-    """
-    return (
-        lines.groupBy("path", "line_no")
-        .agg(F.min_by("line", "loaded_at").alias("line"), F.min("loaded_at").alias("first_loaded_at"))
-        .withColumn("line", strip_cr(F.col("line")))
-    )

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from censuskit.functions.codes import blank_to_null
 
 GEO, SEGMENT1, SEGMENT2 = "geo", "segment1", "segment2"
 LINK_FIELDS = ("FILEID", "STUSAB", "CHARITER", "CIFSN", "LOGRECNO")
@@ -49,33 +48,20 @@ def load_layouts(layouts: DataFrame) -> Layouts:
     return out
 
 
-def fixed_width_fields(line: Column, fields: list[Field]) -> list[Column]:
-    """Trimmed slices of a fixed-width line; blanks and slices past a short line's end are null."""
-    out = []
-    for f in fields:
-        if f.start is None or f.width is None:
-            out.append(F.lit(None).cast("string").alias(f.name))
-        else:
-            out.append(blank_to_null(F.substring(line, f.start, f.width)).alias(f.name))
-    return out
-
-
 def delimited_parts(line: Column, sep: str) -> Column:
     """The line split at every ``sep``, empty trailing fields kept."""
     return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
 
 
-def delimited_fields(parts: Column, fields: list[Field]) -> list[Column]:
-    """Fields of a split line by position; empty or missing fields are null."""
-    return [blank_to_null(F.get(parts, f.position - 1)).alias(f.name) for f in fields]
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def fixed_width_sql(fields: list[Field], line: str = "line") -> list[str]:
-    """SQL expressions for :func:`fixed_width_fields` (one ``selectExpr`` instead of a call per field)."""
+    """SQL expressions for the trimmed slices of a fixed-width line, for one ``selectExpr``.
+
+    Blank slices and slices past a short line's end are null.
+    """
     out = []
     for f in fields:
         if f.start is None or f.width is None:
