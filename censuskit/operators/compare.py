@@ -1,8 +1,10 @@
 """Following units across census years: completeness, year alignment, ranking and lags.
 
-All of these shuffle on the unit key only. A unit holds at most a handful of
-rows (one per year, plus repeats), so a hot key cannot pile up more than its
-own rows; windows spill to disk if a key is repeated unusually often.
+All of these shuffle on the unit key only. Per-unit counts are aggregated
+(partially, on every task) and joined back rather than computed in a window,
+so a unit that is repeated unusually often is reduced before the shuffle and
+its join partition can be split by adaptive execution. Only "previous row"
+lags need a window; it streams each unit's rows and spills if one is large.
 """
 
 from __future__ import annotations
@@ -20,19 +22,28 @@ def at_levels(df: DataFrame, levels: Sequence[int]) -> DataFrame:
     return df.where(F.col("summary_level").isin(list(levels)))
 
 
+def unit_year_counts(df: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """Per unit: ``_rows_all`` and ``_rows_<year>`` for each of ``years`` (one pre-aggregated row per unit)."""
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows_all"),
+        *[F.count_if(F.col("year") == y).alias(f"_rows_{y}") for y in years],
+    )
+
+
 def complete_units(df: DataFrame, keys: Sequence[str], years: Sequence[int] = CENSUS_YEARS) -> DataFrame:
     """Rows of units that have exactly one row in each of ``years`` and no other row.
 
     "Present in all years" means ``len(years)`` rows **and** one per year, so a
-    unit seen twice in 2000 and once in 2020 is not complete.
+    unit seen twice in 2000 and once in 2020 is not complete. The counts are a
+    pre-aggregated table of one row per unit, semi-joined back to the rows; a
+    unit with very many rows is counted on every task before the shuffle, and
+    adaptive execution splits its share of the join if it is skewed.
     """
-    w = Window.partitionBy(*keys)
-    marks = {f"_rows_{y}": F.count_if(F.col("year") == y).over(w) for y in years}
-    marks["_rows_all"] = F.count(F.lit(1)).over(w)
+    counts = unit_year_counts(df, keys, years)
     ok = F.col("_rows_all") == len(years)
     for y in years:
         ok = ok & (F.col(f"_rows_{y}") == 1)
-    return df.withColumns(marks).where(ok).drop(*marks)
+    return df.join(counts.where(ok).select(*keys), list(keys), "left_semi")
 
 
 def year_values(

@@ -445,8 +445,9 @@ def district_race_shares(panel: DataFrame) -> DataFrame:
     A district is ``(state_abbr, district)``; a year in which it has two rows is left out.
     """
     districts = at_levels(panel, [DISTRICT]).where(F.col("district").isNotNull())
-    w = Window.partitionBy("state_abbr", "district", "year")
-    single = districts.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 1)
+    keys = ["state_abbr", "district", "year"]
+    once = districts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select(*keys)
+    single = districts.join(once, keys, "left_semi")
     races = F.array(
         *[F.struct(F.lit(label).alias("race"), F.col(c).alias("population")) for c, label in zip(RACE_COLUMNS, RACE_LABELS)]
     )
@@ -495,19 +496,17 @@ def race_sum_check(panel: DataFrame) -> DataFrame:
 def place_growth(panel: DataFrame) -> DataFrame:
     """Every row of places present once in 2000 and once in 2020, with 2000-2020 growth.
 
-    The unit totals are computed with a window over ``(state_abbr, name)``, so the
-    yearly rows are kept without a join back.
+    The per-place totals are one pre-aggregated row per place, joined back to the
+    place's yearly rows.
     """
-    w = Window.partitionBy("state_abbr", "name")
     places = at_levels(panel, [PLACE])
-    marked = places.select(
-        "*",
-        F.count_if(F.col("year") == 2000).over(w).alias("_n2000"),
-        F.count_if(F.col("year") == 2020).over(w).alias("_n2020"),
-        F.max(F.when(F.col("year") == 2000, F.col("total_population"))).over(w).alias("total_population_2000"),
-        F.max(F.when(F.col("year") == 2020, F.col("total_population"))).over(w).alias("total_population_2020"),
-    )
-    return marked.where((F.col("_n2000") == 1) & (F.col("_n2020") == 1)).select(
+    totals = places.groupBy("state_abbr", "name").agg(
+        F.count_if(F.col("year") == 2000).alias("_n2000"),
+        F.count_if(F.col("year") == 2020).alias("_n2020"),
+        F.max(F.when(F.col("year") == 2000, F.col("total_population"))).alias("total_population_2000"),
+        F.max(F.when(F.col("year") == 2020, F.col("total_population"))).alias("total_population_2020"),
+    ).where((F.col("_n2000") == 1) & (F.col("_n2020") == 1))
+    return places.join(totals, ["state_abbr", "name"], "inner").select(
         *PANEL_COLUMNS,
         "total_population_2000",
         "total_population_2020",

@@ -50,8 +50,15 @@ def _first_arrival(
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[rows["loaded_at"].idxmin()]
+    # Keep only the earliest row while streaming through the key's batches, so a
+    # line delivered many times in one micro-batch needs no more memory than one batch.
+    first = None
+    for pdf in batches:
+        candidate = pdf.loc[pdf["loaded_at"].idxmin()]
+        if first is None or candidate["loaded_at"] < first["loaded_at"]:
+            first = candidate
+    if first is None:
+        return
     state.update((first["loaded_at"],))
     yield pd.DataFrame(
         {
