@@ -436,7 +436,11 @@ def majority_shifts(panel: DataFrame, y0: int = 2000, y1: int = 2020) -> DataFra
     )
     return pairs.select(
         *keys, *[f"{c}_{y0}" for c in others], *[f"{c}_{y1}" for c in others]
-    ).orderBy(F.col(f"total_population_{y1}").desc_nulls_last())
+    ).orderBy(
+        F.col(f"total_population_{y1}").desc_nulls_last(),
+        F.col(f"unique_key_{y0}").asc_nulls_last(),
+        F.col(f"unique_key_{y1}").asc_nulls_last(),
+    )
 
 
 def district_race_shares(panel: DataFrame) -> DataFrame:
@@ -600,7 +604,7 @@ def diversity_and_growth(panel: DataFrame) -> DataFrame:
         "d_index_2020",
         growth_rate("_t2000", "_t2010", percent=False, scale=2, mode=HALF_UP).alias("growth_00_10"),
         growth_rate("_t2010", "_t2020", percent=False, scale=2, mode=HALF_UP).alias("growth_10_20"),
-    ).orderBy("state_abbr", "name")
+    ).orderBy("state_abbr", "name", "summary_level")
 
 
 def diversity_growth_correlation(panel: DataFrame) -> DataFrame:

@@ -39,4 +39,4 @@ SELECT state_abbr, summary_level, name, d_index_2000, d_index_2010, d_index_2020
   CASE WHEN t1 <> 0 THEN CAST(sign(t2 - t1) * sign(t1) * (abs((t2 - t1) * 100) // abs(t1)
        + CASE WHEN 2 * (abs((t2 - t1) * 100) % abs(t1)) >= abs(t1) THEN 1 ELSE 0 END) AS DOUBLE) / 100 END AS growth_10_20
 FROM w
-ORDER BY state_abbr, name
+ORDER BY state_abbr, name, summary_level

@@ -69,4 +69,4 @@ SELECT a.district, a.state_abbr,
 FROM e a JOIN e b ON a.state_abbr = b.state_abbr AND a.district = b.district
 WHERE a.year = 2000 AND b.year = 2020
   AND a.majority_race IS NOT NULL AND b.majority_race IS NOT NULL AND a.majority_race <> b.majority_race
-ORDER BY b.total_population DESC NULLS LAST
+ORDER BY b.total_population DESC NULLS LAST, a.unique_key NULLS LAST, b.unique_key NULLS LAST
