@@ -134,7 +134,12 @@ def wide_records(
             if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")
         ]
         sides.append((kind, parsed, kept))
-    struct_sql = {kind: "struct(" + ", ".join(f"`{n}`" for n in kept) + ")" for kind, _, kept in sides}
+    # Each file's fields travel in one struct, with its state folder and raw record number,
+    # so the merged record takes them from geography first, then segment 1, then segment 2.
+    struct_sql = {
+        kind: "struct(_file_state AS _fs, LOGRECNO AS _lr" + "".join(f", `{n}`" for n in kept) + ")"
+        for kind, _, kept in sides
+    }
     struct_types = {kind: parsed.selectExpr(f"{struct_sql[kind]} AS s").schema["s"].dataType for kind, parsed, _ in sides}
     frames = []
     for kind, parsed, kept in sides:
@@ -149,8 +154,6 @@ def wide_records(
                 F.col("STUSAB").alias("_stusab"),
                 record.alias("_record"),
                 lone.alias("_lone"),
-                F.col("LOGRECNO").alias("_logrecno"),
-                F.col("_file_state"),
                 *[
                     (F.expr(struct_sql[k]) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
                     for k, _, _ in sides
@@ -159,17 +162,16 @@ def wide_records(
         )
     stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
     grouped = stacked.groupBy("vintage", "_stusab", "_record", "_lone").agg(
-        F.first("_file_state", ignorenulls=True).alias("file_state"),
-        F.first("_logrecno", ignorenulls=True).alias("LOGRECNO"),
         *[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k, _, _ in sides],
     )
+    in_order = [f"_{k}" for k, _, _ in sides]
     geo_names = [n for n in layouts[(vintage, GEO)] if keep is None or n.name in keep or n.name in ("STUSAB", "LOGRECNO")]
-    out = ["vintage", "file_state"]
+    out = ["vintage", "coalesce(" + ", ".join(f"{s}._fs" for s in in_order) + ") AS file_state"]
     for f in geo_names:
         if f.name == "STUSAB":
             out.append("_stusab AS STUSAB")
         elif f.name == "LOGRECNO":
-            out.append("LOGRECNO")
+            out.append("coalesce(" + ", ".join(f"{s}._lr" for s in in_order) + ") AS LOGRECNO")
         else:
             out.append(f"_{GEO}.`{f.name}` AS `{f.name}`")
     for kind, _, kept in sides[1:]:

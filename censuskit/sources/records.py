@@ -43,11 +43,32 @@ def load_layouts(layouts: DataFrame) -> Layouts:
         out.setdefault((int(r.vintage), r.file_kind), []).append(
             Field(int(r.position), r.field, r.start, r.width)
         )
-    for fields in out.values():
+    for key, fields in out.items():
         fields.sort(key=lambda f: f.position)
+        out[key] = repair_slices(fields)
     return out
 
 
+def repair_slices(fields: list[Field]) -> list[Field]:
+    """Fills a missing start or width of a fixed-width layout from its neighbours.
+
+    Fixed-width slices are contiguous, so a field starts where the previous one
+    ends and ends where the next one starts. Layouts without slices (delimited
+    files) are returned unchanged.
+    """
+    if not any(f.start is not None for f in fields):
+        return fields
+    fixed = list(fields)
+    for i, f in enumerate(fixed):
+        start, width = f.start, f.width
+        if start is None and i > 0 and fixed[i - 1].start is not None and fixed[i - 1].width is not None:
+            start = fixed[i - 1].start + fixed[i - 1].width
+        if width is None and start is not None and i + 1 < len(fixed) and fixed[i + 1].start is not None:
+            width = fixed[i + 1].start - start
+        fixed[i] = Field(f.position, f.name, start, width)
+    return fixed
+
+
 def delimited_parts(line: Column, sep: str) -> Column:
     """The line split at every ``sep``, empty trailing fields kept."""
     return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)

@@ -104,3 +104,12 @@ def test_format_report(spark):
     df = spark.createDataFrame([(64392776, 71403822.7, 0.03505, -1234.5, None)], "a long, b double, c double, d double, e double")
     row = format_report(df, {"a": 0, "b": 0, "c": 4, "d": 0, "e": 0}).collect()[0]
     assert tuple(row) == ("64,392,776", "71,403,823", "0.0350", "-1,234", None)
+
+
+def test_layout_repair_fills_missing_slices():
+    from censuskit.sources.records import Field, repair_slices
+
+    fields = [Field(1, "A", 1, 6), Field(2, "B", None, 2), Field(3, "C", 9, None), Field(4, "D", 12, 3)]
+    assert [(f.start, f.width) for f in repair_slices(fields)] == [(1, 6), (7, 2), (9, 3), (12, 3)]
+    piped = [Field(1, "A"), Field(2, "B")]
+    assert repair_slices(piped) == piped
