@@ -254,21 +254,41 @@ def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.describe_archive_lines(spark.read.parquet(_LANDED[key]))
 
 
-# Fields the reports over wide tables read; extracting only these keeps the shuffle narrow.
-REPORT_FIELDS = (
-    "SUMLEV", "P0010001", "P0010002", "P0010003", "P0010004", "P0010005", "P0010006", "P0010007",
-    "P0010008", "P0010009", "P0020001", "P0030001", "H0010001", "H0010002", "H0010003",
+_WIDE: dict[tuple[str, str, int], str] = {}
+# Every field a report or the panel reads from the wide tables: the landed copy holds only these.
+REPORT_FIELDS = tuple(
+    dict.fromkeys(
+        (
+            *panel_plan.PANEL_FIELDS, "P0010002", "P0020001", "H0010001", "H0010002", "H0010003",
+        )
+    )
 )
 
 
-def _wides(spark: SparkSession, root: str, keep=REPORT_FIELDS) -> dict[int, DataFrame]:
-    layouts = _layouts(spark, root)
-    geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
-    return {
-        2000: ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, keep),
-        2010: ingest.ingest_2010_wide(geo, counts, layouts, keep),
-        2020: ingest.ingest_2020_wide(geo, counts, layouts, keep),
-    }
+def _landed_wide(spark: SparkSession, root: str, vintage: int) -> DataFrame:
+    """The wide table of ``vintage`` with the report fields, built once per session and root.
+
+    Ingesting is the expensive part of every raw-delivery report (three parses
+    and a shuffle per vintage), so the fields the reports need are written once
+    as a parquet table under the shared folder; reports then read the columns
+    they need from it, and the written table cuts the lineage back to the raw lines.
+    """
+    key = (spark.sparkContext.applicationId, root, vintage)
+    if key not in _WIDE:
+        layouts = _layouts(spark, root)
+        if vintage == 2000:
+            wide = ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, REPORT_FIELDS)
+        else:
+            build = ingest.ingest_2010_wide if vintage == 2010 else ingest.ingest_2020_wide
+            wide = build(read_geo_lines(spark, root), read_count_lines(spark, root), layouts, REPORT_FIELDS)
+        target = scratch_dir(spark, f"wide_{vintage}")
+        wide.write.mode("overwrite").parquet(target)
+        _WIDE[key] = target
+    return spark.read.parquet(_WIDE[key])
+
+
+def _wides(spark: SparkSession, root: str) -> dict[int, DataFrame]:
+    return {v: _landed_wide(spark, root, v) for v in (2000, 2010, 2020)}
 
 
 def expand_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -293,14 +313,17 @@ def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_2000_wide(spark: SparkSession, root: str) -> DataFrame:
+    """All fields of the 2000 wide records."""
     return ingest.ingest_2000_wide(_archive_lines(spark, root), _layouts(spark, root))
 
 
 def ingest_2010_wide(spark: SparkSession, root: str) -> DataFrame:
+    """All fields of the 2010 wide records."""
     return ingest.ingest_2010_wide(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
 
 
 def ingest_2020_wide(spark: SparkSession, root: str) -> DataFrame:
+    """All fields of the 2020 wide records."""
     return ingest.ingest_2020_wide(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
 
 
@@ -315,7 +338,7 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
     observed while the panel is written (no extra pass over the data) and logged.
     Returns the written panel.
     """
-    wides = _wides(spark, root, panel_plan.PANEL_FIELDS)
+    wides = _wides(spark, root)
     stacked, observation = panel_plan.observed_panel_rows(wides)
     built = stacked.where(F.col("summary_level").isin(list(panel_plan.PANEL_LEVELS)))
     target = out_dir or scratch_dir(spark, "clean_panel")
@@ -380,9 +403,8 @@ def approx_block_population_quantiles(spark: SparkSession, root: str) -> DataFra
 
 def national_summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     layouts = _layouts(spark, root)
-    lines = _archive_lines(spark, root)
     return deliveries.national_summary_reconciliation(
-        ingest.us_summary_2000(lines, layouts), ingest.ingest_2000_wide(lines, layouts)
+        ingest.us_summary_2000(_archive_lines(spark, root), layouts, keep=("P0010001",)), _landed_wide(spark, root, 2000)
     )
 
 
