@@ -352,10 +352,12 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
 
-    Writes ``quarantine`` (path, line_no, reason, line), the accepted raw lines
-    (``accepted_lines``) and the wide tables built from them (``wide/vintage=<year>``,
-    one folder per vintage since their layouts differ) under ``out_dir``; returns
-    the quarantine table.
+    Writes ``quarantine`` (path, line_no, reason, line) and ``accepted_lines``
+    (every other raw line, repeated deliveries included, in the raw line shape)
+    under ``out_dir``;
+    the wide-record builders (:func:`censuskit.plans.ingest.ingest_2010_wide`,
+    ``ingest_2020_wide``) take the accepted lines as their input. Returns the
+    quarantine table.
     """
     layouts = _layouts(spark, root)
     geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
@@ -367,12 +369,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = N
     bad_keys = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
     accepted = counts.unionByName(geo).join(bad_keys, ["path", "line_no"], "left_anti")
     accepted.write.mode("overwrite").parquet(f"{target}/accepted_lines")
-    landed = spark.read.parquet(f"{target}/accepted_lines")
-    geo_ok = landed.where(F.col("path").contains("geo"))
-    counts_ok = landed.where(~F.col("path").contains("geo"))
-    for vintage, build in ((2010, ingest.ingest_2010_wide), (2020, ingest.ingest_2020_wide)):
-        wide = build(geo_ok, counts_ok, layouts).drop("vintage")
-        wide.write.mode("overwrite").parquet(f"{target}/wide/vintage={vintage}")
+    log.info("accepted lines written to %s/accepted_lines", target)
     return spark.read.parquet(f"{target}/quarantine").select("path", "line_no", "reason")
 
 
