@@ -206,6 +206,34 @@ def orphan_records(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layout
     )
 
 
+def orphans_from_wide(wides: Mapping[int, DataFrame]) -> DataFrame:
+    """Records missing from at least one of their files, read from wide tables built with presence flags.
+
+    The wide tables hold complete states only and one row per record; rows
+    whose STUSAB or record number is blank are left out.
+    """
+    frames = []
+    for _, df in sorted(wides.items()):
+        frames.append(
+            df.select(
+                F.col("vintage").cast("int").alias("vintage"),
+                F.col("STUSAB").alias("state_abbr"),
+                record_number(F.col("LOGRECNO")).alias("logrecno"),
+                "in_geo",
+                "in_segment1",
+                "in_segment2",
+            )
+        )
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    return rows.where(
+        F.col("state_abbr").isNotNull()
+        & F.col("logrecno").isNotNull()
+        & ~(F.col("in_geo") & F.col("in_segment1") & F.col("in_segment2"))
+    )
+
+
 # --------------------------------------------------------------------------- wide-table reports
 
 

@@ -106,7 +106,12 @@ def _parse(
 
 
 def wide_records(
-    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None = None, how: str = "full"
+    lines: DataFrame,
+    layouts: Layouts,
+    vintage: int,
+    keep: Collection[str] | None = None,
+    how: str = "full",
+    presence: bool = False,
 ) -> DataFrame:
     """Geography and both count segments of ``vintage``, one row per ``(STUSAB, record number)``.
 
@@ -123,6 +128,8 @@ def wide_records(
     ``how`` picks the records kept: ``full`` (any file), ``segment1`` (records
     with a segment 1 line, as left joins driven by segment 1 would) or
     ``segments`` (records in both count segments, as an inner join of the two).
+    With ``presence`` the rows also tell in which files the record was found
+    (``in_geo``, ``in_segment1``, ``in_segment2``).
     """
     if how not in ("full", "segment1", "segments"):
         raise ValueError(f"unknown record selection {how!r}")
@@ -176,6 +183,8 @@ def wide_records(
             out.append(f"_{GEO}.`{f.name}` AS `{f.name}`")
     for kind, _, kept in sides[1:]:
         out += [f"_{kind}.`{n}` AS `{n}`" for n in kept]
+    if presence:
+        out += [f"_{kind} IS NOT NULL AS in_{kind}" for kind, _, _ in sides]
     if how == "segment1":
         grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull())
     elif how == "segments":
@@ -225,13 +234,15 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- the three vintages
 
 
-def ingest_2000_wide(lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None) -> DataFrame:
+def ingest_2000_wide(
+    lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None, presence: bool = False
+) -> DataFrame:
     """Wide records of the 2000 state archives (national summary excluded, incomplete states skipped).
 
     ``lines`` are described archive lines (:func:`archive_lines`).
     """
     states = complete_lines(lines.where(~F.col("national")))
-    return wide_records(states, layouts, 2000, keep)
+    return wide_records(states, layouts, 2000, keep, presence=presence)
 
 
 def us_summary_2000(
@@ -248,16 +259,24 @@ def us_summary_2000(
 
 
 def ingest_2010_wide(
-    geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None
+    geo_lines: DataFrame,
+    count_lines: DataFrame,
+    layouts: Layouts,
+    keep: Collection[str] | None = None,
+    presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2010 deliveries (incomplete states skipped)."""
     lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2010)
-    return wide_records(complete_lines(lines), layouts, 2010, keep)
+    return wide_records(complete_lines(lines), layouts, 2010, keep, presence=presence)
 
 
 def ingest_2020_wide(
-    geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None
+    geo_lines: DataFrame,
+    count_lines: DataFrame,
+    layouts: Layouts,
+    keep: Collection[str] | None = None,
+    presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2020 deliveries (incomplete states skipped)."""
     lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2020)
-    return wide_records(complete_lines(lines), layouts, 2020, keep)
+    return wide_records(complete_lines(lines), layouts, 2020, keep, presence=presence)

@@ -277,10 +277,10 @@ def _landed_wide(spark: SparkSession, root: str, vintage: int) -> DataFrame:
     if key not in _WIDE:
         layouts = _layouts(spark, root)
         if vintage == 2000:
-            wide = ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, REPORT_FIELDS)
+            wide = ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, REPORT_FIELDS, presence=True)
         else:
             build = ingest.ingest_2010_wide if vintage == 2010 else ingest.ingest_2020_wide
-            wide = build(read_geo_lines(spark, root), read_count_lines(spark, root), layouts, REPORT_FIELDS)
+            wide = build(read_geo_lines(spark, root), read_count_lines(spark, root), layouts, REPORT_FIELDS, presence=True)
         target = scratch_dir(spark, f"wide_{vintage}")
         wide.write.mode("overwrite").parquet(target)
         _WIDE[key] = target
@@ -374,7 +374,8 @@ def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.orphan_records(read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root))
+    """Records of complete 2010/2020 states missing from some of their files, from the landed wide tables."""
+    return deliveries.orphans_from_wide({v: _landed_wide(spark, root, v) for v in (2010, 2020)})
 
 
 def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -135,6 +135,9 @@ def test_orphans_and_manifest(spark, layouts):
     orphans = deliveries.orphan_records(geo, cnt, layouts).collect()
     assert [(r.state_abbr, r.logrecno, r.in_geo, r.in_segment1, r.in_segment2) for r in orphans] == [
         ("AL", 5, True, False, False)]
+    wide = ingest.ingest_2010_wide(geo, cnt, layouts, keep=("SUMLEV",), presence=True)
+    from_wide = deliveries.orphans_from_wide({2010: wide}).collect()
+    assert sorted(map(tuple, from_wide)) == sorted(map(tuple, orphans))
     manifest = {r.state: r for r in ingest.delivery_manifest(ingest.delivered_lines(geo, cnt)).collect()}
     assert manifest["vt"].complete is False and manifest["vt"].has_segment2 is False
     assert manifest["al"].complete is True
