@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from censuskit.functions.codes import blank_to_null, level_number, record_number
 from censuskit.operators.compare import rank_within
-from censuskit.plans.ingest import FORMATS, _parse, delivered_lines
+from censuskit.plans.ingest import FORMATS, _parse, complete_lines, delivered_lines
 from censuskit.plans.panel import PANEL_LEVELS
 from censuskit.sources.raw import describe_lines, strip_cr
 from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_cells
@@ -183,8 +183,6 @@ def orphan_records(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layout
     Each line is read once for its record key; one aggregation per record then
     tells in which files it was found.
     """
-    from censuskit.plans.ingest import complete_lines
-
     lines = split_fields(complete_lines(delivered_lines(geo_lines, count_lines)))
     stusab, logrec = record_key_fields(layouts)
     keys = lines.where(F.col("file_kind").isNotNull()).select(
