@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from censuskit.functions.codes import blank_to_null, level_number, record_number
 from censuskit.operators.compare import rank_within
-from censuskit.plans.ingest import FORMATS, _parse, complete_lines, delivered_lines
+from censuskit.plans.ingest import FORMATS, complete_lines, delivered_lines, parse_file_kind
 from censuskit.plans.panel import PANEL_LEVELS
 from censuskit.sources.raw import describe_lines, strip_cr
 from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_cells
@@ -389,7 +389,7 @@ def geography_records(lines: DataFrame, layouts: Layouts, vintages: Sequence[int
     """Parsed geography lines of the given vintages, repeated lines once (no join)."""
     frames = []
     for v in vintages:
-        parsed, _ = _parse(lines.where(F.col("vintage") == v), layouts, v, GEO)
+        parsed, _ = parse_file_kind(lines.where(F.col("vintage") == v), layouts, v, GEO)
         frames.append(
             parsed.dropDuplicates(["path", "line_no"]).select(
                 F.lit(v).alias("vintage"), "SUMLEV", "STUSAB", "LOGRECNO",

@@ -79,7 +79,7 @@ def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- parsing
 
 
-def _parse(
+def parse_file_kind(
     lines: DataFrame, layouts: Layouts, vintage: int, kind: str, keep: Collection[str] | None = None
 ) -> tuple[DataFrame, list[str]]:
     """Fields of the ``kind`` lines of ``vintage``; only ``keep`` (plus the record key) when given.
@@ -135,7 +135,7 @@ def wide_records(
         raise ValueError(f"unknown record selection {how!r}")
     sides = []
     for kind in (GEO, SEGMENT1, SEGMENT2):
-        parsed, names = _parse(lines, layouts, vintage, kind, keep)
+        parsed, names = parse_file_kind(lines, layouts, vintage, kind, keep)
         kept = [
             n for n in names
             if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")
