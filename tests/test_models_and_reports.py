@@ -121,3 +121,23 @@ def test_single_year_forecast_is_null(spark):
     df = panel(spark, [unit("2000-AL-1", 2000, "AL", 40, "Alabama", 10), unit("2000-AL-2", 2000, "AL", 40, "Alabama", 12)])
     row = reports.unit_linear_forecast(df).collect()[0]
     assert (row.points, row.forecast) == (2, None)
+
+
+def test_region_model_summary_table(spark):
+    p = read_panel(spark, os.path.join(data_root(), "sf0.01"))
+    rows = models.region_model_summary(p).collect()
+    assert [r.term for r in rows] == ["year", "region_index", "intercept"]
+    assert all(r.std_error is not None and r.std_error > 0 for r in rows)
+    assert all(r.t_value == pytest.approx(r.estimate / r.std_error, rel=1e-6) for r in rows)
+    assert all(0.0 <= r.p_value <= 1.0 for r in rows)
+    assert rows[0].rmse == pytest.approx(rows[0].mse ** 0.5)
+
+
+def test_district_forecast_reports_complete_units(spark):
+    p = read_panel(spark, os.path.join(data_root(), "sf0.01"))
+    got = models.district_forecast(p)
+    assert got.columns == ["year", "distinct_id", "state_abbr", "name", "region", "predicted_population_2030",
+                           "population_2000", "population_2010", "population_2020"]
+    rows = got.collect()
+    assert len(rows) == reports.district_stagnation(p).count()
+    assert all(r.year == 2030 and r.distinct_id == f"{r.state_abbr}-{r.name}" for r in rows)
