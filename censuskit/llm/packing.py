@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,8 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: Documents that are packed together; a group ends with one or two sequences that are not full.
 GROUP_DOCUMENTS = 100_000
-#: The same where the rows carry their token ids, so that a group stays within tens of megabytes.
-GROUP_DOCUMENTS_WITH_IDS = 10_000
+#: The same where the rows carry their token ids, so that a group stays within some megabytes.
+GROUP_DOCUMENTS_WITH_IDS = 3_000
 _CACHED_WORDS = 400_000
 #: Letters that lower-casing and normalisation leave one letter, then punctuation: one or two units for the tokenizer.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
@@ -156,12 +155,11 @@ def pack(cut: DataFrame, n_documents: int, capacity: int = CAPACITY) -> DataFram
     groups = max(1, -(-n_documents // (GROUP_DOCUMENTS_WITH_IDS if "ids" in cut.columns else GROUP_DOCUMENTS)))
     schema = cut.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
-    def run(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, rows["offset"] = best_two_fit(rows["length"].to_numpy(), capacity)
-        rows["sequence_id"] = sequence * groups + key[0]
-        return rows[schema.names]
+    def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        sequence, offset = best_two_fit(rows["length"].to_numpy(), capacity)
+        return rows.select(schema.names[:-2]).append_column("sequence_id", pa.array(sequence * groups + key[0].as_py())).append_column("offset", pa.array(offset))
 
-    return cut.groupBy(F.pmod(F.hash("doc_id", "piece"), F.lit(groups)).alias("part")).applyInPandas(run, schema)
+    return cut.groupBy(F.pmod(F.hash("doc_id", "piece"), F.lit(groups)).alias("part")).applyInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:

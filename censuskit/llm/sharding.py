@@ -41,7 +41,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Returns (doc_id, size, text_crc32, shard, slot) for every document.
 
     ``size`` is the length of the text in bytes plus one; ``slot`` numbers the rows of a shard from 0 without gaps.
-    Equal texts share a shard, unless they make up more than a shard: such a group is split into as few parts as fit. Null texts count as empty; repeated documents each get a row; other
+    Equal texts share a shard, unless they would fill more than half of one: many short copies would leave no room for
+    the rows that bring its bytes up. Such a group is dealt out in parts of an eighth of a shard. Null texts count as empty; repeated documents each get a row; other
     columns are not used; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -56,7 +57,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         return measured.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     share = F.greatest(*[F.col(c) / F.lit(whole[c]) for c in _SIZES])
     groups = measured.groupBy("text_hash").agg(*sums).select("text_hash", share.alias("share")).where(F.col("share") > 1 / LOTS)
-    large = landed(groups.select("text_hash", F.ceil(F.col("share") * shards).alias("parts")), "large-groups")
+    large = landed(groups.select("text_hash", F.when(F.col("share") * shards > 0.5, F.ceil(F.col("share") * shards * 8)).otherwise(1).alias("parts")), "large-groups")
     unit = F.when(F.col("parts").isNull(), F.struct(F.pmod("text_hash", F.lit(LOTS)).alias("lot"), F.lit(-1).cast("long").alias("part"))).otherwise(
         F.struct(F.col("text_hash").alias("lot"), F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")))
     # The large groups are few by definition, whatever the number of documents.
