@@ -11,7 +11,7 @@ from censuskit.functions.codes import blank_to_null, level_number, record_number
 from censuskit.operators.compare import rank_within
 from censuskit.plans.ingest import FORMATS, complete_lines, delivered_lines, parse_file_kind
 from censuskit.plans.panel import PANEL_LEVELS
-from censuskit.sources.raw import describe_lines, strip_cr
+from censuskit.sources.raw import describe_lines, strip_cr, with_load_time
 from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_cells
 
 # --------------------------------------------------------------------------- line-level checks
@@ -87,8 +87,8 @@ def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
     STUSAB differs from the state folder (ignoring case) or LOGRECNO is not seven
     digits; ``bad_cell``: a count cell that is not a non-negative integer.
     """
-    stripped = lines.select("path", "line_no", strip_cr(F.col("line")).alias("line"))
-    distinct = split_fields(describe_lines(stripped).dropDuplicates(["path", "line_no", "line"]))
+    stripped = with_load_time(lines).select("path", "line_no", strip_cr(F.col("line")).alias("line"), "loaded_at")
+    distinct = split_fields(describe_lines(stripped.groupBy("path", "line_no", "line").agg(F.max("loaded_at").alias("loaded_at"))))
     line, parts = F.col("line"), F.col("_parts")
     n_parts = F.size(parts)
     short_b, long_b, stusab_b, logrec_b, cell_b = [], [], [], [], []
@@ -123,7 +123,7 @@ def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
     stusab, logrec = _cases(stusab_b), _cases(logrec_b)
     bad_cell = _cases(cell_b, F.lit(False)) if cell_b else F.lit(False)
     checked = distinct.select(
-        "path", "line_no", "line", "vintage", "folder", "file_kind",
+        "path", "line_no", "line", "loaded_at", "vintage", "folder", "file_kind",
         short.alias("_short"), long_.alias("_long"), F.trim(stusab).alias("_stusab"), logrec.alias("_logrec"),
         bad_cell.alias("_bad_cell"),
     )
@@ -136,19 +136,7 @@ def line_problems(lines: DataFrame, layouts: Layouts) -> DataFrame:
     known = F.col("_short").isNotNull()
     reason = F.when(known, F.when(F.col("_short"), "short").when(F.col("_long"), "long").when(bad_key, "bad_key")
                     .when(F.col("_bad_cell"), "bad_cell"))
-    return checked.select("path", "line_no", "line", "vintage", "folder", "file_kind", reason.alias("reason"))
-
-
-def quarantine_bad_lines(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """``(path, line_no, reason)`` of every raw 2010/2020 line that cannot be parsed."""
-    checked = line_problems(geo_lines.unionByName(count_lines), layouts)
-    return checked.where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
-
-
-def accepted_lines(geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Distinct raw 2010/2020 lines that pass every check, in the raw line shape."""
-    checked = line_problems(geo_lines.unionByName(count_lines), layouts)
-    return checked.where(F.col("reason").isNull()).select("path", "line_no", "line")
+    return checked.select("path", "line_no", "line", "loaded_at", "vintage", "folder", "file_kind", reason.alias("reason"))
 
 
 def record_key_fields(layouts: Layouts, vintages: Sequence[int] = (2010, 2020)) -> tuple[Column, Column]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from censuskit.functions.codes import record_number
 from censuskit.sources.archives import expand_archives
-from censuskit.sources.raw import NATIONAL_FOLDER, describe_lines, file_kind, file_state, strip_cr
+from censuskit.sources.raw import NATIONAL_FOLDER, describe_lines, file_kind, file_state, strip_cr, with_load_time
 from censuskit.sources.records import (
     GEO,
     LINK_FIELDS,
@@ -62,18 +62,20 @@ def describe_archive_lines(lines: DataFrame) -> DataFrame:
         file_kind(F.col("member")).alias("file_kind"),
         file_state(F.col("member")).alias("state"),
         (folder == NATIONAL_FOLDER).alias("national"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
     )
 
 
 def described_lines(lines: DataFrame) -> DataFrame:
     """Raw 2010/2020 lines with CRs removed and path-derived columns (repeats still present)."""
-    stripped = lines.select("path", "line_no", strip_cr(F.col("line")).alias("line"))
+    stripped = with_load_time(lines).select("path", "line_no", strip_cr(F.col("line")).alias("line"), "loaded_at")
     return describe_lines(stripped).withColumn("member", F.col("file_name")).withColumn("national", F.lit(False))
 
 
 def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
     """Geography and count lines of 2010 and 2020 together, described (see :func:`described_lines`)."""
-    return described_lines(geo_lines.select("path", "line_no", "line").unionByName(count_lines.select("path", "line_no", "line")))
+    columns = ["path", "line_no", "line", "loaded_at"]
+    return described_lines(with_load_time(geo_lines).select(*columns).unionByName(with_load_time(count_lines).select(*columns)))
 
 
 # --------------------------------------------------------------------------- parsing
@@ -92,7 +94,8 @@ def parse_file_kind(
     ]
     fmt = FORMATS[vintage]
     base = lines.where(F.col("file_kind") == kind).select(
-        "vintage", F.col("state").alias("_file_state"), "path", "line_no", "line"
+        "vintage", F.col("state").alias("_file_state"), "path", "line_no", "line",
+        F.struct("loaded_at", F.xxhash64("line")).alias("_version"),
     )
     if kind == GEO and fmt["geo"] == "fixed":
         exprs = fixed_width_sql(fields)
@@ -101,7 +104,7 @@ def parse_file_kind(
         base = base.withColumn("_parts", delimited_parts(F.col("line"), sep))
         exprs = delimited_sql(fields, cells_as_long=kind != GEO)
     names = [f.name for f in fields]
-    parsed = base.selectExpr("vintage", "_file_state", "path", "line_no", *exprs)
+    parsed = base.selectExpr("vintage", "_file_state", "path", "line_no", "_version", *exprs)
     return parsed, names
 
 
@@ -118,7 +121,8 @@ def wide_records(
     Columns: ``vintage``, ``file_state`` (the lower-case file prefix), the
     geography fields as text, then the count cells of segments 1 and 2 as longs;
     ``keep`` limits them to the named fields. A record missing from a file has
-    nulls for that file's fields (a full outer join). Repeated lines count once.
+    nulls for that file's fields (a full outer join). Repeated lines count once; of
+    lines that differ, the one loaded last counts, whatever the order of the input.
 
     Instead of chained joins, the three parsed files are stacked, each file's
     fields packed in one struct column, and grouped once by the record key: a
@@ -161,6 +165,7 @@ def wide_records(
                 F.col("STUSAB").alias("_stusab"),
                 record.alias("_record"),
                 lone.alias("_lone"),
+                "_version",
                 *[
                     (F.expr(struct_sql[k]) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
                     for k, _, _ in sides
@@ -168,8 +173,10 @@ def wide_records(
             )
         )
     stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    grouped = stacked.groupBy("vintage", "_stusab", "_record", "_lone").agg(
-        *[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k, _, _ in sides],
+    # Dealing the rows out first leaves one sort, after the shuffle, instead of one on either side of it.
+    key = ["vintage", "_stusab", "_record", "_lone"]
+    grouped = stacked.repartition(*key).groupBy(*key).agg(
+        *[F.max_by(f"_{k}", F.when(F.col(f"_{k}").isNotNull(), F.col("_version"))).alias(f"_{k}") for k, _, _ in sides],
     )
     in_order = [f"_{k}" for k, _, _ in sides]
     geo_names = [n for n in layouts[(vintage, GEO)] if keep is None or n.name in keep or n.name in ("STUSAB", "LOGRECNO")]
@@ -266,7 +273,8 @@ def ingest_2010_wide(
     presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2010 deliveries (incomplete states skipped)."""
-    lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2010)
+    ours = F.col("path").startswith("2010/")  # on the stored column, so that it reaches the scan
+    lines = delivered_lines(geo_lines.where(ours), count_lines.where(ours)).where(F.col("vintage") == 2010)
     return wide_records(complete_lines(lines), layouts, 2010, keep, presence=presence)
 
 
@@ -278,5 +286,6 @@ def ingest_2020_wide(
     presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2020 deliveries (incomplete states skipped)."""
-    lines = delivered_lines(geo_lines, count_lines).where(F.col("vintage") == 2020)
+    ours = F.col("path").startswith("2020/")  # on the stored column, so that it reaches the scan
+    lines = delivered_lines(geo_lines.where(ours), count_lines.where(ours)).where(F.col("vintage") == 2020)
     return wide_records(complete_lines(lines), layouts, 2020, keep, presence=presence)

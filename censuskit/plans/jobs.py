@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from censuskit.plans import deliveries, ingest, models, reports
 from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
-from censuskit.sources.archives import archive_problems
-from censuskit.sources.archives import expand_archives as _expand
+from censuskit.sources.archives import read_archives_once
 from censuskit.sources.records import Layouts, load_layouts
 from censuskit.sources.tables import (
     INPUT_TABLES,
@@ -27,6 +26,7 @@ from censuskit.sources.tables import (
     read_layouts,
     read_panel,
     read_table,
+    table_path,
 )
 
 log = logging.getLogger(__name__)
@@ -220,41 +220,69 @@ def county_population_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.county_population_histogram(_panel(spark, root))
 
 
+def district_composition_shift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.district_composition_shift(_panel(spark, root))
+
+
+def composition_by_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.composition_by_growth(_panel(spark, root))
+
+
+def urban_rural_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.urban_rural_distribution(_panel(spark, root))
+
+
+def panel_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How far the panel built from the raw deliveries and the stored one differ."""
+    return reports.panel_reconciliation(build_clean_panel(spark, root), _panel(spark, root))
+
 
 # --------------------------------------------------------------------------- raw deliveries
 
 
-_LAYOUTS: dict[tuple[str, str], Layouts] = {}
+def _version(spark: SparkSession, root: str, *tables: str) -> tuple:
+    """Identifies the present files of some tables by name, size and modification time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, t) for t in tables])
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return (spark.sparkContext.applicationId, root, *files.agg(F.count("*"), F.sum(marks)).first())
+
+
+_LAYOUTS: dict[tuple, Layouts] = {}
 
 
 def _layouts(spark: SparkSession, root: str) -> Layouts:
-    """Record layouts of ``root``, read once per session (a small, fixed metadata table)."""
-    key = (spark.sparkContext.applicationId, root)
+    """Record layouts of ``root``, read again only when the table's files change."""
+    key = _version(spark, root, "layouts")
     if key not in _LAYOUTS:
         _LAYOUTS[key] = load_layouts(read_layouts(spark, root))
     return _LAYOUTS[key]
 
 
-_LANDED: dict[tuple[str, str], str] = {}
+_LANDED: dict[tuple, str] = {}
 
 
-def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Described lines of the 2000 archives, expanded once per session and root.
+def _read_archives_once(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and problems of the 2000 archives, expanded once as long as the table's files stay the same.
 
     Expanding ZIP members is the one Python step of ingestion; its output is
     written once as a table under the shared folder and read back, so the
     manifest, the three file kinds and the national summary all parse the same
     landed lines instead of re-running the expansion.
     """
-    key = (spark.sparkContext.applicationId, root)
+    key = _version(spark, root, "pl_archives")
     if key not in _LANDED:
         target = scratch_dir(spark, "archive_lines")
-        _expand(read_archives(spark, root)).write.mode("overwrite").parquet(target)
+        read_archives_once(read_archives(spark, root)).write.parquet(target)
         _LANDED[key] = target
-    return ingest.describe_archive_lines(spark.read.parquet(_LANDED[key]))
+    return spark.read.parquet(_LANDED[key])
 
 
-_WIDE: dict[tuple[str, str, int], str] = {}
+def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Described lines of the sound 2000 archives."""
+    return ingest.describe_archive_lines(_read_archives_once(spark, root).where("problem is null"))
+
+
+_WIDE: dict[tuple, str] = {}
 # Every field a report or the panel reads from the wide tables: the landed copy holds only these.
 REPORT_FIELDS = tuple(
     dict.fromkeys(
@@ -266,14 +294,15 @@ REPORT_FIELDS = tuple(
 
 
 def _landed_wide(spark: SparkSession, root: str, vintage: int) -> DataFrame:
-    """The wide table of ``vintage`` with the report fields, built once per session and root.
+    """The wide table of ``vintage`` with the report fields, built once as long as its source files stay the same.
 
     Ingesting is the expensive part of every raw-delivery report (three parses
     and a shuffle per vintage), so the fields the reports need are written once
     as a parquet table under the shared folder; reports then read the columns
     they need from it, and the written table cuts the lineage back to the raw lines.
     """
-    key = (spark.sparkContext.applicationId, root, vintage)
+    sources = ("pl_archives",) if vintage == 2000 else ("geo_lines", "count_lines")
+    key = (vintage, *_version(spark, root, "layouts", *sources))
     if key not in _WIDE:
         layouts = _layouts(spark, root)
         if vintage == 2000:
@@ -292,11 +321,14 @@ def _wides(spark: SparkSession, root: str) -> dict[int, DataFrame]:
 
 
 def expand_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every readable 2000 archive; logs the archives that are empty or unreadable."""
-    archives = read_archives(spark, root)
-    for row in archive_problems(archives).collect():
-        log.warning("archive %s (%s bytes) skipped: %s", row.path, row.length, row.problem)
-    return _expand(archives)
+    """Every line of every sound 2000 archive; logs how many archives are empty or damaged, and where they are listed."""
+    lines = _read_archives_once(spark, root)
+    problems = lines.where("problem is not null").select("path", "problem")
+    if found := problems.count():
+        target = scratch_dir(spark, "archive_problems")
+        problems.write.parquet(target)
+        log.warning("%d archives skipped as empty or damaged, listed in %s", found, target)
+    return lines.where("problem is null").drop("problem")
 
 
 def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -352,24 +384,22 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
 
-    Writes ``quarantine`` (path, line_no, reason, line) and ``accepted_lines``
-    (every other raw line, repeated deliveries included, in the raw line shape)
-    under ``out_dir``;
-    the wide-record builders (:func:`censuskit.plans.ingest.ingest_2010_wide`,
-    ``ingest_2020_wide``) take the accepted lines as their input. Returns the
-    quarantine table.
+    Lines are judged by their text, so a line that was cut short and sent again whole is accepted in its whole form.
+    Writes ``quarantine`` (path, line_no, reason, line) and the wide records of the accepted lines, ``wide_2010`` and
+    ``wide_2020``, under ``out_dir``. Returns the quarantine table.
     """
     layouts = _layouts(spark, root)
-    geo, counts = read_geo_lines(spark, root), read_count_lines(spark, root)
     target = out_dir or scratch_dir(spark, "quarantine")
-    checked = deliveries.line_problems(geo.unionByName(counts), layouts)
-    checked.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line").write.mode(
-        "overwrite"
-    ).parquet(f"{target}/quarantine")
-    bad_keys = spark.read.parquet(f"{target}/quarantine").select("path", "line_no")
-    accepted = counts.unionByName(geo).join(bad_keys, ["path", "line_no"], "left_anti")
-    accepted.write.mode("overwrite").parquet(f"{target}/accepted_lines")
-    log.info("accepted lines written to %s/accepted_lines", target)
+    lines = read_geo_lines(spark, root).unionByName(read_count_lines(spark, root))
+    checked = deliveries.line_problems(lines, layouts).withColumn("bad", F.col("reason").isNotNull())
+    checked.write.mode("overwrite").partitionBy("bad").parquet(f"{target}/checked_lines")
+    checked = spark.read.schema(checked.schema).parquet(f"{target}/checked_lines")
+    checked.where("bad").select("path", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{target}/quarantine")
+    good = checked.where("not bad").select("path", "line_no", "line", "loaded_at", "file_kind")
+    geo, counts = good.where("file_kind = 'geo'"), good.where("file_kind <> 'geo'")
+    for vintage, build in ((2010, ingest.ingest_2010_wide), (2020, ingest.ingest_2020_wide)):
+        build(geo, counts, layouts, REPORT_FIELDS).write.mode("overwrite").parquet(f"{target}/wide_{vintage}")
+    log.info("bad lines and wide records written under %s", target)
     return spark.read.parquet(f"{target}/quarantine").select("path", "line_no", "reason")
 
 

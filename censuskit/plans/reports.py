@@ -768,3 +768,53 @@ def county_population_histogram(panel: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width histogram of county population for each year."""
     counties = at_levels(panel, [COUNTY]).where(F.col("total_population").isNotNull())
     return equal_width_histogram(counties, "total_population", bins, by=["year"])
+
+
+def _composition_changes(panel: DataFrame) -> DataFrame:
+    """Per district with one row in 2000 and in 2020: change of each race's percent share, their sum, and both totals."""
+    districts = at_levels(panel, [DISTRICT]).where(F.col("district").isNotNull())
+    columns = {c: c for c in (*RACE_COLUMNS, "total_population")}
+    wide = year_values(districts, ["state_abbr", "district"], columns, years=(2000, 2020)).where("_rows_2000 = 1 and _rows_2020 = 1")
+
+    def share(race: str, year: int):
+        total = F.col(f"total_population_{year}")
+        return F.when(total != 0, F.col(f"{race}_{year}").cast("double") / total * 100)
+
+    names = [c.replace("_population", "_change") for c in RACE_COLUMNS]
+    changed = wide.select("state_abbr", "district", "total_population_2000", "total_population_2020",
+                          *[(share(c, 2020) - share(c, 2000)).alias(n) for c, n in zip(RACE_COLUMNS, names)])
+    return changed.withColumn("composition_shift", sum((F.abs(n) for n in names[1:]), F.abs(names[0])))
+
+
+def district_composition_shift(panel: DataFrame) -> DataFrame:
+    """Districts by how much their racial composition moved from 2000 to 2020, the largest shift first."""
+    ordered = _composition_changes(panel).orderBy(F.desc_nulls_last("composition_shift"), "state_abbr", "district")
+    return ordered.drop("total_population_2000", "total_population_2020")
+
+
+def composition_by_growth(panel: DataFrame, threshold: float = 2) -> DataFrame:
+    """Mean change of composition in growing, stagnant and declining districts; stagnant: by less than ``threshold`` percent."""
+    before, after = F.col("total_population_2000"), F.col("total_population_2020")
+    growth = F.when(before != 0, (after - before) / before * 100)
+    kind = F.when(F.abs("growth") < threshold, "stagnation").when(F.col("growth") > 0, "growth").otherwise("decline")
+    rows = _composition_changes(panel).withColumn("growth", growth).where("growth is not null").withColumnRenamed("composition_shift", "mean_shift")
+    means = [c for c in rows.columns if c.endswith("_change") or c == "mean_shift"]
+    return rows.groupBy(kind.alias("growth_class")).agg(F.count("*").alias("districts"), *[F.avg(c).alias(c) for c in means])
+
+
+def urban_rural_distribution(panel: DataFrame) -> DataFrame:
+    """Places and their population by year and metropolitan status, with the status's share of the year's population."""
+    groups = at_levels(panel, [PLACE]).groupBy("year", "metro_status").agg(F.count("*").alias("places"), F.sum("total_population").alias("population"))
+    whole = F.sum("population").over(Window.partitionBy("year"))  # a few rows per year
+    return groups.withColumn("share", F.when(whole != 0, F.col("population").cast("double") / whole * 100))
+
+
+def panel_reconciliation(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows and population of two panels by year, level and state, and how far they are apart."""
+    sides = [df.select("year", "summary_level", "state_abbr", "total_population", F.lit(name).alias("side")) for name, df in (("raw", raw), ("stored", stored))]
+    here = lambda side: F.when(F.col("side") == side, F.col("total_population"))
+    counts = [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("raw", "stored")]
+    sums = [F.sum(here(side)).alias(f"{side}_population") for side in ("raw", "stored")]
+    both = sides[0].unionByName(sides[1]).groupBy("year", "summary_level", "state_abbr").agg(*counts, *sums)
+    return both.selectExpr("year", "summary_level", "state_abbr", "raw_rows", "stored_rows", "raw_rows - stored_rows AS row_gap",
+                           "raw_population", "stored_population", "raw_population - stored_population AS population_gap")

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 LINE_SCHEMA = "path string, member string, line_no long, line string"
-PROBLEM_SCHEMA = "path string, length long, problem string"
 BATCH_LINES = 20_000
+_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
 
 
 def _member_lines(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, str]]:
@@ -35,63 +35,45 @@ def _member_lines(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int,
             yield n, body.decode("latin-1")
 
 
-def _open(content: bytes | None) -> zipfile.ZipFile | None:
-    if content is None or len(content) == 0:
-        return None
+def _damage(content: bytes | None) -> str | None:
+    """What is wrong with an archive, found by reading every member to its end; None if it is sound."""
+    if not content:
+        return "empty"
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, ValueError):
-        return None
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except _DAMAGED:
+        return "not a zip archive"
+    with archive:
+        for info in archive.infolist():
+            try:
+                with archive.open(info) as fh:
+                    while fh.read(1 << 20):
+                        pass
+            except _DAMAGED:
+                return f"corrupt member {info.filename}"
+    return None
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols: dict[str, list] = {"path": [], "member": [], "line_no": [], "line": []}
-
-    def flush() -> pd.DataFrame:
-        out = pd.DataFrame(cols)
-        for v in cols.values():
-            v.clear()
-        return out
-
+    names = ["path", "member", "line_no", "line", "problem"]
+    rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            archive = _open(content)
-            if archive is None:
+            problem = _damage(content)
+            if problem:
+                rows.append((path, None, None, None, problem))
                 continue
-            with archive:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    try:
-                        for n, text in _member_lines(archive, info.filename):
-                            cols["path"].append(path)
-                            cols["member"].append(info.filename)
-                            cols["line_no"].append(n)
-                            cols["line"].append(text)
-                            if len(cols["line"]) >= BATCH_LINES:
-                                yield flush()
-                    except (zipfile.BadZipFile, OSError, EOFError):
-                        continue
-    if cols["line"]:
-        yield flush()
-
-
-def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
-            if content is None or len(content) == 0:
-                rows.append((path, length, "empty"))
-                continue
-            archive = _open(content)
-            if archive is None:
-                rows.append((path, length, "not a zip archive"))
-                continue
-            with archive:
-                bad = archive.testzip()
-            if bad is not None:
-                rows.append((path, length, f"corrupt member {bad}"))
-        yield pd.DataFrame(rows, columns=["path", "length", "problem"])
+                    for n, text in _member_lines(archive, info.filename):
+                        rows.append((path, info.filename, n, text, None))
+                        if len(rows) >= BATCH_LINES:
+                            yield pd.DataFrame(rows, columns=names).astype({"line_no": "Int64"})
+                            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=names).astype({"line_no": "Int64"})
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -101,18 +83,25 @@ def _spread(archives: DataFrame) -> DataFrame:
     return archives.repartition(int(parts), "path")
 
 
+def read_archives_once(archives: DataFrame) -> DataFrame:
+    """Lines and problems of all archives from one pass: ``(path, member, line_no, line, problem)``.
+
+    An archive is read to its end before any of its lines are given out. One that is empty, not a ZIP file or
+    damaged anywhere gives a single row with its ``problem`` and no lines.
+    """
+    return _spread(archives.select("path", "content")).mapInPandas(_expand, f"{LINE_SCHEMA}, problem string")
+
+
 def expand_archives(archives: DataFrame) -> DataFrame:
-    """``(path, member, line_no, line)`` for every line of every member of every readable archive.
+    """``(path, member, line_no, line)`` for every line of every member of every sound archive.
 
     Lines are decoded as Latin-1 (one character per byte, so fixed-width offsets
-    hold), split at LF with a trailing CR removed. Empty or unreadable archives
-    give no rows; see :func:`archive_problems`.
+    hold), split at LF with a trailing CR removed. Other archives give no rows;
+    see :func:`archive_problems`.
     """
-    return _spread(archives.select("path", "content")).mapInPandas(_expand, LINE_SCHEMA)
+    return read_archives_once(archives).where("problem is null").drop("problem")
 
 
 def archive_problems(archives: DataFrame) -> DataFrame:
-    """``(path, length, problem)`` for archives that are empty, not ZIP files or corrupt."""
-    return _spread(archives.select("path", F.col("length").cast("long"), "content")).mapInPandas(
-        _problems, PROBLEM_SCHEMA
-    )
+    """``(path, problem)`` for archives that are empty, not ZIP files or damaged."""
+    return read_archives_once(archives).where("problem is not null").select("path", "problem")

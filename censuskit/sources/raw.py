@@ -20,6 +20,11 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def with_load_time(lines: DataFrame) -> DataFrame:
+    """Raw lines with ``loaded_at``, null where the delivery doesn't tell."""
+    return lines if "loaded_at" in lines.columns else lines.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+
+
 def file_kind(file_name: Column) -> Column:
     """``geo``, ``segment1`` or ``segment2`` from a delivery file name; null otherwise."""
     name = F.lower(file_name)

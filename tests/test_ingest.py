@@ -164,9 +164,10 @@ def test_piped_2020_and_quarantine(spark, layouts):
     cnt = spark.createDataFrame(
         [("2020/ca/ca000012020.pl", 1, s1, T0), ("2020/ca/ca000022020.pl", 1, s2, T0)] + bad[2:], schema
     )
-    reasons = {(r.line_no): r.reason for r in deliveries.quarantine_bad_lines(geo, cnt, layouts).collect()}
+    checked = deliveries.line_problems(geo.unionByName(cnt), layouts)
+    reasons = {r.line_no: r.reason for r in checked.where("reason is not null").collect()}
     assert reasons == {2: "short", 3: "long", 4: "bad_key", 5: "bad_cell", 6: "bad_key"}
-    good = deliveries.accepted_lines(geo, cnt, layouts)
+    good = checked.where("reason is null").select("path", "line_no", "line")
     assert good.count() == 3
     geo_ok, cnt_ok = good.where(F.col("path").contains("geo")), good.where(~F.col("path").contains("geo"))
     panel = build_clean_panel({2020: ingest.ingest_2020_wide(geo_ok, cnt_ok, layouts)}).collect()
@@ -204,10 +205,26 @@ def test_expand_archives(spark):
         ("2000/al/al2000_000.upl.zip", "algeo.upl", 2, "second"),
         ("2000/al/al2000_001.upl.zip", "algeo.upl", 1, "other"),
     ]
-    problems = {r.path: r.problem for r in archive_problems(archives.withColumn("length", F.length("content"))).collect()}
+    problems = {r.path: r.problem for r in archive_problems(archives).collect()}
     assert problems == {"2000/wy/wy2000_retry.upl.zip": "empty", "2000/xx/broken.upl.zip": "not a zip archive"}
 
 
+def test_damaged_archives_give_a_problem_and_no_lines(spark):
+    # Made-up lines; one archive gets a broken compressed stream, one a wrong checksum.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("algeo.upl", b"".join(b"line %d of the file\r\n" % (i * 7919 % 10007) for i in range(5000)))
+    sound = buf.getvalue()
+    stream = bytearray(sound)
+    stream[len(sound) // 2 : len(sound) // 2 + 40] = b"\xff" * 40
+    checksum = bytearray(make_zip({"algeo.upl": b"a\nb\n"}))
+    checksum[checksum.index(b"a\nb\n")] ^= 1
+    archives = spark.createDataFrame(
+        [("sound", bytearray(sound)), ("stream", stream), ("checksum", checksum)], "path string, content binary")
+    assert {(r.path, r["count"]) for r in expand_archives(archives).groupBy("path").count().collect()} == {("sound", 5000)}
+    assert sorted(r.path for r in archive_problems(archives).collect()) == ["checksum", "stream"]
+
+
 def test_duplicate_line_audit(spark):
     schema = "path string, line_no long, line string, loaded_at timestamp"
     later = T0 + dt.timedelta(days=30)
