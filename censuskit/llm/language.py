@@ -128,7 +128,8 @@ def train(docs: DataFrame) -> Models:
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
-    chosen = known.join(share, "lang").where(place < F.col("share") * 1_000_000).select("doc_id", "text", "lang", (place % 10 == 0).alias("calibrates"))
+    # A row per language: sent to the texts, which would otherwise all be dealt out by their language.
+    chosen = known.join(F.broadcast(share), "lang").where(place < F.col("share") * 1_000_000).select("doc_id", "text", "lang", (place % 10 == 0).alias("calibrates"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
