@@ -10,9 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     chosen = known.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", order.alias("place"))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, examples = FtrlProximal(), []
         for part in slices(batches):
             words = plain_words(part.column("text"))
