@@ -13,11 +13,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.plans import deliveries, ingest, models, reports
+from censuskit.functions.codes import blank_to_null, level_number, record_number
+from censuskit.plans import deliveries, geography, ingest, models, reports
 from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
+from censuskit.sources import folders
 from censuskit.sources.archives import read_archives_once
-from censuskit.sources.records import Layouts, load_layouts
+from censuskit.sources.raw import file_kind
+from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_cells, load_layouts
+from censuskit.sources.sinks import write_csv
 from censuskit.sources.tables import (
     INPUT_TABLES,
     read_archives,
@@ -287,7 +291,7 @@ _WIDE: dict[tuple, str] = {}
 REPORT_FIELDS = tuple(
     dict.fromkeys(
         (
-            *panel_plan.PANEL_FIELDS, "P0010002", "P0020001", "H0010001", "H0010002", "H0010003",
+            *panel_plan.PANEL_FIELDS, *geography.EXTRA_FIELDS, "P0010002", "P0020001", "H0010001", "H0010002", "H0010003",
         )
     )
 )
@@ -338,10 +342,15 @@ def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
         "vintage", "state", "file_kind", "national"
     )
     manifest = ingest.delivery_manifest(lines_2000.unionByName(lines_new))
+    _log_incomplete(manifest)
+    return manifest
+
+
+def _log_incomplete(manifest: DataFrame) -> None:
+    """Names the states that lack a file (one row per vintage and state at most)."""
     for row in manifest.where(~F.col("complete")).collect():
         log.warning("incomplete delivery %s %s: geo=%s segment1=%s segment2=%s; skipped by ingestion",
                     row.vintage, row.state, row.has_geo, row.has_segment1, row.has_segment2)
-    return manifest
 
 
 def ingest_2000_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +390,99 @@ def build_clean_panel(spark: SparkSession, root: str, out_dir: str | None = None
     return written.select(*panel_plan.panel_schema_names())
 
 
+def publish_population_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """From raw deliveries to published reports: national, regional and state population.
+
+    The clean panel is written to ``out_dir`` as the table ``census_panel``, so that any other panel report runs on that
+    folder too. Each report is computed from the written panel and written next to it as CSV; a second run replaces
+    both. Returns the rows of all three reports.
+    """
+    target = out_dir or scratch_dir(spark, "population_reports")
+    build_clean_panel(spark, root, out_dir=table_path(target, "census_panel"))
+    rows = []
+    for name, job, area in (
+        ("national_population", national_population, F.lit(None).cast("string")),
+        ("region_population", region_population, F.col("region")),
+        ("state_population", state_population, F.col("state")),
+    ):
+        path = f"{target}/{name}.csv"
+        write_csv(job(spark, target), path, mode="overwrite", single_file=True)
+        log.info("report written to %s", path)
+        rows.append(job(spark, target).select(F.lit(name).alias("report"), area.alias("area"), "year", "total_population"))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def write_wide_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the full wide table of every vintage under ``out_dir`` and gives an account of the written tables.
+
+    ``wide_<vintage>`` has every field of the vintage's layouts. It is ordered by state and record number over all its
+    files, so a large state spreads over several of them. A second run replaces the tables.
+    """
+    layouts = _layouts(spark, root)
+    target = out_dir or scratch_dir(spark, "wide_tables")
+    accounts = []
+    for vintage, build in ((2000, ingest_2000_wide), (2010, ingest_2010_wide), (2020, ingest_2020_wide)):
+        path = f"{target}/wide_{vintage}"
+        wide = build(spark, root).drop("vintage", "file_state")
+        wide.orderBy("STUSAB", record_number(F.col("LOGRECNO"))).write.mode("overwrite").parquet(path)
+        cells = [f.name for kind in (SEGMENT1, SEGMENT2) for f in count_cells(layouts[(vintage, kind)])]
+        accounts.append(geography.wide_table_account(spark.read.parquet(path), vintage, cells))
+    log.info("wide tables written under %s", target)
+    return accounts[0].unionByName(accounts[1]).unionByName(accounts[2])
+
+
+def ingest_delivery_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Wide records of the delivered files in ``folder``, ZIP archives and plain text; record layouts come from ``root``.
+
+    States that lack a file are logged and left out. Empty and damaged files are logged, with the table that lists them.
+    """
+    layouts = _layouts(spark, root)
+    run = scratch_dir(spark, "delivered_files")
+    read_archives_once(folders.read_archive_files(spark, folder)).write.parquet(f"{run}/archive_lines")
+    archives = spark.read.parquet(f"{run}/archive_lines")
+    problems = archives.where("problem is not null").select("path", "problem").unionByName(folders.empty_files(spark, folder))
+    problems.write.parquet(f"{run}/problems")
+    if found := spark.read.parquet(f"{run}/problems").count():
+        log.warning("%d files skipped as empty or damaged, listed in %s/problems", found, run)
+    old = ingest.describe_archive_lines(archives.where("problem is null"))
+    new = folders.read_text_lines(spark, folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    geo, counts = new.where(file_kind(name) == GEO), new.where(file_kind(name) != GEO)
+    described = ["vintage", "state", "file_kind", "national"]
+    _log_incomplete(ingest.delivery_manifest(old.select(*described).unionByName(ingest.described_lines(new).select(*described))))
+    keep = ("STUSAB", "LOGRECNO", "SUMLEV", "NAME", "P0010001", "P0030001")
+    wides = (
+        ingest.ingest_2000_wide(old, layouts, keep),
+        ingest.ingest_2010_wide(geo, counts, layouts, keep),
+        ingest.ingest_2020_wide(geo, counts, layouts, keep),
+    )
+    rows = [
+        wide.select(
+            "vintage",
+            F.col("STUSAB").alias("state_abbr"),
+            record_number(F.col("LOGRECNO")).alias("logrecno"),
+            level_number(F.col("SUMLEV")).alias("summary_level"),
+            blank_to_null("NAME").alias("name"),
+            F.col("P0010001").alias("total_population"),
+            F.col("P0030001").alias("total_adult_pop"),
+        )
+        for wide in wides
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def district_block_balance(spark: SparkSession, root: str) -> DataFrame:
+    return geography.district_block_balance(_wides(spark, root))
+
+
+def population_center(spark: SparkSession, root: str) -> DataFrame:
+    return geography.population_center(_wides(spark, root))
+
+
+def voting_age_majorities(spark: SparkSession, root: str) -> DataFrame:
+    return geography.voting_age_majorities(_wides(spark, root))
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
 

@@ -1,32 +1,25 @@
 """Continuous landing of raw 2010/2020 lines, each line once, restartable.
 
-Raw lines arrive as files (in ``loaded_at`` order) in a source folder. The
-stream keys every line by ``(path, line_no)`` and keeps per-key state: the
-first arrival is emitted with its earliest ``loaded_at`` (the minimum within
-its micro-batch), and later copies, even months late, emit nothing. The state
-lives in Spark's state store, partitioned by key over the executors, and is
-checkpointed with the source offsets; the file sink commits each micro-batch
-atomically through its own log. A stop and restart therefore resumes exactly
-where the last committed batch ended, with no line lost or landed twice.
+Raw lines arrive as files in a source folder. Every micro-batch is reduced to one row per ``(path, line_no)``, the
+earliest by ``loaded_at``; lines that earlier batches landed are left out by an anti-join with the landing table, which
+reads only the states that the batch touches. What remains is written to a folder named for the batch, so a batch that
+is repeated after a stop replaces its own rows: no line is lost or landed twice. The landing table itself remembers what
+was landed; no state grows on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from censuskit.sources.raw import file_kind, strip_cr
 
 RAW_LINE_SCHEMA = "path string, line_no long, line string, loaded_at timestamp"
-LANDED_SCHEMA = (
-    "path string, line_no long, vintage int, state string, file_kind string, line string, first_loaded_at timestamp"
+LANDED_COLUMNS = ["path", "line_no", "vintage", "state", "file_kind", "line", "first_loaded_at"]
+_STORED_SCHEMA = (
+    "path string, line_no long, file_kind string, line string, first_loaded_at timestamp, batch long, vintage int, state string"
 )
-STATE_SCHEMA = "first_loaded_at timestamp"
 
 
 def describe_stream(lines: DataFrame) -> DataFrame:
@@ -43,40 +36,29 @@ def describe_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrival(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    # Keep only the earliest row while streaming through the key's batches, so a
-    # line delivered many times in one micro-batch needs no more memory than one batch.
-    first = None
-    for pdf in batches:
-        candidate = pdf.loc[pdf["loaded_at"].idxmin()]
-        if first is None or candidate["loaded_at"] < first["loaded_at"]:
-            first = candidate
-    if first is None:
-        return
-    state.update((first["loaded_at"],))
-    yield pd.DataFrame(
-        {
-            "path": [first["path"]],
-            "line_no": [first["line_no"]],
-            "vintage": [first["vintage"]],
-            "state": [first["state"]],
-            "file_kind": [first["file_kind"]],
-            "line": [first["line"]],
-            "first_loaded_at": [first["loaded_at"]],
-        }
+def batch_first_arrivals(lines: DataFrame) -> DataFrame:
+    """One row per ``(path, line_no)`` of a set of raw lines: its earliest text and time."""
+    first = lines.groupBy("path", "line_no").agg(
+        F.min_by("line", F.struct("loaded_at", "line")).alias("line"), F.min("loaded_at").alias("loaded_at")
     )
+    return describe_stream(first).withColumnRenamed("loaded_at", "first_loaded_at").select(*LANDED_COLUMNS)
+
+
+def _stored(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.schema(_STORED_SCHEMA).option("basePath", landing_dir).parquet(landing_dir)
 
 
-def first_arrivals(described: DataFrame) -> DataFrame:
-    """One output row per ``(path, line_no)``: its first arrival; later copies are absorbed by state."""
-    return described.groupBy("path", "line_no").applyInPandasWithState(
-        _first_arrival, LANDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def land_batch(lines: DataFrame, batch: int, landing_dir: str) -> None:
+    """Lands the lines of micro-batch number ``batch`` that no earlier batch landed."""
+    new = batch_first_arrivals(lines)
+    if batch > 0:
+        # One folder name per vintage and state: a few hundred at most.
+        states = [r.state for r in describe_stream(lines).select("state").distinct().collect()]
+        earlier = _stored(lines.sparkSession, landing_dir).where(F.col("batch") < batch)
+        earlier = earlier.where(F.col("state").isin([s for s in states if s]) | F.col("state").isNull())
+        new = new.join(earlier.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    new.hint("rebalance", "vintage", "state").write.mode("overwrite").partitionBy("vintage", "state").parquet(
+        f"{landing_dir}/batch={batch}"
     )
 
 
@@ -90,20 +72,17 @@ def start_landing(
 ) -> StreamingQuery:
     """Starts the landing stream from ``source_dir`` (parquet files of raw lines) into ``landing_dir``.
 
-    ``checkpoint_dir`` must be on storage every executor and a restarted driver
-    can reach (the cluster's shared folder). With ``available_now`` the query
-    processes what has arrived and stops; otherwise it keeps running.
+    ``checkpoint_dir`` must be on storage every executor and a restarted driver can reach (the cluster's shared folder)
+    and belongs to this landing table alone. With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running.
     """
     reader = spark.readStream.schema(RAW_LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    landed = first_arrivals(describe_stream(stream))
     writer = (
-        landed.writeStream.format("parquet")
-        .option("path", landing_dir)
+        reader.parquet(source_dir)
+        .writeStream.foreachBatch(lambda lines, batch: land_batch(lines, batch, landing_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -111,16 +90,4 @@ def start_landing(
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table as committed by the stream."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
-
-
-def batch_first_arrivals(lines: DataFrame) -> DataFrame:
-    """What the landing table holds once every line has arrived, computed in one batch aggregation."""
-    described = describe_stream(lines)
-    return described.groupBy("path", "line_no").agg(
-        F.first("vintage").alias("vintage"),
-        F.first("state").alias("state"),
-        F.first("file_kind").alias("file_kind"),
-        F.min_by("line", "loaded_at").alias("line"),
-        F.min("loaded_at").alias("first_loaded_at"),
-    )
+    return _stored(spark, landing_dir).select(*LANDED_COLUMNS)
