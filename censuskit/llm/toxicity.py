@@ -42,8 +42,9 @@ def word_features(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
 class FtrlProximal:
     """Logistic regression with per-coordinate rates and L1 sparsity, fed one document at a time."""
 
-    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> None:
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, toxic_weight: float = 2.0) -> None:
+        """``toxic_weight``: how much more a toxic document counts than another, since they are rare."""
+        self.alpha, self.beta, self.l1, self.l2, self.toxic_weight = alpha, beta, l1, l2, toxic_weight
         size = (1 << FEATURE_BITS) + 1
         self.z, self.n = np.zeros(size), np.zeros(size)
 
@@ -57,7 +58,7 @@ class FtrlProximal:
     def learn(self, at: np.ndarray, label: int) -> None:
         """One step on a document with the features ``at``, each present once."""
         w = self.weights(at)
-        error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+        error = (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label) * (self.toxic_weight if label else 1.0)
         step = (np.sqrt(self.n[at] + error * error) - np.sqrt(self.n[at])) / self.alpha
         self.z[at] += error - step * w
         self.n[at] += error * error
