@@ -42,7 +42,7 @@ def word_features(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
 class FtrlProximal:
     """Logistic regression with per-coordinate rates and L1 sparsity, fed one document at a time."""
 
-    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, toxic_weight: float = 2.0) -> None:
+    def __init__(self, alpha: float = 5.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0, toxic_weight: float = 2.0) -> None:
         """``toxic_weight``: how much more a toxic document counts than another, since they are rare."""
         self.alpha, self.beta, self.l1, self.l2, self.toxic_weight = alpha, beta, l1, l2, toxic_weight
         size = (1 << FEATURE_BITS) + 1
