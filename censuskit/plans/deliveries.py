@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -374,20 +375,15 @@ def sample_per_level(geography: DataFrame, n: int = 20) -> DataFrame:
 
 
 def geography_records(lines: DataFrame, layouts: Layouts, vintages: Sequence[int]) -> DataFrame:
-    """Parsed geography lines of the given vintages, repeated lines once (no join)."""
+    """Parsed geography lines of the given vintages, each once: of versions that differ, the one loaded last."""
+    names = ["SUMLEV", "STUSAB", "LOGRECNO", "GEOCOMP", "UR"]
     frames = []
     for v in vintages:
-        parsed, _ = parse_file_kind(lines.where(F.col("vintage") == v), layouts, v, GEO)
-        frames.append(
-            parsed.dropDuplicates(["path", "line_no"]).select(
-                F.lit(v).alias("vintage"), "SUMLEV", "STUSAB", "LOGRECNO",
-                *[F.col(x) if x in parsed.columns else F.lit(None).cast("string").alias(x) for x in ("GEOCOMP", "UR")],
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        parsed, found = parse_file_kind(lines.where(F.col("vintage") == v), layouts, v, GEO, keep=names)
+        fields = F.struct(*[(F.col(x) if x in found else F.lit(None).cast("string")).alias(x) for x in names])
+        latest = parsed.groupBy("path", "line_no").agg(F.max_by(fields, "_version").alias("record"))
+        frames.append(latest.select(F.lit(v).alias("vintage"), "record.*"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 # --------------------------------------------------------------------------- tables and layouts

@@ -48,6 +48,7 @@ from censuskit.operators.profile import (
     describe_columns,
     describe_numeric,
     equal_width_histogram,
+    percentiles,
 )
 from censuskit.operators.trend import line_sums, line_value_at_zero, linear_forecast
 from censuskit.sources.tables import PANEL_COLUMNS
@@ -541,12 +542,15 @@ def metro_growth_comparison(panel: DataFrame) -> DataFrame:
     has = F.col("growth_rate").isNotNull()
     p0 = F.sum(F.when(has, F.col("total_population_2000")))
     p1 = F.sum(F.when(has, F.col("total_population_2020")))
-    return rows.groupBy("metro_status").agg(
+    stats = rows.groupBy("metro_status").agg(
         F.count(F.lit(1)).alias("places"),
         F.avg("growth_rate").alias("mean_growth"),
-        F.median("growth_rate").alias("median_growth"),
         F.when(p0 != 0, (p1 - p0).cast("double") / p0.cast("double") * F.lit(100.0)).alias("aggregate_growth"),
     )
+    medians = percentiles(rows, ["metro_status"], "growth_rate", [0.5]).withColumnRenamed("metro_status", "_status")
+    return stats.join(medians, F.col("metro_status").eqNullSafe(F.col("_status")), "left").select(
+        "metro_status", "places", "mean_growth", F.col("percentiles")[0].alias("median_growth"), "aggregate_growth"
+    )
 
 
 def place_population_change(panel: DataFrame) -> DataFrame:

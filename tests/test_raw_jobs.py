@@ -43,6 +43,17 @@ def test_a_corrected_delivery_wins_in_any_order(spark, root):
         assert wide.where("FILEID like 'PLNEW%'").count() == 1
 
 
+def test_geography_samples_take_the_version_loaded_last(spark, root):
+    lines = spark.read.parquet(f"{root}/geo_lines.parquet")
+    layouts = jobs._layouts(spark, root)
+    later = lines.limit(1).select("path", "line_no", F.expr("concat(substring(line, 1, 8), '999', substring(line, 12))").alias("line"), (F.col("loaded_at") + F.expr("interval 99 days")).alias("loaded_at"))
+    later = spark.createDataFrame(later.collect(), lines.schema)
+    for both in (lines.unionByName(later), later.unionByName(lines)):
+        found = jobs.deliveries.geography_records(jobs.ingest.described_lines(both.coalesce(1)), layouts, [2010])
+        assert found.where("SUMLEV = '999'").count() == 1
+        assert found.count() == lines.select("path", "line_no").distinct().count()
+
+
 def test_a_short_line_sent_again_whole_is_ingested(spark, root, scratch):
     lines = spark.read.parquet(f"{root}/geo_lines.parquet").where("length(line) >= 500")
     first = lines.orderBy("line_no").first()
