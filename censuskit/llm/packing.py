@@ -7,6 +7,7 @@ them are laid out in one step, so the work depends on the capacity and hardly on
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -23,10 +24,11 @@ from censuskit.llm.words import slices
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-#: Documents that are packed together; a group ends with one or two sequences that are not full.
+#: Documents that are packed together at most; a group ends with one or two sequences that are not full.
 GROUP_DOCUMENTS = 100_000
-#: The same where the rows carry their token ids, so that a group stays within some megabytes.
-GROUP_DOCUMENTS_WITH_IDS = 3_000
+#: Bytes of text that are packed together at most, without and with the token ids in the rows. A group of rows is
+#: in one task's memory, so long documents make smaller groups.
+GROUP_BYTES, GROUP_BYTES_WITH_IDS = 1 << 30, 8 << 20
 _CACHED_WORDS = 400_000
 #: Letters that lower-casing and normalisation leave one letter, then punctuation: one or two units for the tokenizer.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
@@ -146,20 +148,19 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         opened += repeats
 
 
-def pack(cut: DataFrame, n_documents: int, capacity: int = CAPACITY) -> DataFrame:
+def pack(cut: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of documents (see :func:`pieces`).
 
-    Pieces are dealt at random into groups of about GROUP_DOCUMENTS documents (fewer if the rows carry ids), each
-    packed by one task from its lengths. Offsets of a sequence leave no gaps.
+    Pieces are dealt at random into so many groups, each packed by one task from its lengths. Offsets of a sequence
+    leave no gaps.
     """
-    groups = max(1, -(-n_documents // (GROUP_DOCUMENTS_WITH_IDS if "ids" in cut.columns else GROUP_DOCUMENTS)))
     schema = cut.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
     def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         sequence, offset = best_two_fit(rows["length"].to_numpy(), capacity)
         return rows.select(schema.names[:-2]).append_column("sequence_id", pa.array(sequence * groups + key[0].as_py())).append_column("offset", pa.array(offset))
 
-    return cut.groupBy(F.pmod(F.hash("doc_id", "piece"), F.lit(groups)).alias("part")).applyInArrow(run, schema)
+    return cut.groupBy(F.pmod(F.hash("doc_id", "piece", "ids_crc32"), F.lit(groups)).alias("part")).applyInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
@@ -168,7 +169,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     Other columns of ``docs`` are not used; repeated documents are packed as often as they occur; an empty table
     gives an empty result.
     """
-    return pack(pieces(docs, tokenizer_file, capacity, keep_ids), docs.count(), capacity)
+    whole = docs.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0)).alias("bytes")).first()
+    groups = math.ceil(whole.documents / GROUP_DOCUMENTS + whole.bytes / (GROUP_BYTES_WITH_IDS if keep_ids else GROUP_BYTES))
+    return pack(pieces(docs, tokenizer_file, capacity, keep_ids), max(1, groups), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
