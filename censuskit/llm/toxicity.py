@@ -103,14 +103,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(fitted.feature.to_numpy()[:-1], fitted.weight.to_numpy())
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Adds ``score`` (0 to 1, higher: more likely toxic) to every row of ``docs``, from its whole ``text`` alone.
+def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Adds a column with a score (0 to 1, higher: more likely toxic) to every row of ``docs``, from its whole ``text`` alone.
 
     Null and empty texts get the score of the intercept. A feature counts once however often it occurs. A column
-    ``score`` that is there already is replaced.
+    of that name that is there already is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("score")
+    kept = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights = shared.value
@@ -128,9 +128,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             column = pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
             at = part.schema.get_field_index("text")
             part = part.set_column(at, "text", part.column(at).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, name])
 
-    return kept.mapInArrow(run, kept.withColumn("score", F.lit(0.0)).schema)
+    return kept.mapInArrow(run, kept.withColumn(name, F.lit(0.0)).schema)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -139,8 +139,11 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, corpus: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keeps the documents that score below one half under a model trained on the labelled part of ``corpus``."""
-    return score(docs, train(corpus.where(~held_out()), labels)).where("score < 0.5").drop("score")
+    """Keeps the documents that score below one half under a model trained on the labelled part of ``corpus``, with all their columns."""
+    name = "toxicity"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return score(docs, train(corpus.where(~held_out()), labels), name).where(F.col(name) < 0.5).drop(name)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
