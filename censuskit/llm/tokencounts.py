@@ -11,7 +11,10 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,14 +42,16 @@ class PrefixCounter(dict):
             stored = json.load(f)
         byte = {letter: b for b, letter in enumerate(byte_letters())}
         self.special = [t["content"] for t in stored["added_tokens"]]
-        self.tokens = {bytes(byte[c] for c in t) for t in stored["model"]["vocab"] if t not in self.special}
+        self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte of a unit
+        for letters in stored["model"]["vocab"]:
+            if letters not in self.special:
+                token = bytes(byte[c] for c in letters)
+                self.endings.add_word(token.decode("latin-1"), token)
+        self.endings.make_automaton()
         pairs = (m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"])
         self.rank = {(bytes(byte[c] for c in a), bytes(byte[c] for c in b)): i for i, (a, b) in enumerate(pairs)}
         self.halves = {a + b: (a, b) for a, b in self.rank}
         self.edges: tuple[dict, dict] = ({}, {})
-        self.reach: dict[bytes, int] = {}  # the longest token with the same last three bytes
-        for token in self.tokens:
-            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 3))
         self.heads: dict[bytes, tuple[list[bytes], list[int]]] = {}
         self.stays: dict[tuple[bytes, bytes], bool] = {}
 
@@ -70,27 +75,25 @@ class PrefixCounter(dict):
         They don't if the end of the one and the beginning of the other merge before either is swallowed by its own
         token; of equal merges the left one comes first.
         """
-        if not left:
-            return True
-        found = self.stays.get((left, right))
-        if found is None:
-            if len(self.stays) >= _CACHED_WORDS:
-                self.stays.clear()
-            never = len(self.rank)
-            found = self.stays[left, right] = not any(
-                (merge := self.rank.get((a, b), never)) < until and merge <= before and merge < never
-                for a, until in self._edge(left, 1) for b, before in self._edge(right, 0))
+        if len(self.stays) >= _CACHED_WORDS:
+            self.stays.clear()
+        never = len(self.rank)
+        found = self.stays[left, right] = not left or not any(
+            (merge := self.rank.get((a, b), never)) < until and merge <= before and merge < never
+            for a, until in self._edge(left, 1) for b, before in self._edge(right, 0))
         return found
 
     def _extend(self, unit: bytes, last: list[bytes], count: list[int]) -> None:
         """Adds the last token and the count of each longer prefix of a unit."""
-        for end in range(len(count), len(unit) + 1):
-            for begin in range(max(0, end - self.reach.get(unit[max(0, end - 3) : end], 3)), end):
-                token = unit[begin:end]
-                if token in self.tokens and self._neighbours(last[begin], token):
+        known, end = self.stays, len(count)
+        for at, token in self.endings.iter(unit.decode("latin-1")):
+            if at + 1 == end:  # else the last token up to here is known
+                begin = end - len(token)
+                stay = known.get((last[begin], token))
+                if stay or stay is None and self._neighbours(last[begin], token):
                     last.append(token)
                     count.append(count[begin] + 1)
-                    break
+                    end += 1
 
     def counts(self, unit: bytes) -> list[int]:
         """The number of tokens of each prefix of a unit, the empty one first; beginnings are shared between units."""
@@ -110,11 +113,10 @@ class PrefixCounter(dict):
             self.clear()
         count = self.counts(unit.encode())
         if not unit.isascii():
-            ends = np.cumsum([len(c.encode()) for c in unit]).tolist()
-            count = [0, *(count[i] for i in ends)]
+            count = [0, *(count[i] for i in accumulate(len(c.encode()) for c in unit))]
         if unit in ("'re", "'ve", "'ll"):
             count[2] = 2  # without its last letter this is no unit: the quote and the letter stand alone
-        found = self[unit] = bytes([(after - before) & 255 for before, after in zip(count, count[1:])])
+        found = self[unit] = bytes([x & 255 for x in map(sub, count[1:], count)])
         return found
 
     def _plain(self, text: str) -> np.ndarray:
