@@ -2,8 +2,9 @@
 
 Every vector keeps a list of its nearest neighbours. Lists start from random projections and improve by comparing the
 neighbours of each vector with one another; a list that is full of links grows. Links of the refined graph give groups
-of near duplicates, within which every pair is compared, and an audit of some vectors against all others decides
-whether another round is needed.
+of near duplicates. Since the members of a tight group can fill one another's lists, further rounds of projections look
+only for links between groups, until a round joins nothing and an audit of some vectors against all others is content.
+At last every pair within a group is compared.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ NEIGHBOURS, MOST_NEIGHBOURS = 8, 32
 #: Random projections per round, and vectors that one of their buckets holds on average.
 TABLES, BUCKET = 6, 150
 DESCENTS = 2
-#: Vectors that the audit compares with all others, the share of their links that must be found, and rounds to get there.
+#: Vectors that the audit compares with all others, the share of their links that must be found, and how many
+#: rounds may join nothing before the search ends.
 AUDITED, RECALL, ROUNDS = 1_000, 0.97, 4
 #: Vectors of one side of a comparison within a group.
 BLOCK = 1_000
@@ -72,8 +75,30 @@ def _closest(groups: DataFrame, keep: int) -> DataFrame:
     return groups.where(F.size("ids") > 1).mapInArrow(run, "id long, other long, cosine double").withColumn("cosine", F.round("cosine", 9))
 
 
-def _projected(units: DataFrame, n: int, seed: int) -> DataFrame:
-    """Groups of vectors on the same side of several random planes, in TABLES ways; a crowded side is dealt out at random."""
+def _joins(groups: DataFrame, threshold: float) -> DataFrame:
+    """(component, other): components joined by the closest link that a member of groups has to another component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.zeros((0, 2), np.int64)]
+            for components, units in zip(batch.column("components"), batch.column("units")):
+                own, x = components.values.to_numpy(), _matrix(units.values)
+                for i in range(0, len(own), BLOCK):
+                    cosine = x[i : i + BLOCK] @ x.T
+                    cosine[own[i : i + BLOCK, None] == own] = -2
+                    best = cosine.argmax(1)
+                    near = np.flatnonzero(cosine[np.arange(len(best)), best] >= threshold)
+                    out.append(np.unique(np.column_stack([own[i + near], own[best[near]]]), axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T.copy()], ["component", "other"])
+
+    return groups.where(F.size("ids") > 1).mapInArrow(run, "component long, other long").distinct()
+
+
+def _projected(members: DataFrame, n: int, seed: int) -> DataFrame:
+    """Groups of vectors on the same side of several random planes, in TABLES ways; a crowded side is dealt out at random.
+
+    ``members`` has (id, unit, component), the groups have a list of each.
+    """
     bits = max(0, round(np.log2(max(1, n / BUCKET))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +111,15 @@ def _projected(units: DataFrame, n: int, seed: int) -> DataFrame:
                     planes[len(v)] = np.random.default_rng([seed, len(v)]).standard_normal((TABLES * bits, len(v)))
                 above = (planes[len(v)] @ v > 0).reshape(TABLES, bits)
                 sides.append(above @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))], ["id", "unit", "sides"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))], ["id", "unit", "component", "sides"])
 
-    rows = units.mapInArrow(run, "id long, unit array<double>, sides array<long>").select("id", "unit", F.size("unit").alias("size"), F.explode("sides").alias("side"))
+    sided = members.select("id", "unit", "component").mapInArrow(run, "id long, unit array<double>, component long, sides array<long>")
+    rows = sided.select("id", "unit", "component", F.size("unit").alias("size"), F.explode("sides").alias("side"))
     crowds = rows.groupBy("size", "side").agg(F.ceil(F.count("*") / (4 * BUCKET)).alias("parts"))
     part = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("parts"))
     dealt = rows.join(crowds, ["size", "side"]).groupBy("size", "side", part.alias("part"))
-    return dealt.agg(F.collect_list(F.struct("id", "unit")).alias("m")).select(F.col("m.id").alias("ids"), F.col("m.unit").alias("units"))
+    return dealt.agg(F.collect_list(F.struct("id", "unit", "component")).alias("m")).select(
+        F.col("m.id").alias("ids"), F.col("m.unit").alias("units"), F.col("m.component").alias("components"))
 
 
 def _lists(found: DataFrame, threshold: float) -> DataFrame:
@@ -141,11 +168,12 @@ def _linked(members: DataFrame, threshold: float) -> DataFrame:
     return left.join(right, ["component", "a", "b"]).select("l", "r").mapInArrow(run, "id long, n_linked long").groupBy("id").agg(F.sum("n_linked").alias("n_linked"))
 
 
-def _recall(classes: DataFrame, found: DataFrame, threshold: float) -> float:
-    """The share of the links of some vectors, chosen by a hash of their ids, that ``found`` (id, n_linked) counts."""
-    chosen = classes.where("id % 50 = 0").select("id", "unit").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
-    if not chosen:
-        return 1.0
+def _recall(members: DataFrame, threshold: float) -> float:
+    """The share of the links of some vectors, chosen by a hash of their ids, that lie within a component.
+
+    ``members`` has (component, id, unit), equal vectors once.
+    """
+    chosen = members.select("id", "unit").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
     queries: dict[int, tuple[list[int], list[list[float]]]] = {}
     for row in chosen:
         queries.setdefault(len(row.unit), ([], []))
@@ -155,44 +183,58 @@ def _recall(classes: DataFrame, found: DataFrame, threshold: float) -> float:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            sizes = np.array([len(x.values) for x in batch.column("unit")])
+            out = [np.zeros((3, 0), np.int64)]
+            sizes = pc.list_value_length(batch.column("unit")).to_numpy(zero_copy_only=False)
             for n, (query, units) in sides.items():
                 rows = batch.take(pa.array(np.flatnonzero(sizes == n)))
                 if rows.num_rows:
-                    ids.append(query)
-                    counts.append((units @ _matrix(rows.column("unit").combine_chunks() if isinstance(rows.column("unit"), pa.ChunkedArray) else rows.column("unit")).T >= threshold) @ rows.column("copies").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["id", "n"])
-
-    true = classes.select("unit", "copies").mapInArrow(run, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
-    both = true.join(found, "id", "left").join(classes.select("id", "copies"), "id")
-    row = both.agg(F.sum("n"), F.sum(F.least("n", F.coalesce("n_linked", "copies") - 1))).first()
-    return row[1] / row[0] if row[0] else 1.0
+                    near = units @ _matrix(rows.column("unit")).T >= threshold
+                    near &= query[:, None] != rows.column("id").to_numpy()
+                    within = near & (query[:, None] == rows.column("component").to_numpy())
+                    out.append(np.array([query, near.sum(1), within.sum(1)]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, 1)], ["id", "n", "within"])
+
+    counts = members.select("id", "unit", "component").mapInArrow(run, "id long, n long, within long").groupBy("id").agg(F.sum("n").alias("n"), F.sum("within").alias("within"))
+    found = counts.where("n > 0").agg(F.sum("within") / F.sum("n")).first()[0]
+    return 1.0 if found is None else found
+
+
+def _components(classes: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Adds ``component``, the smallest id reachable by links, and ``alone`` to different vectors (id, unit, copies)."""
+    part = classes.select("id", "unit")
+    fresh = _closest(_projected(part.withColumn("component", F.col("id")), n, 0), NEIGHBOURS)
+    lists = landed(_lists(fresh, threshold), "neighbours")
+    for _ in range(DESCENTS):
+        lists = _descend(lists, part, threshold)
+    links, seed, idle = _pairs(lists).where(F.col("cosine") >= threshold).select("id", "other"), 0, 0
+    while True:
+        groups = connected_components(links).withColumnRenamed("node", "id")
+        known = classes.join(groups, "id", "left").withColumn("alone", F.col("component").isNull())
+        members = landed(known.withColumn("component", F.coalesce("component", "id")), "components")
+        while True:
+            seed += 1
+            joins = landed(_joins(_projected(members, n, seed), threshold), "joins")
+            if not joins.isEmpty():
+                break
+            idle += 1
+            if idle == ROUNDS or _recall(members, threshold) >= RECALL:
+                return members
+        links = groups.select("id", F.col("component").alias("other")).unionByName(joins.withColumnRenamed("component", "id"))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector, linked to those with a cosine of ``threshold`` or more.
 
     ``component_id`` is the smallest id reachable by links, ``kept`` marks the vector with that id. The search is
-    approximate: it ends when an audit finds at least the share RECALL of the links of a sample, or after ROUNDS rounds;
-    no link is below the threshold. Equal vectors are compared once. Vectors that are null, zero, or hold null or
+    approximate: it ends when a round joins nothing more and an audit finds at least the share RECALL of the links of a
+    sample, or after ROUNDS such rounds. No link is below the threshold. Equal vectors are compared once. Vectors that are null, zero, or hold null or
     non-finite numbers, and vectors of different length, have no links. An empty table gives an empty result.
     """
     units = landed(_unit(vectors), "unit-vectors")
     classes = landed(units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    n, lists, part = classes.count(), None, classes.select("id", "unit")
-    for seed in range(ROUNDS):
-        fresh = _closest(_projected(part, n, seed), NEIGHBOURS)
-        lists = landed(_lists(fresh if lists is None else fresh.unionByName(_pairs(lists)), threshold), "neighbours")
-        for _ in range(DESCENTS):
-            lists = _descend(lists, part, threshold)
-        groups = connected_components(_pairs(lists).where(F.col("cosine") >= threshold).select("id", "other"))
-        members = groups.withColumnRenamed("node", "id").join(classes, "id")
-        linked = landed(_linked(members, threshold), "linked")
-        if _recall(classes, linked, threshold) >= RECALL:
-            break
-    known = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").join(linked, "id", "left").select(
-        "unit", F.coalesce("component", "id").alias("component_id"), (F.coalesce("n_linked", "copies") - 1).alias("n_links"))
+    members = _components(classes, classes.count(), threshold)
+    linked = _linked(members.where("not alone").drop("alone"), threshold)
+    known = members.join(linked, "id", "left").select("unit", F.col("component").alias("component_id"), (F.coalesce("n_linked", "copies") - 1).alias("n_links"))
     found = units.join(known, "unit").select("vec_id", "n_links", "component_id")
     every = vectors.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left")
     every = every.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

@@ -88,3 +88,21 @@ def test_links_of_vectors_match_all_pairs(spark):
     near = unit @ unit.T >= 0.9
     assert [found[i].n_links for i in range(300)] == (near.sum(1) - 1).tolist()
     assert found[130].component_id == 0 and found[170].component_id == 1 and found[401].component_id == 401 and found[401].n_links == 0
+
+
+def beside(rng, v, cosine):
+    """Unit vectors with a given cosine to those in the rows of v."""
+    side = rng.standard_normal(v.shape)
+    side -= (side * v).sum(1, keepdims=True) * v
+    return cosine * v + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+
+
+def test_tight_groups_of_vectors_are_linked_to_each_other(spark):
+    rng = np.random.default_rng(6)
+    one = beside(rng, np.eye(1, 32), 0.5)
+    other = beside(rng, one, 0.93)
+    x = np.concatenate([beside(rng, np.repeat(c, 150, 0), 0.9999) for c in (one, other)])
+    near = x @ x.T >= 0.9
+    assert near.all()
+    found = embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 299)}
