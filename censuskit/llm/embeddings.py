@@ -25,9 +25,9 @@ NEIGHBOURS, MOST_NEIGHBOURS = 8, 32
 #: Random projections per round, and vectors that one of their buckets holds on average.
 TABLES, BUCKET = 6, 150
 DESCENTS = 2
-#: Vectors that the audit compares with all others, the share of their links that must be found, and how many
-#: rounds may join nothing before the search ends.
-AUDITED, RECALL, ROUNDS = 1_000, 0.97, 4
+#: Vectors that the audit compares with all others, the share of their links that must be found on average, and how
+#: many rounds may join nothing before the search gives up.
+AUDITED, RECALL, ROUNDS = 1_000, 0.97, 40
 #: Vectors of one side of a comparison within a group.
 BLOCK = 1_000
 
@@ -169,11 +169,12 @@ def _linked(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(members: DataFrame, threshold: float) -> float:
-    """The share of the links of some vectors, chosen by a hash of their ids, that lie within a component.
+    """The share of its links that a vector has within its component, on average over one vector of each of some components.
 
-    ``members`` has (component, id, unit), equal vectors once.
+    ``members`` has (component, id, unit), equal vectors once. A component counts once whatever its size, so that a
+    large one doesn't hide that small ones fell apart.
     """
-    chosen = members.select("id", "unit").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
+    chosen = members.where("id = component").select("id", "unit").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
     queries: dict[int, tuple[list[int], list[list[float]]]] = {}
     for row in chosen:
         queries.setdefault(len(row.unit), ([], []))
@@ -195,7 +196,7 @@ def _recall(members: DataFrame, threshold: float) -> float:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, 1)], ["id", "n", "within"])
 
     counts = members.select("id", "unit", "component").mapInArrow(run, "id long, n long, within long").groupBy("id").agg(F.sum("n").alias("n"), F.sum("within").alias("within"))
-    found = counts.where("n > 0").agg(F.sum("within") / F.sum("n")).first()[0]
+    found = counts.where("n > 0").agg(F.avg(F.col("within") / F.col("n"))).first()[0]
     return 1.0 if found is None else found
 
 
@@ -216,9 +217,12 @@ def _components(classes: DataFrame, n: int, threshold: float) -> DataFrame:
             joins = landed(_joins(_projected(members, n, seed), threshold), "joins")
             if not joins.isEmpty():
                 break
-            idle += 1
-            if idle == ROUNDS or _recall(members, threshold) >= RECALL:
+            recall = _recall(members, threshold)
+            if recall >= RECALL:
                 return members
+            idle += 1
+            if idle == ROUNDS:
+                raise RuntimeError(f"the search for near duplicates finds only {recall:.1%} of the links of a sample")
         links = groups.select("id", F.col("component").alias("other")).unionByName(joins.withColumnRenamed("component", "id"))
 
 
@@ -226,8 +230,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector, linked to those with a cosine of ``threshold`` or more.
 
     ``component_id`` is the smallest id reachable by links, ``kept`` marks the vector with that id. The search is
-    approximate: it ends when a round joins nothing more and an audit finds at least the share RECALL of the links of a
-    sample, or after ROUNDS such rounds. No link is below the threshold. Equal vectors are compared once. Vectors that are null, zero, or hold null or
+    approximate: it ends when a round joins nothing more and the vectors of a sample have on average at least the share
+    RECALL of their links; if that isn't reached, an error tells the share. No link is below the threshold. Equal vectors are compared once. Vectors that are null, zero, or hold null or
     non-finite numbers, and vectors of different length, have no links. An empty table gives an empty result.
     """
     units = landed(_unit(vectors), "unit-vectors")

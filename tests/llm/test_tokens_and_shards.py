@@ -106,3 +106,13 @@ def test_tight_groups_of_vectors_are_linked_to_each_other(spark):
     assert near.all()
     found = embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
     assert {(r.component_id, r.n_links) for r in found} == {(0, 299)}
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BUCKET", 4)  # as many random planes as a large table has
+    rng = np.random.default_rng(7)
+    single = beside(rng, np.repeat(np.eye(1, 32), 300, 0), 0.0)
+    x = np.concatenate([beside(rng, np.repeat(np.eye(1, 32), 300, 0), 0.999), single, beside(rng, single, 0.91)])
+    found = embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    links = {r.vec_id: r.n_links for r in found}
+    assert all(links[i] == 299 for i in range(300)) and sum(links[i] > 0 for i in range(300, 900)) >= 0.97 * 600
