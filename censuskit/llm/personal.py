@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from censuskit.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words in the longest span that the model considers.
-MAX_WORDS = 4
+#: Words and characters in the longest span that the model considers.
+MAX_WORDS, MAX_LENGTH = 4, 256
 #: The model is fitted on the surroundings of at most so many matches, from documents chosen by a hash of their ids.
 TRAINING_SPANS = 600
 EPOCHS = 4
@@ -95,14 +96,16 @@ class SpanModel:
     def candidates(self, words: list[tuple[int, int]], text: str) -> list[tuple[int, int, int, int, tuple[str, ...]]]:
         """(first word, word after, start, end, features) of every span of up to MAX_WORDS words that holds a digit or @."""
         found = []
+        marked = [j for j, word in enumerate(words) if _TRIGGER.search(text, *word)]
         for i in range(len(words)):
-            for j in range(i + 1, min(i + MAX_WORDS, len(words)) + 1):
+            first = bisect_left(marked, i)
+            for j in range(marked[first] + 1 if first < len(marked) else len(words) + 1, min(i + MAX_WORDS, len(words)) + 1):
                 start, end = words[i][0], words[j - 1][1]
                 while start < end and text[start] in _EDGES:
                     start += 1
                 while start < end and text[end - 1] in _EDGES:
                     end -= 1
-                if start < words[i][1] and end > words[j - 1][0] and _TRIGGER.search(text, start, end) and end - start <= 256:
+                if start < words[i][1] and end > words[j - 1][0] and end - start <= MAX_LENGTH:
                     found.append((i, j, start, end, _features(text[start:end], j - i)))
         return found
 
@@ -165,11 +168,15 @@ def _islands(text: str) -> list[tuple[int, int]]:
             begin -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
-        if found and len(text[found[-1][1] : begin].split()) < MAX_WORDS and begin - found[-1][1] < 64:
+        position = end
+        low, high = max(0, begin - MAX_LENGTH), min(len(text), end + MAX_LENGTH)
+        before = [m.start() for m in _WORD.finditer(text, low, begin) if m.start() > low or not low or text[low - 1].isspace()]
+        after = [m.end() for m in islice(_WORD.finditer(text, end, high), MAX_WORDS - 1) if m.end() < high or high == len(text) or text[high].isspace()]
+        begin, end = [*before, begin][-MAX_WORDS:][0], [end, *after][-1]
+        if found and begin < found[-1][1]:
             found[-1] = found[-1][0], end
         else:
             found.append((begin, end))
-        position = end
     return found
 
 

@@ -116,6 +116,15 @@ def test_span_model_learns_other_spellings():
     assert model.best("please ring (212) 555-1234 or not") == [(12, 26, "phone")] and not model.best("since 1984 some 77")
 
 
+def test_span_model_sees_the_words_around_a_sign():
+    # Invented addresses.
+    model = personal.SpanModel()
+    for _ in range(30):
+        model.learn("mail ann.lee @ post.example.org now", [(5, 31, "email")], 0.3)
+        model.learn("we met @ noon", [], 0.3)
+    assert model.best("write to jo.doe @ mail.example.com today") == [(9, 34, "email")]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 40) + (" vile wretch " if i % 4 == 0 else " ") + sentence(rng, 20), int(i % 4 == 0)) for i in range(600)]
