@@ -12,18 +12,19 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from censuskit.llm.landing import landed
 from censuskit.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words and characters in the longest span that the model considers.
 MAX_WORDS, MAX_LENGTH = 4, 256
-#: The model is fitted on the surroundings of at most so many matches, from documents chosen by a hash of their ids.
+#: The model is fitted on the surroundings of at most so many matches, shared evenly between the kinds as far as there are any.
 TRAINING_SPANS = 600
 EPOCHS = 4
 
@@ -189,11 +190,18 @@ def _otherwise(kind: str, span: str) -> str:
     return span.replace("@", " @ ") if kind == "email" else span
 
 
-def train(docs: DataFrame) -> SpanModel:
-    """Fits a model on the surroundings of matches in a bounded number of documents (doc_id, text).
+def _quotas(available: list[int], total: int) -> list[int]:
+    """Deals ``total`` places evenly; what one can't fill goes to the others."""
+    quotas = [0] * len(available)
+    for left, i in zip(range(len(available), 0, -1), sorted(range(len(available)), key=available.__getitem__)):
+        quotas[i] = min(available[i], (total - sum(quotas)) // left)
+    return quotas
 
-    Every match is shown as it is, as :func:`_otherwise` writes it, and with a short number in its place; numbers that
-    are no match show what to leave alone. Without matches the model finds nothing.
+
+def _examples(docs: DataFrame) -> list[Row]:
+    """(before, span, after, kind, place) of up to TRAINING_SPANS different matches from all documents, and of some other numbers.
+
+    They are chosen by a hash, ``place``, and come in its order.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +209,30 @@ def train(docs: DataFrame) -> SpanModel:
             rows = []
             for text in part.column("text").to_pylist():
                 spans = patterns(text)
-                plain = ((*m.span(), "") for m in _NUMBER.finditer(text) if not any(m.start() < e and b < m.end() for b, e, _ in spans))
-                for start, end, kind in [*spans[:3], *islice(plain, 2)]:
+                starts, ends = [s[0] for s in spans], [0, *accumulate((s[1] for s in spans), max)]
+                plain = ((*m.span(), "") for m in _NUMBER.finditer(text) if ends[bisect_left(starts, m.end())] <= m.start())
+                for start, end, kind in [*spans, *islice(plain, 2)]:
                     before, after = " ".join(text[max(0, start - 40) : start].split(" ")[1:]), " ".join(text[end : end + 40].split(" ")[:-1])
                     rows.append((before, text[start:end], after, kind))
             names = ["before", "span", "after", "kind"]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], names)
 
-    texts = docs.select(F.col("doc_id"), F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
-    rows = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).select("text").mapInArrow(examples, "before string, span string, after string, kind string")
-    chosen = rows.orderBy(F.xxhash64("before", "span"), "before", "span", "after", "kind").limit(TRAINING_SPANS).collect()
+    texts = docs.select(F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
+    rows = texts.mapInArrow(examples, "before string, span string, after string, kind string").distinct()
+    found = landed(rows.withColumn("place", F.xxhash64("before", "span", "after", "kind")), "matches")
+    first = {kind: found.where(F.col("kind") == kind).orderBy("place").limit(TRAINING_SPANS).collect() for kind in (*KINDS, "")}
+    quotas = _quotas([len(first[kind]) for kind in KINDS], TRAINING_SPANS)
+    chosen = [row for kind, quota in zip(KINDS, quotas) for row in first[kind][:quota]]
+    return sorted(chosen + first[""][: TRAINING_SPANS // len(KINDS)], key=lambda row: row.place)
+
+
+def train(docs: DataFrame) -> SpanModel:
+    """Fits a model on the surroundings of a bounded number of matches in documents with a ``text``.
+
+    Every match is shown as it is, as :func:`_otherwise` writes it, and with a short number in its place; numbers that
+    are no match show what to leave alone. Without matches the model finds nothing.
+    """
+    chosen = _examples(docs)
     model = SpanModel()
     for epoch in range(EPOCHS):
         for row in chosen:

@@ -125,6 +125,17 @@ def test_span_model_sees_the_words_around_a_sign():
     assert model.best("write to jo.doe @ mail.example.com today") == [(9, 34, "email")]
 
 
+def test_span_model_learns_from_few_documents(spark, monkeypatch):
+    # Invented addresses and numbers.
+    rng = random.Random(8)
+    texts = [f"{sentence(rng, 9)} +1 (415) 555-{1000 + i} {sentence(rng, 9)}" for i in range(40)] + [f"{sentence(rng, 9)} a{i}@mail.example.com {sentence(rng, 9)}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal.find_spans("please ring (212) 555-1234 or not", personal.train(docs))[1] == [(12, 26, "phone")]
+    monkeypatch.setattr(personal, "TRAINING_SPANS", 20)
+    kinds = [row.kind for row in personal._examples(docs.unionByName(docs))]
+    assert kinds.count("email") == 5 and kinds.count("phone") == 15
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 40) + (" vile wretch " if i % 4 == 0 else " ") + sentence(rng, 20), int(i % 4 == 0)) for i in range(600)]
