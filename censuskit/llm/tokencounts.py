@@ -42,6 +42,7 @@ class PrefixCounter(dict):
             stored = json.load(f)
         byte = {letter: b for b, letter in enumerate(byte_letters())}
         self.special = [t["content"] for t in stored["added_tokens"]]
+        self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte of a unit
         for letters in stored["model"]["vocab"]:
             if letters not in self.special:
@@ -136,13 +137,14 @@ class PrefixCounter(dict):
 
     def changes(self, text: str) -> np.ndarray:
         """By how much the number of tokens changes with each character; its running sum counts every prefix."""
-        for special in self.special:
-            if special in text:
-                begin, rest = text.split(special, 1)
-                cut = self._plain(begin + special[:-1])  # a special token that is cut short is ordinary text
-                whole = int(self._plain(begin).sum(dtype=np.int64)) + 1
-                return np.concatenate([cut, [whole - int(cut.sum(dtype=np.int64))], self.changes(rest)]).astype(np.int8)
-        return self._plain(text)
+        parts, done = [], 0
+        for found in self.specials.finditer(text) if self.special else ():
+            begin = text[done : found.start()]
+            cut = self._plain(begin + found[0][:-1])  # a special token that is cut short is ordinary text
+            whole = int(self._plain(begin).sum(dtype=np.int64)) + 1
+            parts += [cut, [whole - int(cut.sum(dtype=np.int64))]]
+            done = found.end()
+        return np.concatenate([*parts, self._plain(text[done:])]).astype(np.int8) if parts else self._plain(text)
 
 
 def longest_prefix(changes: bytes, budget: int) -> int:

@@ -30,6 +30,12 @@ def test_every_prefix_has_its_exact_count():
         assert counts == [len(library.encode(text[: i + 1]).ids) for i in range(len(text))]
 
 
+def test_special_tokens_may_be_written_out_very_often():
+    file = tokenizer("byte_bpe_50k.json")
+    text = "some words<|endoftext|>" * 3_000  # an invented dump of training data
+    assert tokencounts.PrefixCounter(file).changes(text).sum(dtype=int) == len(Tokenizer.from_file(file).encode(text).ids)
+
+
 def test_stored_counts_answer_budget_questions(spark):
     file = tokenizer("byte_bpe_50k.json")
     docs = spark.createDataFrame([(1, "some words that are counted once", 3), (2, None, 3), (1, "", 3)], "doc_id long, text string, n_tokens int")
