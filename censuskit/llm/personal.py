@@ -22,8 +22,8 @@ from censuskit.llm.landing import landed
 from censuskit.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words and characters in the longest span that the model considers.
-MAX_WORDS, MAX_LENGTH = 4, 256
+#: Words and characters in the longest span that the model considers; telephone numbers are written in up to seven groups.
+MAX_WORDS, MAX_LENGTH = 7, 256
 #: The model is fitted on the surroundings of at most so many matches, shared evenly between the kinds as far as there are any.
 TRAINING_SPANS = 600
 EPOCHS = 4

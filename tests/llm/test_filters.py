@@ -136,6 +136,15 @@ def test_span_model_learns_from_few_documents(spark, monkeypatch):
     assert kinds.count("email") == 5 and kinds.count("phone") == 15
 
 
+def test_numbers_in_five_groups_are_redacted_whole(spark):
+    # Invented numbers.
+    rng = random.Random(10)
+    number = lambda: " ".join(str(rng.randint(10, 99)) for _ in range(4))
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 9)} +33 6 {number()} {sentence(rng, 9)}") for i in range(40)], "doc_id long, text string")
+    new = spark.createDataFrame([(1, "please ring 06 12 34 56 78 or not")], docs.schema)
+    assert personal.redact(new, personal.train(docs)).first().text == "please ring <phone> or not"
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 40) + (" vile wretch " if i % 4 == 0 else " ") + sentence(rng, 20), int(i % 4 == 0)) for i in range(600)]
