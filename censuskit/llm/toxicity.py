@@ -119,9 +119,11 @@ def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
         for part in slices(batches):
             words = plain_words(part.column("text"))
             hits = []
-            for found, _ in word_features(hash_words(words)):
+            for found, length in word_features(hash_words(words)):
                 at = np.flatnonzero(table[found])
                 doc = np.searchsorted(words.first, at, "right") - 1
+                within = at + length <= words.first[doc + 1]  # others reach into the next document
+                at, doc = at[within], doc[within]
                 hits.append((doc << FEATURE_BITS) | found[at].astype(np.int64))
             hits = np.unique(np.concatenate(hits))
             total = np.bincount(hits >> FEATURE_BITS, table[hits & ((1 << FEATURE_BITS) - 1)], part.num_rows) + weights[-1]

@@ -157,6 +157,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(r.score < 0.5 for r in toxicity.score(rest, nothing).collect())
 
 
+def test_toxicity_does_not_depend_on_the_next_text(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    words = toxicity.hash_words(toxicity.plain_words(pa.array(["vile wretch"])))
+    pair = toxicity.word_features(words)[1][0].astype(np.int64)
+    model = toxicity.Model(pair, np.array([5.0, -2.0]))
+    texts = ["so vile", "wretch he", "", "a vile wretch"]
+    rows = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), model).collect()
+    assert [r.score >= 0.5 for r in sorted(rows)] == [False, False, False, True]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     speak = {"north": "kjørstvegnåd", "south": "amoliperuza"}
