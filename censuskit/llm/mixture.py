@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from censuskit.llm.landing import landed
 
 #: Documents that are sorted by one task, about.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 #: Weights of documents by the label ``quality``; those without a label weigh 1.
 _QUALITY = {0: 0.5, 1: 1.5}
 

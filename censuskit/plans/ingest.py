@@ -5,6 +5,13 @@ record number, so the wide table is a three-way full outer join on
 ``(vintage, STUSAB, record number)``. LOGRECNO repeats across states, hence
 the state in the key. All states of a vintage are joined at once.
 
+A line that was delivered again counts in its latest form only, whatever records
+the forms belong to: a corrected record number leaves no record under the old one.
+
+Scans: geography lines are read once and count lines once, for both segments.
+Two further passes read paths, line numbers and load times, but no text: which
+states are complete, and which lines were superseded.
+
 Shuffle plan: each file is parsed where it is read (only the fields a caller
 keeps are extracted), the three files are stacked and grouped once by the
 record key. That one shuffle both joins the files and drops repeated
@@ -20,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.functions.codes import record_number
+from censuskit.session import scratch_dir
 from censuskit.sources.archives import expand_archives
 from censuskit.sources.raw import NATIONAL_FOLDER, describe_lines, file_kind, file_state, strip_cr, with_load_time
 from censuskit.sources.records import (
@@ -50,7 +58,10 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
 
 def describe_archive_lines(lines: DataFrame) -> DataFrame:
-    """Adds the path- and member-derived columns to expanded archive lines (see :func:`archive_lines`)."""
+    """Adds the path- and member-derived columns to expanded archive lines (see :func:`archive_lines`).
+
+    Lines that are stored by ``file_kind`` keep it, so that a filter on it skips the files of the other kinds.
+    """
     folder = F.get(F.split(F.col("path"), "/"), 1)
     return lines.select(
         "path",
@@ -59,7 +70,7 @@ def describe_archive_lines(lines: DataFrame) -> DataFrame:
         "line",
         F.lit(2000).alias("vintage"),
         folder.alias("folder"),
-        file_kind(F.col("member")).alias("file_kind"),
+        (F.col("file_kind") if "file_kind" in lines.columns else file_kind(F.col("member"))).alias("file_kind"),
         file_state(F.col("member")).alias("state"),
         (folder == NATIONAL_FOLDER).alias("national"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
@@ -108,6 +119,31 @@ def parse_file_kind(
     return parsed, names
 
 
+def _parse_counts(
+    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Record key and kept count cells of both segments' lines, and the names of the cells of each.
+
+    Both kinds are parsed by one expression over the split line, which takes the
+    positions from the line's own layout; so the lines are read once.
+    """
+    kinds = (SEGMENT1, SEGMENT2)
+    places = {kind: {f.name: f.position - 1 for f in layouts[(vintage, kind)]} for kind in kinds}
+    names = {kind: [n for n in places[kind] if n not in LINK_FIELDS and (keep is None or n in keep)] for kind in kinds}
+
+    def own(first: object, second: object) -> str:
+        return str(first) if first == second else f"if(file_kind = '{SEGMENT1}', {first}, {second})"
+
+    stusab, record = (own(*(places[kind][n] for kind in kinds)) for n in ("STUSAB", "LOGRECNO"))
+    cells = own(*("array(" + ", ".join(str(places[kind][n]) for n in names[kind]) + ")" for kind in kinds))
+    split = lines.where(F.col("file_kind").isin(*kinds)).withColumn("_parts", delimited_parts(F.col("line"), FORMATS[vintage]["sep"]))
+    return split.selectExpr(
+        "vintage", "state AS _file_state", "file_kind", "path", "line_no", "struct(loaded_at, xxhash64(line)) AS _version",
+        f"nullif(trim(get(_parts, {stusab})), '') AS STUSAB", f"nullif(trim(get(_parts, {record})), '') AS LOGRECNO",
+        f"transform(cast({cells} AS array<int>), p -> try_cast(get(_parts, p) AS bigint)) AS cells",
+    ), names
+
+
 def wide_records(
     lines: DataFrame,
     layouts: Layouts,
@@ -115,19 +151,22 @@ def wide_records(
     keep: Collection[str] | None = None,
     how: str = "full",
     presence: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Geography and both count segments of ``vintage``, one row per ``(STUSAB, record number)``.
 
+    ``lines`` are described lines; those of the segments may lie apart in ``counts``.
+
     Columns: ``vintage``, ``file_state`` (the lower-case file prefix), the
     geography fields as text, then the count cells of segments 1 and 2 as longs;
     ``keep`` limits them to the named fields. A record missing from a file has
     nulls for that file's fields (a full outer join). Repeated lines count once; of
     lines that differ, the one loaded last counts, whatever the order of the input.
 
-    Instead of chained joins, the three parsed files are stacked, each file's
-    fields packed in one struct column, and grouped once by the record key: a
-    single shuffle, which also drops repeated deliveries. Lines whose key is
-    blank stay separate records, as they would in a join.
+    Instead of chained joins, the parsed files are stacked, each line's fields
+    packed in one column, and grouped once by the record key: a single shuffle,
+    which also drops repeated deliveries. Lines whose key is blank stay separate
+    records, as they would in a join.
 
     ``how`` picks the records kept: ``full`` (any file), ``segment1`` (records
     with a segment 1 line, as left joins driven by segment 1 would) or
@@ -137,61 +176,41 @@ def wide_records(
     """
     if how not in ("full", "segment1", "segments"):
         raise ValueError(f"unknown record selection {how!r}")
-    sides = []
-    for kind in (GEO, SEGMENT1, SEGMENT2):
-        parsed, names = parse_file_kind(lines, layouts, vintage, kind, keep)
-        kept = [
-            n for n in names
-            if (keep is None or n in keep) and (kind == GEO or n not in LINK_FIELDS) and n not in ("STUSAB", "LOGRECNO")
-        ]
-        sides.append((kind, parsed, kept))
-    # Each file's fields travel in one struct, with its state folder and raw record number,
+    geography, geo_names = parse_file_kind(lines, layouts, vintage, GEO, keep)
+    segments, cell_names = _parse_counts(lines if counts is None else counts, layouts, vintage, keep)
+    # Each line's fields travel together, with its state folder and raw record number,
     # so the merged record takes them from geography first, then segment 1, then segment 2.
-    struct_sql = {
-        kind: "struct(_file_state AS _fs, LOGRECNO AS _lr" + "".join(f", `{n}`" for n in kept) + ")"
-        for kind, _, kept in sides
-    }
-    struct_types = {kind: parsed.selectExpr(f"{struct_sql[kind]} AS s").schema["s"].dataType for kind, parsed, _ in sides}
-    frames = []
-    for kind, parsed, kept in sides:
-        record = record_number(F.col("LOGRECNO"))
-        lone = F.when(
-            F.col("STUSAB").isNull() | record.isNull(),
-            F.concat_ws(":", F.lit(kind), F.col("path"), F.col("line_no").cast("string")),
-        )
-        frames.append(
-            parsed.select(
-                F.col("vintage").cast("int").alias("vintage"),
-                F.col("STUSAB").alias("_stusab"),
-                record.alias("_record"),
-                lone.alias("_lone"),
-                "_version",
-                *[
-                    (F.expr(struct_sql[k]) if k == kind else F.lit(None).cast(struct_types[k])).alias(f"_{k}")
-                    for k, _, _ in sides
-                ],
-            )
+    inner = [n for n in geo_names if n not in ("STUSAB", "LOGRECNO")]
+    geo_sql = "struct(_file_state AS _fs, LOGRECNO AS _lr" + "".join(f", `{n}`" for n in inner) + ")"
+    sides = (
+        geography.withColumn("file_kind", F.lit(GEO)).withColumn("_fields", F.expr(geo_sql)),
+        segments.withColumn("_cells", F.expr("struct(_file_state AS _fs, LOGRECNO AS _lr, cells)")),
+    )
+    record = record_number(F.col("LOGRECNO"))
+    lone = F.when(
+        F.col("STUSAB").isNull() | record.isNull(), F.concat_ws(":", "file_kind", "path", F.col("line_no").cast("string"))
+    )
+    keyed = [
+        side.select(
+            F.col("vintage").cast("int").alias("vintage"), F.col("STUSAB").alias("_stusab"), record.alias("_record"),
+            lone.alias("_lone"), F.col("file_kind").alias("_kind"), "_version", packed,
         )
-    stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
+        for side, packed in zip(sides, ("_fields", "_cells"))
+    ]
     # Dealing the rows out first leaves one sort, after the shuffle, instead of one on either side of it.
     key = ["vintage", "_stusab", "_record", "_lone"]
-    grouped = stacked.repartition(*key).groupBy(*key).agg(
-        *[F.max_by(f"_{k}", F.when(F.col(f"_{k}").isNotNull(), F.col("_version"))).alias(f"_{k}") for k, _, _ in sides],
-    )
-    in_order = [f"_{k}" for k, _, _ in sides]
-    geo_names = [n for n in layouts[(vintage, GEO)] if keep is None or n.name in keep or n.name in ("STUSAB", "LOGRECNO")]
-    out = ["vintage", "coalesce(" + ", ".join(f"{s}._fs" for s in in_order) + ") AS file_state"]
-    for f in geo_names:
-        if f.name == "STUSAB":
-            out.append("_stusab AS STUSAB")
-        elif f.name == "LOGRECNO":
-            out.append("coalesce(" + ", ".join(f"{s}._lr" for s in in_order) + ") AS LOGRECNO")
-        else:
-            out.append(f"_{GEO}.`{f.name}` AS `{f.name}`")
-    for kind, _, kept in sides[1:]:
-        out += [f"_{kind}.`{n}` AS `{n}`" for n in kept]
+    stacked = keyed[0].unionByName(keyed[1], allowMissingColumns=True).repartition(*key)
+    grouped = stacked.groupBy(*key).agg(*[
+        F.max_by("_fields" if kind == GEO else "_cells", F.when(F.col("_kind") == kind, F.col("_version"))).alias(f"_{kind}")
+        for kind in (GEO, SEGMENT1, SEGMENT2)
+    ])
+    out = ["vintage", f"coalesce(_{GEO}._fs, _{SEGMENT1}._fs, _{SEGMENT2}._fs) AS file_state"]
+    own = {"STUSAB": "_stusab AS STUSAB", "LOGRECNO": f"coalesce(_{GEO}._lr, _{SEGMENT1}._lr, _{SEGMENT2}._lr) AS LOGRECNO"}
+    out += [own.get(n, f"_{GEO}.`{n}` AS `{n}`") for n in geo_names]
+    for kind, names in cell_names.items():
+        out += [f"get(_{kind}.cells, {i}) AS `{n}`" for i, n in enumerate(names)]
     if presence:
-        out += [f"_{kind} IS NOT NULL AS in_{kind}" for kind, _, _ in sides]
+        out += [f"_{kind} IS NOT NULL AS in_{kind}" for kind in (GEO, SEGMENT1, SEGMENT2)]
     if how == "segment1":
         grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull())
     elif how == "segments":
@@ -199,6 +218,26 @@ def wide_records(
     return grouped.selectExpr(*out)
 
 
+def superseded_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, latest)`` of raw lines that were loaded more than once, with the time of the last load.
+
+    Written as a table, so that its size is known where it is joined: a small one is sent to the lines. No text is read.
+    A missing time counts as the earliest.
+    """
+    at = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp"))
+    loads = lines.groupBy("path", "line_no").agg(F.min(at).alias("first"), F.max(at).alias("latest")).where("first < latest")
+    target = scratch_dir(lines.sparkSession, "superseded_lines")
+    loads.drop("first").write.parquet(target)
+    return lines.sparkSession.read.schema(loads.drop("first").schema).parquet(target)
+
+
+def latest_lines(lines: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Raw lines without those that were loaded again later (see :func:`superseded_lines`)."""
+    later = superseded.select(F.col("path").alias("_path"), F.col("line_no").alias("_line_no"), "latest")
+    older = F.coalesce(F.col("loaded_at") < F.col("latest"), F.lit(True))
+    return lines.join(later, (F.col("path") == F.col("_path")) & (F.col("line_no") == F.col("_line_no")) & older, "left_anti")
+
+
 # --------------------------------------------------------------------------- completeness
 
 
@@ -228,13 +267,14 @@ def delivery_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def complete_lines(lines: DataFrame) -> DataFrame:
-    """Lines of states that delivered all three files for their vintage.
+def complete_lines(lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """Lines of states that delivered all three files for their vintage, by their own manifest or the one given.
 
     The manifest has one row per vintage and state (a few hundred at most), so
     it is broadcast to the lines.
     """
-    ok = delivery_manifest(lines).where("complete").select("vintage", "state")
+    found = delivery_manifest(lines) if manifest is None else manifest
+    ok = found.where("complete").select("vintage", "state")
     return lines.join(F.broadcast(ok), ["vintage", "state"], "left_semi")
 
 
@@ -265,6 +305,21 @@ def us_summary_2000(
     return wide
 
 
+def _ingest_text(
+    vintage: int, geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None, presence: bool
+) -> DataFrame:
+    """Wide records of a vintage that is delivered as lines of text."""
+    ours = F.col("path").startswith(f"{vintage}/")  # on the stored column, so that it reaches the scan
+    tables = [geo_lines.where(ours), count_lines.where(ours)]
+    manifest = delivery_manifest(delivered_lines(*tables).where(F.col("vintage") == vintage))
+    if all("loaded_at" in t.columns for t in tables):
+        keys = ["path", "line_no", "loaded_at"]
+        superseded = superseded_lines(tables[0].select(*keys).unionByName(tables[1].select(*keys)))
+        tables = [latest_lines(t, superseded) for t in tables]
+    geography, counts = (complete_lines(described_lines(t).where(F.col("vintage") == vintage), manifest) for t in tables)
+    return wide_records(geography, layouts, vintage, keep, presence=presence, counts=counts)
+
+
 def ingest_2010_wide(
     geo_lines: DataFrame,
     count_lines: DataFrame,
@@ -273,9 +328,7 @@ def ingest_2010_wide(
     presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2010 deliveries (incomplete states skipped)."""
-    ours = F.col("path").startswith("2010/")  # on the stored column, so that it reaches the scan
-    lines = delivered_lines(geo_lines.where(ours), count_lines.where(ours)).where(F.col("vintage") == 2010)
-    return wide_records(complete_lines(lines), layouts, 2010, keep, presence=presence)
+    return _ingest_text(2010, geo_lines, count_lines, layouts, keep, presence)
 
 
 def ingest_2020_wide(
@@ -286,6 +339,4 @@ def ingest_2020_wide(
     presence: bool = False,
 ) -> DataFrame:
     """Wide records of the 2020 deliveries (incomplete states skipped)."""
-    ours = F.col("path").startswith("2020/")  # on the stored column, so that it reaches the scan
-    lines = delivered_lines(geo_lines.where(ours), count_lines.where(ours)).where(F.col("vintage") == 2020)
-    return wide_records(complete_lines(lines), layouts, 2020, keep, presence=presence)
+    return _ingest_text(2020, geo_lines, count_lines, layouts, keep, presence)

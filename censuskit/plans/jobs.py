@@ -265,6 +265,12 @@ def _layouts(spark: SparkSession, root: str) -> Layouts:
 _LANDED: dict[tuple, str] = {}
 
 
+def _write_archive_lines(archives: DataFrame, target: str) -> None:
+    """Expands archives into a table stored by kind of file, so that each kind is read by itself."""
+    lines = read_archives_once(archives).withColumn("file_kind", file_kind(F.col("member")))
+    lines.write.partitionBy("file_kind").parquet(target)
+
+
 def _read_archives_once(spark: SparkSession, root: str) -> DataFrame:
     """Lines and problems of the 2000 archives, expanded once as long as the table's files stay the same.
 
@@ -276,7 +282,7 @@ def _read_archives_once(spark: SparkSession, root: str) -> DataFrame:
     key = _version(spark, root, "pl_archives")
     if key not in _LANDED:
         target = scratch_dir(spark, "archive_lines")
-        read_archives_once(read_archives(spark, root)).write.parquet(target)
+        _write_archive_lines(read_archives(spark, root), target)
         _LANDED[key] = target
     return spark.read.parquet(_LANDED[key])
 
@@ -332,7 +338,7 @@ def expand_archives(spark: SparkSession, root: str) -> DataFrame:
         target = scratch_dir(spark, "archive_problems")
         problems.write.parquet(target)
         log.warning("%d archives skipped as empty or damaged, listed in %s", found, target)
-    return lines.where("problem is null").drop("problem")
+    return lines.where("problem is null").drop("problem", "file_kind")
 
 
 def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -438,7 +444,7 @@ def ingest_delivery_folder(spark: SparkSession, folder: str, root: str) -> DataF
     """
     layouts = _layouts(spark, root)
     run = scratch_dir(spark, "delivered_files")
-    read_archives_once(folders.read_archive_files(spark, folder)).write.parquet(f"{run}/archive_lines")
+    _write_archive_lines(folders.read_archive_files(spark, folder), f"{run}/archive_lines")
     archives = spark.read.parquet(f"{run}/archive_lines")
     problems = archives.where("problem is not null").select("path", "problem").unionByName(folders.empty_files(spark, folder))
     problems.write.parquet(f"{run}/problems")

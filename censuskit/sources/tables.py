@@ -36,7 +36,7 @@ PANEL_SCHEMA = T.StructType(
 )
 PANEL_COLUMNS = [f.name for f in PANEL_SCHEMA.fields]
 
-RAW_LINE_COLUMNS = ["path", "line_no", "line", "loaded_at"]
+RAW_LINE_SCHEMA = "path string, line_no long, line string, loaded_at timestamp"
 ARCHIVE_COLUMNS = ["path", "modified_at", "length", "content"]
 LAYOUT_COLUMNS = ["vintage", "file_kind", "position", "field", "start", "width"]
 
@@ -63,11 +63,11 @@ def read_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_geo_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "geo_lines").select(*RAW_LINE_COLUMNS)
+    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(root, "geo_lines"))
 
 
 def read_count_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "count_lines").select(*RAW_LINE_COLUMNS)
+    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(root, "count_lines"))
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:

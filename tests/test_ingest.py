@@ -106,6 +106,35 @@ def test_wide_records_2010(spark, layouts):
     assert rows[("AL", "0000001")].P0030001 == 70
 
 
+def test_corrected_record_number_leaves_no_old_record(spark, layouts):
+    geo, cnt = deliveries_2010(spark, layouts)
+    later = F.col("loaded_at") + F.expr("INTERVAL 3 DAYS")
+    number = F.col("line").contains("0000003")
+    # The city's lines come again under record 9; the geography of record 2 moves there too, but is taken back a day later.
+    geo_moved = geo.where(number).select("path", "line_no", F.regexp_replace("line", "0000003", "0000009").alias("line"), later.alias("loaded_at"))
+    cnt_moved = cnt.where(number).select("path", "line_no", F.regexp_replace("line", "0000003", "0000009").alias("line"), later.alias("loaded_at"))
+    second = geo.where(F.col("line").contains("0000002"))
+    astray = second.withColumn("line", F.regexp_replace("line", "0000002", "0000009")).withColumn("loaded_at", later)
+    back = second.withColumn("loaded_at", later + F.expr("INTERVAL 1 DAY"))
+    wide = ingest.ingest_2010_wide(geo.union(geo_moved).union(astray).union(back), cnt.union(cnt_moved), layouts, presence=True)
+    rows = {(r.STUSAB, r.LOGRECNO): r for r in wide.collect()}
+    assert sorted(n for st, n in rows if st == "AL") == ["0000001", "0000002", "0000004", "0000005", "0000009"]
+    moved = rows["AL", "0000009"]
+    assert (moved.NAME, moved.P0010001, moved.P0030001) == ("Españita city", 10, 8) and moved.in_geo and moved.in_segment2
+    assert rows["AL", "0000002"].NAME == "Congressional District 1"
+
+
+def test_text_of_each_line_table_is_read_once(spark, layouts, scratch):
+    tables = []
+    for name, lines in zip(("geo", "counts"), deliveries_2010(spark, layouts)):
+        lines.write.parquet(f"{scratch}/{name}")
+        tables.append(spark.read.parquet(f"{scratch}/{name}"))
+    wide = ingest.ingest_2010_wide(*tables, layouts)
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.splitlines() if "FileScan" in x and "line#" in x]
+    assert len(scans) == 2 and len(set(x.partition("Location")[2] for x in scans)) == 2
+
+
 def test_record_selection_variants(spark, layouts):
     geo, cnt = deliveries_2010(spark, layouts)
     lines = ingest.complete_lines(ingest.delivered_lines(geo, cnt))
