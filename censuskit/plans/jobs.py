@@ -9,21 +9,25 @@ write step write under ``out_dir`` (a new folder under the cluster's shared
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censuskit.functions.codes import blank_to_null, level_number, record_number
+from censuskit.functions.sql import register_functions
 from censuskit.plans import deliveries, geography, ingest, models, reports
 from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
-from censuskit.sources import folders
+from censuskit.sources import convert, folders
 from censuskit.sources.archives import read_archives_once
 from censuskit.sources.raw import file_kind
 from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, count_cells, load_layouts
-from censuskit.sources.sinks import write_csv
+from censuskit.sources.sinks import read_csv, write_csv, write_table
 from censuskit.sources.tables import (
     INPUT_TABLES,
+    PANEL_SCHEMA,
     read_archives,
     read_count_lines,
     read_geo_lines,
@@ -169,14 +173,14 @@ def place_population_change(spark: SparkSession, root: str) -> DataFrame:
     return reports.place_population_change(_panel(spark, root))
 
 
-def diversity_and_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Diversity and growth; logs how many input rows have races that do not add up."""
+def diversity_and_growth(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Diversity and growth. Input rows whose races do not add up are written to ``out_dir``; the log tells how many and where."""
     panel = _panel(spark, root)
     result = reports.diversity_and_growth(panel)
-    bad = reports.race_sum_check(reports.at_levels(panel, [reports.STATE, reports.DISTRICT]))
-    n_bad = bad.count()
-    if n_bad:
-        log.warning("%d state or district rows have race counts that do not add up; their index is null", n_bad)
+    target = out_dir or scratch_dir(spark, "race_sums")
+    reports.race_sum_check(reports.at_levels(panel, [reports.STATE, reports.DISTRICT])).write.mode("overwrite").parquet(target)
+    if found := spark.read.parquet(target).count():
+        log.warning("%d state or district rows have race counts that do not add up, so their index is null; see %s", found, target)
     return result
 
 
@@ -418,6 +422,92 @@ def publish_population_reports(spark: SparkSession, root: str, out_dir: str | No
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
+#: The analysts' reports, each a job on the stored panel.
+ANALYSIS_REPORTS = {
+    job.__name__: job
+    for job in (
+        national_forecast, region_population, region_race_totals, state_population, state_growth, county_youth_share, district_age_growth,
+        district_growth, district_stagnation, top_districts_overall, majority_shifts, place_growth, diversity_and_growth, region_growth_forecast,
+    )
+}
+
+
+def publish_analysis_reports(
+    spark: SparkSession, root: str, out_dir: str | None = None, reports: Sequence[str] = tuple(ANALYSIS_REPORTS)
+) -> DataFrame:
+    """Stores the panel as ORC in ``out_dir`` and publishes the named reports, computed from that copy, as CSV next to it.
+
+    A second run replaces the files. Returns an account of the written files: (report, rows, columns).
+    """
+    target = out_dir or scratch_dir(spark, "analysis_reports")
+    write_table(_panel(spark, root), table_path(target, "census_panel", "orc"))
+    account = []
+    for name in reports:
+        path = f"{target}/{name}.csv"
+        write_csv(ANALYSIS_REPORTS[name](spark, target), path, mode="overwrite")
+        written = read_csv(spark, path)
+        account.append((name, written.count(), len(written.columns)))
+    log.info("%d reports written under %s", len(account), target)
+    return spark.createDataFrame(account, "report string, rows long, columns int")
+
+
+#: People and adults of each region and census, from the records of the states.
+ADULTS_BY_REGION = """
+WITH states AS (
+  SELECT vintage, decode_region(REGION) AS region, P0010001, P0030001 FROM wide_2000 WHERE level_number(SUMLEV) = 40
+  UNION ALL SELECT vintage, decode_region(REGION), P0010001, P0030001 FROM wide_2010 WHERE level_number(SUMLEV) = 40
+  UNION ALL SELECT vintage, decode_region(REGION), P0010001, P0030001 FROM wide_2020 WHERE level_number(SUMLEV) = 40
+), sums AS (SELECT vintage, region, sum(P0010001) AS population, sum(P0030001) AS adults FROM states GROUP BY vintage, region)
+SELECT vintage, region, population, adults, round_ratio(100 * adults, population, 2) AS adult_percent FROM sums
+"""
+
+
+def _wide_for(spark: SparkSession, root: str, vintage: int, sql: str) -> DataFrame:
+    """Wide records with the fields that an SQL text names; all of them if it selects ``*`` or ``table.*`` anywhere."""
+    layouts = _layouts(spark, root)
+    fields = {f.name for kind in (GEO, SEGMENT1, SEGMENT2) for f in layouts[(vintage, kind)]}
+    words = {word.upper() for word in re.findall(r"\w+", sql)}
+    every = re.search(r"(\bselect|\bdistinct|\ball|,|\.)\s*\*", sql, re.IGNORECASE)
+    keep = None if every else {f for f in fields if f.upper() in words} | {"STUSAB", "LOGRECNO"}
+    if keep is not None and keep <= {*REPORT_FIELDS}:
+        return _landed_wide(spark, root, vintage).drop("in_geo", "in_segment1", "in_segment2")
+    if vintage == 2000:
+        return ingest.ingest_2000_wide(_archive_lines(spark, root), layouts, keep)
+    build = ingest.ingest_2010_wide if vintage == 2010 else ingest.ingest_2020_wide
+    return build(read_geo_lines(spark, root), read_count_lines(spark, root), layouts, keep)
+
+
+_STORED_PANELS: set[str] = set()
+
+
+def ask_in_sql(spark: SparkSession, root: str, sql: str = ADULTS_BY_REGION) -> DataFrame:
+    """Answers a question written in SQL, by default what share of each region's people are adults.
+
+    The text may read the tables ``panel``, ``wide_2000``, ``wide_2010`` and ``wide_2020``, and call the functions of
+    :mod:`censuskit.functions.sql`. The panel is kept as a catalog table laid out by level, year and state, and stored anew
+    only when its source changes; ``panel`` and the wide tables are temporary views of this session. Wide tables that the
+    text doesn't name are not built.
+    """
+    register_functions(spark)
+    name = "census_panel_" + format(hash(_version(spark, root, "census_panel")) % (1 << 64), "016x")
+    if name not in _STORED_PANELS:
+        panel_plan.store_panel(_panel(spark, root), name, scratch_dir(spark, name))
+        _STORED_PANELS.add(name)
+    spark.table(name).createOrReplaceTempView("panel")
+    for vintage in (2000, 2010, 2020):
+        if f"wide_{vintage}" in sql.lower():
+            _wide_for(spark, root, vintage, sql).createOrReplaceTempView(f"wide_{vintage}")
+    return spark.sql(sql)
+
+
+def convert_state_files(spark: SparkSession, source: str, out_dir: str | None = None, file_bytes: int = convert.FILE_BYTES) -> DataFrame:
+    """Turns a folder of state folders full of CSV files of panel rows into few ORC files per state; returns the rows written."""
+    target = out_dir or scratch_dir(spark, "state_files")
+    rows = convert.convert_folders(spark, source, target, PANEL_SCHEMA, file_bytes)
+    log.info("converted files written under %s", target)
+    return rows
+
+
 def write_wide_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes the full wide table of every vintage under ``out_dir`` and gives an account of the written tables.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from censuskit.functions.codes import decode_metro, decode_region, level_number, normalize_code, record_number
+from censuskit.sources.sinks import catalog_table
 from censuskit.sources.tables import PANEL_SCHEMA, conform_panel
 
 PANEL_LEVELS = (40, 50, 160, 500)
@@ -89,5 +90,16 @@ def observed_panel_rows(wides: Mapping[int, DataFrame], levels: Sequence[int] =
     return stacked.observe(observation, *metrics), observation
 
 
+def store_panel(panel: DataFrame, name: str, path: str) -> DataFrame:
+    """Keeps the panel as the catalog table ``name``, laid out for the questions that are asked of it.
+
+    A question on one level, year or state reads only files that hold it. All years of a unit lie together, so that
+    following units over the years needs no shuffle.
+    """
+    return catalog_table(
+        panel, name, path, "parquet", partition_by=("summary_level", "year"), bucket_by=("state_abbr",), sort_by=("state_abbr", "name")
+    )
+
+
 def panel_schema_names() -> list[str]:
     return [f.name for f in PANEL_SCHEMA.fields]

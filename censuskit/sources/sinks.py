@@ -12,9 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Quotes are doubled inside quoted text and outer spaces kept, so that text comes back as it was written.
+CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: An empty field is null and a quoted one an empty text; that takes a mark for null that no text has.
+READ_CSV_TEXT = CSV_TEXT | {"nullValue": "\0", "multiLine": True}
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], infer: bool = False) -> DataFrame:
     """CSV files with a header row, from one path, a list or a glob; all text unless ``infer``."""
-    return spark.read.option("header", True).option("inferSchema", infer).csv(
+    return spark.read.options(**READ_CSV_TEXT).option("inferSchema", infer).csv(
         paths if isinstance(paths, str) else list(paths)
     )
 
@@ -27,7 +33,7 @@ def read_orc(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """CSV with a header. ``single_file`` coalesces to one part file: only for small reports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(**CSV_TEXT).csv(path)
 
 
 def write_table(
@@ -65,7 +71,27 @@ def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
     return df.sparkSession.sql(query)
 
 
-def catalog_table(df: DataFrame, name: str, path: str, fmt: str = "orc") -> DataFrame:
-    """Saves ``df`` as an external catalog table stored at ``path`` and returns it from the catalog."""
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+def catalog_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    fmt: str = "orc",
+    partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    buckets: int = 16,
+) -> DataFrame:
+    """Saves ``df`` as an external catalog table stored at ``path`` and returns it from the catalog.
+
+    Rows with the same values of ``bucket_by`` share one of ``buckets`` files in each partition. So grouping or joining by
+    columns that include them needs no shuffle, and a filter on them reads one file.
+    """
+    if bucket_by:
+        df = df.repartition(buckets, *bucket_by)  # a task then writes one file for each partition, not one for each bucket too
+    writer = df.write.mode("overwrite").format(fmt).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*(sort_by or bucket_by))
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)

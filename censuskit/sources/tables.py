@@ -7,6 +7,7 @@ columns with explicit types, so a query reads only what it needs (the scan's
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +44,8 @@ LAYOUT_COLUMNS = ["vintage", "file_kind", "position", "field", "start", "width"]
 INPUT_TABLES = ("pl_archives", "geo_lines", "count_lines", "layouts", "census_panel")
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,8 +59,13 @@ def conform_panel(df: DataFrame) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The clean panel stored at ``<root>/census_panel.parquet``."""
-    return conform_panel(read_table(spark, root, "census_panel"))
+    """The clean panel stored at ``<root>/census_panel.parquet``, or as ORC at ``<root>/census_panel.orc``."""
+    try:
+        return conform_panel(read_table(spark, root, "census_panel"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return conform_panel(spark.read.orc(table_path(root, "census_panel", "orc")))
 
 
 def read_geo_lines(spark: SparkSession, root: str) -> DataFrame:
