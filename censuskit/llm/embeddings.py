@@ -38,21 +38,18 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def _unit(vectors: DataFrame) -> DataFrame:
-    """(vec_id, unit) for vectors with a direction, in double precision; null, empty, zero and non-finite ones are left out."""
+    """(vec_id, unit) of every row, in double precision; null, empty, zero and non-finite vectors have no direction: null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units = [], []
-            for i, x in zip(batch.column(0).to_pylist(), batch.column(1)):
+            units = []
+            for x in batch.column(1):
                 v = x.values.to_numpy(zero_copy_only=False).astype(float) if x.is_valid else np.zeros(0)
                 largest = np.abs(v).max(initial=0.0)
-                if 0 < largest < np.inf:
-                    v = v / largest
-                    ids.append(i)
-                    units.append(v / np.linalg.norm(v))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(units, pa.list_(pa.float64()))], ["vec_id", "unit"])
+                units.append(v / largest / np.linalg.norm(v / largest) if 0 < largest < np.inf else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.list_(pa.float64()))], ["vec_id", "unit"])
 
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where("vec_id is not null")
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     return rows.mapInArrow(run, "vec_id long, unit array<double>")
 
 
@@ -226,22 +223,36 @@ def _components(classes: DataFrame, n: int, threshold: float) -> DataFrame:
         links = groups.select("id", F.col("component").alias("other")).unionByName(joins.withColumnRenamed("component", "id"))
 
 
+def _rows_apart(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The result for vectors of which some share an id: found under a number for each row, then given in terms of the ids."""
+    rows = landed(vectors.select(F.col("vec_id").cast("long"), "embedding", F.monotonically_increasing_id().alias("row")).where("vec_id is not null"), "numbered-vectors")
+    found = near_duplicates(rows.select(F.col("row").alias("vec_id"), "embedding"), threshold).withColumnRenamed("vec_id", "row")
+    named = landed(found.join(rows.select("row", F.col("vec_id")), "row").select("vec_id", "n_links", "component_id"), "named-vectors")
+    least = named.groupBy("component_id").agg(F.min("vec_id").alias("least"))
+    every = named.join(least, "component_id").select("vec_id", "n_links", F.col("least").alias("component_id"))
+    nameless = vectors.where("vec_id is null").select(*[F.lit(None).cast("long").alias(c) if c != "n_links" else F.lit(0).cast("long").alias(c) for c in every.columns])
+    return every.unionByName(nameless).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector, linked to those with a cosine of ``threshold`` or more.
 
     ``component_id`` is the smallest id reachable by links, ``kept`` marks the vector with that id. The search is
     approximate: it ends when a round joins nothing more and the vectors of a sample have on average at least the share
     RECALL of their links; if that isn't reached, an error tells the share. No link is below the threshold. Equal vectors are compared once. Vectors that are null, zero, or hold null or
-    non-finite numbers, and vectors of different length, have no links. An empty table gives an empty result.
+    non-finite numbers, and vectors of different length, have no links. Every row gives one row: a repeated id has as many as it
+    has vectors, each with its own links, and a null id has none. An empty table gives an empty result.
     """
     units = landed(_unit(vectors), "unit-vectors")
-    classes = landed(units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    known = units.where("vec_id is not null and unit is not null")
+    if not known.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return _rows_apart(vectors, threshold)
+    classes = landed(known.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     members = _components(classes, classes.count(), threshold)
     linked = _linked(members.where("not alone").drop("alone"), threshold)
-    known = members.join(linked, "id", "left").select("unit", F.col("component").alias("component_id"), (F.coalesce("n_linked", "copies") - 1).alias("n_links"))
-    found = units.join(known, "unit").select("vec_id", "n_links", "component_id")
-    every = vectors.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left")
-    every = every.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    found = members.join(linked, "id", "left").select("unit", F.col("component").alias("component_id"), (F.coalesce("n_linked", "copies") - 1).cast("long").alias("n_links"))
+    apart = units.where("vec_id is null or unit is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    every = known.join(found, "unit").select("vec_id", "n_links", "component_id").unionByName(apart)
     return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

@@ -2,7 +2,8 @@
 
 The patterns find well-formed e-mail and IP addresses, card and telephone numbers. The model is trained on these
 matches, partly rewritten the way people write them otherwise, and scores whole candidate spans: dynamic programming
-over the words near digits and @ signs picks the best cut into spans, their borders and kinds together.
+over the words near digits and @ signs picks the best cut into spans, their borders and kinds together. It looks back over
+the last few words only, so a long text full of numbers takes no more memory than its spans.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from itertools import accumulate, islice
 
@@ -27,6 +28,7 @@ MAX_WORDS, MAX_LENGTH = 7, 256
 #: The model is fitted on the surroundings of at most so many matches, shared evenly between the kinds as far as there are any.
 TRAINING_SPANS = 600
 EPOCHS = 4
+_KNOWN_SCORES = 100_000
 
 Span = tuple[int, int, str]
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -88,11 +90,22 @@ def _features(span: str, n_words: int) -> tuple[str, ...]:
             f"address {len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts)}")
 
 
+def _without_edges(text: str, first: tuple[int, int], last: tuple[int, int]) -> tuple[int, int] | None:
+    """The span from one word to another without punctuation around it; None if a word is punctuation alone or it is too long."""
+    start, end = first[0], last[1]
+    while start < end and text[start] in _EDGES:
+        start += 1
+    while start < end and text[end - 1] in _EDGES:
+        end -= 1
+    return (start, end) if start < first[1] and end > last[0] and end - start <= MAX_LENGTH else None
+
+
 class SpanModel:
     """Scores of whole spans by kind; words outside of them have score zero."""
 
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
+        self._known: dict[tuple[str, ...], tuple[float, str]] = {}
 
     def candidates(self, words: list[tuple[int, int]], text: str) -> list[tuple[int, int, int, int, tuple[str, ...]]]:
         """(first word, word after, start, end, features) of every span of up to MAX_WORDS words that holds a digit or @."""
@@ -101,13 +114,8 @@ class SpanModel:
         for i in range(len(words)):
             first = bisect_left(marked, i)
             for j in range(marked[first] + 1 if first < len(marked) else len(words) + 1, min(i + MAX_WORDS, len(words)) + 1):
-                start, end = words[i][0], words[j - 1][1]
-                while start < end and text[start] in _EDGES:
-                    start += 1
-                while start < end and text[end - 1] in _EDGES:
-                    end -= 1
-                if start < words[i][1] and end > words[j - 1][0] and end - start <= MAX_LENGTH:
-                    found.append((i, j, start, end, _features(text[start:end], j - i)))
+                if inner := _without_edges(text, words[i], words[j - 1]):
+                    found.append((i, j, *inner, _features(text[slice(*inner)], j - i)))
         return found
 
     def _score(self, features: tuple[str, ...], kind: str) -> float:
@@ -115,6 +123,7 @@ class SpanModel:
 
     def learn(self, text: str, gold: list[Span], rate: float) -> None:
         """One step uphill on the log-likelihood of the right spans of a short text."""
+        self._known = {}
         words = [m.span() for m in _WORD.finditer(text)]
         edges = [(c, kind, self._score(c[4], kind)) for c in self.candidates(words, text) for kind in KINDS]
         into, out = defaultdict(list), defaultdict(list)
@@ -133,25 +142,38 @@ class SpanModel:
                 for f in c[4]:
                     self.weights[kind, f] += rate * step
 
+    def _best_kind(self, features: tuple[str, ...]) -> tuple[float, str]:
+        """The highest score of a span and its kind; remembered, since numbers in long tables look alike."""
+        found = self._known.get(features)
+        if found is None:
+            if len(self._known) >= _KNOWN_SCORES:
+                self._known = {}
+            found = self._known[features] = max((self._score(features, kind), kind) for kind in KINDS)
+        return found
+
     def best(self, text: str) -> list[Span]:
         """The best cut of a whole text into spans and single words outside of them."""
         found: list[Span] = []
         for begin, end in _islands(text):
-            words = [m.span() for m in _WORD.finditer(text, begin, end)]
-            into = defaultdict(list)
-            for c in self.candidates(words, text):
-                score, kind = max((self._score(c[4], kind), kind) for kind in KINDS)
-                if score > 0:
-                    into[c[1]].append((score, c, kind))
-            best: list[tuple[float, tuple | None]] = [(0.0, None)]
-            for j in range(1, len(words) + 1):
-                best.append(max([(best[j - 1][0], None), *((best[c[0]][0] + s, (c, kind)) for s, c, kind in into[j])], key=lambda x: x[0]))
-            j, cut = len(words), []
-            while j:
-                step = best[j][1]
-                if step:
-                    cut.append((step[0][2], step[0][3], step[1]))
-                j = step[0][0] if step else j - 1
+            # For the place before each of the last words: the best score up to there, and the spans that it takes,
+            # each with those before it. The newest place is the last entry.
+            places: deque[tuple[float, tuple | None]] = deque([(0.0, None)], MAX_WORDS)
+            words: deque[tuple[int, int]] = deque(maxlen=MAX_WORDS)
+            marked = MAX_WORDS  # words since the last one with a digit or @
+            for match in _WORD.finditer(text, begin, end):
+                words.append(match.span())
+                marked = 0 if _TRIGGER.search(match[0]) else marked + 1
+                best = places[-1]
+                for i in range(len(words) - marked):
+                    if inner := _without_edges(text, words[i], words[-1]):
+                        score, kind = self._best_kind(_features(text[slice(*inner)], len(words) - i))
+                        if score > 0 and places[i][0] + score > best[0]:
+                            best = places[i][0] + score, (places[i][1], (*inner, kind))
+                places.append(best)
+            cut, chain = [], places[-1][1]
+            while chain:
+                chain, span = chain
+                cut.append(span)
             found += cut[::-1]
         return found
 
@@ -248,7 +270,8 @@ def train(docs: DataFrame) -> SpanModel:
 def find_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Pattern matches in a text, and these with the model's other spans added where nothing was found."""
     base = patterns(text)
-    more = [s for s in model.best(text) if not any(s[0] < b[1] and b[0] < s[1] for b in base)]
+    starts, ends = [s[0] for s in base], [0, *accumulate((s[1] for s in base), max)]
+    more = [s for s in model.best(text) if ends[bisect_left(starts, s[1])] <= s[0]]
     return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

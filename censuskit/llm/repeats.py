@@ -25,6 +25,8 @@ SEED = 6
 LONGEST_RUN = 64
 #: Buckets with more strings than this are dealt out by window instead of by minimiser.
 CROWDED = 20_000
+#: What tells documents apart: the id, and a hash of the text where ids repeat.
+_DOCUMENT = ["doc_id", "version"]
 
 
 def runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,27 +62,27 @@ def runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _minimisers(docs: DataFrame) -> DataFrame:
-    """(bucket, doc_id, start, n, twice) of every run of windows."""
+    """(bucket, doc_id, version, start, n, twice) of every run of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part.column("text"))
             text, start, n, least, twice = runs(hash_words(words), words.first)
-            columns = [pa.array(least.view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(twice)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "start", "n", "twice"])
+            columns = [pa.array(least.view(np.int64)), *(part.column(c).take(pa.array(text)) for c in _DOCUMENT), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(twice)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", *_DOCUMENT, "start", "n", "twice"])
 
-    return docs.mapInArrow(run, "bucket long, doc_id long, start int, n int, twice boolean")
+    return docs.mapInArrow(run, "bucket long, doc_id long, version long, start int, n int, twice boolean")
 
 
 def _strings(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(bucket, words, doc_id, start) of the chosen runs; those of crowded buckets as single windows, by their own hash."""
-    spans = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "bucket", "crowded")).alias("spans"))
+    """(bucket, words, doc_id, version, start) of the chosen runs; those of crowded buckets as single windows, by their own hash."""
+    spans = chosen.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "n", "bucket", "crowded")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, starts, ends, first = split_words(part.column("text"))
-            raw, rows = data.tobytes(), ([], [], [], [])
-            for k, (doc, found) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("spans"))):
+            raw, rows = data.tobytes(), ([], [], [], [], [])
+            for k, (*doc, found) in enumerate(zip(*(part.column(c).to_pylist() for c in _DOCUMENT), part.column("spans"))):
                 fields = [found.values.field(i).to_numpy(zero_copy_only=False) for i in range(4)]
                 start, n, bucket, crowded = fields
                 single = np.repeat(np.flatnonzero(crowded), n[crowded])
@@ -92,43 +94,44 @@ def _strings(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 alone = [int(xxhash.xxh64_intdigest(x)) for x in texts[len(texts) - len(single) :]]
                 rows[0].append(np.concatenate([bucket[~crowded], np.array(alone, np.uint64).view(np.int64)]))
                 rows[1].extend(texts)
-                rows[2].append(np.full(len(texts), doc))
-                rows[3].append(start)
+                rows[2].append(np.full(len(texts), doc[0]))
+                rows[3].append(np.full(len(texts), doc[1]))
+                rows[4].append(start)
             columns = [pa.array(np.concatenate(rows[0])), pa.array(rows[1], pa.binary()), *(pa.array(np.concatenate(r)) for r in rows[2:])]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "words", "doc_id", "start"])
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "words", *_DOCUMENT, "start"])
 
-    return docs.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(run, "bucket long, words binary, doc_id long, start long")
+    return docs.join(spans, _DOCUMENT).select(*_DOCUMENT, "text", "spans").mapInArrow(run, "bucket long, words binary, doc_id long, version long, start long")
 
 
-def _first_windows(strings: list[tuple[bytes, int, int]]) -> Iterator[tuple[int, int]]:
-    """(doc_id, start) of the first occurrence of each distinct window in a bucket's strings (words, doc_id, start)."""
+def _first_windows(strings: list[tuple[bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(doc_id, version, start) of the first occurrence of each distinct window in a bucket's strings (words, doc_id, version, start)."""
     windows = []
-    for text, doc, start in strings:
+    for text, doc, version, start in strings:
         ends = np.flatnonzero(np.frombuffer(text + b" ", np.uint8) == 32).tolist()
         begins = [0, *(e + 1 for e in ends)]
-        windows += [(text[begins[i] : ends[i + WINDOW - 1]], doc, start + i) for i in range(len(ends) - WINDOW + 1)]
+        windows += [(text[begins[i] : ends[i + WINDOW - 1]], doc, version, start + i) for i in range(len(ends) - WINDOW + 1)]
     windows.sort()
     last = None
-    for text, doc, start in windows:
+    for text, *place in windows:
         if text != last:
-            yield doc, start
+            yield tuple(place)
             last = text
 
 
 def _firsts(strings: DataFrame) -> DataFrame:
-    """(doc_id, start, n): runs of windows that occur nowhere earlier, among the windows of all strings."""
-    distinct = strings.groupBy("bucket", "words").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    buckets = distinct.select("bucket", "words", "first.doc_id", "first.start").repartition("bucket").sortWithinPartitions("bucket")
+    """(doc_id, version, start, n): runs of windows that occur nowhere earlier, among the windows of all strings."""
+    distinct = strings.groupBy("bucket", "words").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
+    buckets = distinct.select("bucket", "words", "first.*").repartition("bucket").sortWithinPartitions("bucket")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, open_, found = None, [], []
 
         def ready() -> pa.RecordBatch:
-            rows = np.array(sorted(found), np.int64).reshape(-1, 2)
+            rows = np.array(sorted(found), np.int64).reshape(-1, 3)
             found.clear()
-            begin = np.flatnonzero(np.concatenate([[True], (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) != 1)])[: len(rows)])
+            begin = np.flatnonzero(np.concatenate([[True], (np.diff(rows, axis=0) != [0, 0, 1]).any(1)])[: len(rows)])
             n = np.diff(np.append(begin, len(rows)))
-            return pa.RecordBatch.from_arrays([pa.array(rows[begin, 0]), pa.array(rows[begin, 1].astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "start", "n"])
+            return pa.RecordBatch.from_arrays([*(pa.array(rows[begin, i], t) for i, t in enumerate((pa.int64(), pa.int64()))), pa.array(rows[begin, 2].astype(np.int32)), pa.array(n.astype(np.int32))], [*_DOCUMENT, "start", "n"])
 
         for batch in batches:
             for key, *string in zip(*(c.to_pylist() for c in batch.columns)):
@@ -140,23 +143,23 @@ def _firsts(strings: DataFrame) -> DataFrame:
         found += _first_windows(open_)
         yield ready()
 
-    return buckets.mapInArrow(run, "doc_id long, start int, n int")
+    return buckets.mapInArrow(run, "doc_id long, version long, start int, n int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Removes every word that lies in a window of WINDOW words which also starts earlier: (doc_id, n_words, n_removed, kept).
 
     Earlier means in a document with a smaller id, or further left in the same one. Windows are judged on the texts as
-    they come in. ``kept`` joins the other words by single spaces. Null texts have no words. Ids must be distinct and
-    not null; rows without an id are left out. Other columns are not used; an empty table gives an empty result.
+    they come in. ``kept`` joins the other words by single spaces. Null texts have no words; rows without an id are left out.
+    Different texts under one id are documents of their own, in the order of a hash, and equal rows get equal results. Other columns are not used; an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null").withColumn("version", F.xxhash64("text"))
     every = landed(_minimisers(texts), "minimisers")
     repeated = every.groupBy("bucket").agg(F.count("*").alias("strings"), F.max("twice").alias("within")).where("strings > 1 or within")
     chosen = landed(every.join(repeated, "bucket").withColumn("crowded", F.col("strings") > CROWDED).drop("strings", "within", "twice"), "repeated-minimisers")
     firsts = landed(_firsts(landed(_strings(texts, chosen), "super-k-mers")), "first-windows")
-    marks = chosen.select("doc_id", "start", "n", F.lit(False).alias("first")).unionByName(firsts.withColumn("first", F.lit(True)))
-    spans = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "first")).alias("spans"))
+    marks = chosen.select(*_DOCUMENT, "start", "n", F.lit(False).alias("first")).unionByName(firsts.withColumn("first", F.lit(True)))
+    spans = marks.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "n", "first")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -178,7 +181,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns[2] = columns[2].cast(pa.string())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(spans, _DOCUMENT, "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

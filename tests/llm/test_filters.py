@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -76,6 +77,26 @@ def test_repeats_match_a_plain_search(docs, monkeypatch, crowded):
     assert {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    passage = " ".join(f"word{i}" for i in range(25))
+    rows = [(1, passage + " and more"), (1, "short"), (1, None), (2, "so " + passage), (2, "so " + passage), (3, passage), (None, passage)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, 27, 0, rows[0][1]), (1, 1, 0, "short"), (1, 0, 0, ""), (2, 26, 25, "so"), (2, 26, 25, "so"), (3, 25, 25, "")]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_long_tables_of_numbers_are_searched_in_little_memory():
+    model = personal.SpanModel()
+    for _ in range(20):
+        model.learn("call 06 12 34 56 78 now", [(5, 19, "phone")], 0.3)
+    text = " ".join(str(i * 7919 % 10**6) for i in range(20_000))  # invented numbers
+    tracemalloc.start()
+    spans = personal.find_spans(text, model)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * len(text) and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_benchmark_passages_are_found_in_spite_of_replaced_words(spark, docs):
     rng = random.Random(9)
     item = [f"{w}{i}" for i, w in enumerate(sentence(rng, 30).split())]

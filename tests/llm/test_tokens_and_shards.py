@@ -74,15 +74,36 @@ def test_two_pieces_replace_the_shortest():
 
 def test_shards_are_balanced_and_numbered(spark):
     rng = np.random.default_rng(1)
-    rows = [(i, "w " * int(rng.integers(1, 60)) + str(i), "a") for i in range(600)] + [(600 + i, "the same text", "b") for i in range(300)] + [(900, None, "c"), (901, "", "c")]
-    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, shard string")).toPandas()
-    assert len(found) == len(rows)
+    rows = [(i, "w " * int(rng.integers(1, 60)) + str(i), "a") for i in range(900)] + [(900, None, "c"), (901, "", "c"), (5, "twice the same id", "d")]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, shard string"), tokenizer("word_bpe_49k.json")).toPandas()
+    assert sorted(found.doc_id) == sorted(r[0] for r in rows)
     by = found.groupby("shard")
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in by)
     assert by["size"].sum().max() < 1.02 * by["size"].sum().mean() and by.size().max() - by.size().min() <= 3
     assert dict(zip(found.doc_id, found["size"]))[900] == 1
 
 
+def test_equal_texts_share_a_shard_while_they_fit(spark):
+    rng = np.random.default_rng(1)
+    texts = ["w " * int(rng.integers(20, 60)) + str(i) for i in range(700)] + ["the same text"] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.shard_documents(docs, tokenizer("word_bpe_49k.json")).toPandas()
+    assert found[found.doc_id >= 700].shard.nunique() == 1
+    size = found.groupby("shard")["size"].sum()
+    assert len(size) == 8 and size.max() < 1.02 * size.mean() and size.min() > 0.98 * size.mean()
+    # A third of all bytes fits no shard and is dealt out.
+    docs = spark.createDataFrame(list(enumerate(texts[:700] + ["many words " * 4] * 350)), "doc_id long, text string")
+    size = sharding.shard_documents(docs, tokenizer("word_bpe_49k.json")).toPandas().groupby("shard")["size"].sum()
+    assert len(size) == 8 and size.max() < 1.05 * size.mean()
+    assert sharding.shard_documents(docs.limit(0), tokenizer("word_bpe_49k.json")).count() == 0
+
+
+def test_every_vector_row_gives_one_row(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (2, None), (None, [1.0, 0.0]), (3, [0.0, 2.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (2, 0, 2, True), (None, 0, None, None), (3, 1, 1, False)], key=repr)
+
+
 def test_links_of_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
