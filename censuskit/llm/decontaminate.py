@@ -104,59 +104,63 @@ def overlap(item: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int,
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], SeedIndex]]:
-    """Benchmark items in blocks of bounded size."""
+    """Benchmark items in blocks of bounded size; all texts of one id are in the same block."""
     ids: list[int] = []
     items: list[np.ndarray] = []
     size = 0
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null")
-    for row in rows.distinct().toLocalIterator():
+    for row in rows.distinct().orderBy("item_id").toLocalIterator():
+        if size >= BLOCK_WORDS and row.item_id != ids[-1]:
+            yield ids, SeedIndex(items)
+            ids, items, size = [], [], 0
         words = plain_words(pa.array([row.text], pa.large_string()))
         ids.append(row.item_id)
         items.append(hash_words(words))
         size += len(items[-1])
-        if size >= BLOCK_WORDS:
-            yield ids, SeedIndex(items)
-            ids, items, size = [], [], 0
     yield ids, SeedIndex(items)
 
 
+def _overlaps(part: pa.RecordBatch, ids: list[int], index: SeedIndex) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """The longest overlap of each (row, item_id) of a slice of texts that has any."""
+    words = plain_words(part.column("text"))
+    hashes = hash_words(words)
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    seen = set()
+    for item, begin in index.hits(hashes):
+        # Words of one slice stand in one row, so an item may be laid over the end of a document.
+        size = len(index.items[item])
+        low, high = (np.searchsorted(words.first, max(0, w), "right") - 1 for w in (begin, begin + size - 1))
+        for doc in range(low, min(high, part.num_rows - 1) + 1):
+            if (doc, item, begin) in seen:
+                continue
+            seen.add((doc, item, begin))
+            first, end = words.first[doc], words.first[doc + 1]
+            found = overlap(index.items[item], hashes[first:end], begin - int(first))
+            if found and found[1:] > best.get((doc, ids[item]), (0, 0, 0))[1:]:
+                best[doc, ids[item]] = found
+    return best
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Finds benchmark items in documents: (doc_id, item_id, first_word, n_words, n_equal), a row per document and item.
 
     An item counts as found where at least MIN_WORDS consecutive words of it (all of a shorter item) lie in the
     document with at least the share MIN_SHARE unchanged, upper case and punctuation aside. The longest
-    stretch is reported. Items of fewer words than the shortest seed, null and empty texts have no overlaps;
-    repeated documents each get their rows; other columns of either table play no part. An empty table on
-    either side gives an empty result.
+    stretch is reported, over all texts of an item if its id repeats. Items of fewer words than the shortest seed, null and
+    empty texts have no overlaps; repeated documents each get their rows; other columns of either table play no part.
+    An empty table on either side gives an empty result.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     result = None
-    for ids, index in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast((ids, index))
+    for block in _blocks(benchmark):
+        shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, index = shared.value
             for part in slices(batches):
-                words = plain_words(part.column("text"))
-                hashes = hash_words(words)
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                seen = set()
-                for item, begin in index.hits(hashes):
-                    # Words of one slice stand in one row, so an item may be laid over the end of a document.
-                    size = len(index.items[item])
-                    low, high = (np.searchsorted(words.first, max(0, w), "right") - 1 for w in (begin, begin + size - 1))
-                    for doc in range(low, min(high, part.num_rows - 1) + 1):
-                        if (doc, item, begin) in seen:
-                            continue
-                        seen.add((doc, item, begin))
-                        first, end = words.first[doc], words.first[doc + 1]
-                        found = overlap(index.items[item], hashes[first:end], begin - int(first))
-                        if found and found[1:] > best.get((doc, item), (0, 0, 0))[1:]:
-                            best[doc, item] = found
-                docs_at = [d for d, _ in best]
-                columns = [part.column("doc_id").take(pa.array(docs_at, pa.int64())), pa.array([ids[k] for _, k in best], pa.int64())]
+                best = _overlaps(part, *shared.value)
+                columns = [part.column("doc_id").take(pa.array([d for d, _ in best], pa.int64())), pa.array([item for _, item in best], pa.int64())]
                 columns += [pa.array([x[i] for x in best.values()], pa.int64()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
@@ -166,9 +170,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keeps the documents that hold no benchmark passage, with all their columns; documents with a null id stay."""
-    bad = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+    """Keeps the rows whose ``text`` holds no benchmark passage, with all their columns; see :func:`benchmark_overlaps`.
+
+    Rows are judged where they are read, so nothing is shuffled. Null texts stay.
+    """
+    for block in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean, at = np.ones(batch.num_rows, bool), 0
+                for part in slices(iter([batch.select(["text"])])):
+                    clean[[at + row for row, _ in _overlaps(part, *shared.value)]] = False
+                    at += part.num_rows
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

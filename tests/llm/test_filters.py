@@ -110,6 +110,20 @@ def test_benchmark_passages_are_found_in_spite_of_replaced_words(spark, docs):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_and_documents_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 1)  # every item is in a block of its own
+    rng = random.Random(9)
+    long, short, other = sentence(rng, 40), sentence(rng, 15), sentence(rng, 20)
+    items = spark.createDataFrame([(1, short), (1, long), (1, None), (2, other), (None, other)], "item_id long, text string")
+    rows = [(1, f"x {short} y {long} z", "a"), (1, "clean", "b"), (None, other, "c"), (3, None, "d"), (4, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
+    found = sorted(map(tuple, decontaminate.benchmark_overlaps(docs, items).collect()), key=repr)
+    assert found == [(1, 1, 17, 40, 40), (None, 2, 0, 20, 20)]
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert sorted(r.item_id for r in kept.collect()) == ["b", "d", "e"] and kept.columns == docs.columns
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_patterns_match_their_plain_definition():
     rng = random.Random(1)
     for _ in range(5_000):
