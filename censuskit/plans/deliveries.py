@@ -30,12 +30,13 @@ def duplicate_line_audit(lines: DataFrame) -> DataFrame:
     """Per file: rows, distinct ``(line_no, line)``, extra copies and copies that arrived later.
 
     Three aggregations, each on far fewer rows than the last: copies of one
-    delivery instant, then of one line, then per file. Partial aggregation runs
-    before every shuffle, and no step groups a whole file into one task until
-    it is down to one row per distinct line.
+    delivery instant, then of one line, then per file. Lines are told apart by
+    their SHA-256, so no text is shuffled, and every aggregation starts before
+    its shuffle; no task gets a whole file until it is down to a row per line.
     """
-    per_instant = lines.groupBy("path", "line_no", "line", "loaded_at").agg(F.count(F.lit(1)).alias("c"))
-    per_line = per_instant.groupBy("path", "line_no", "line").agg(
+    marked = lines.select("path", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"), "loaded_at")
+    per_instant = marked.groupBy("path", "line_no", "digest", "loaded_at").agg(F.count(F.lit(1)).alias("c"))
+    per_line = per_instant.groupBy("path", "line_no", "digest").agg(
         F.sum("c").alias("rows"), F.min_by("c", "loaded_at").alias("first")
     )
     return per_line.groupBy("path").agg(

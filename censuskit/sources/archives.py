@@ -1,22 +1,26 @@
 """ZIP deliveries: expanding every member of every archive into text lines on the executors.
 
 A ZIP file cannot be split, so one archive is one unit of work; archives are
-spread over tasks by hashing their path, and each task streams its members
-line by line, handing Spark bounded batches. Nothing passes through the driver.
+dealt to tasks by their bytes, and each task streams its members line by line,
+handing Spark bounded batches. No content passes through the driver.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 LINE_SCHEMA = "path string, member string, line_no long, line string"
 BATCH_LINES = 20_000
+#: Archives of at least this size get a task each; smaller ones share tasks that have about as much to read.
+TASK_BYTES = 64 << 20
 _DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
 
 
@@ -76,11 +80,22 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names).astype({"line_no": "Int64"})
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    # One archive per row; hashing the path spreads archives over tasks so the
-    # CPU-bound expansion runs in parallel.
-    parts = archives.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return archives.repartition(int(parts), "path")
+def spread_by_size(archives: DataFrame) -> DataFrame:
+    """``(path, content)`` of archives, dealt to tasks by bytes; their sizes are taken from ``length`` if there is one.
+
+    The driver learns the paths of large archives only: at most one for every TASK_BYTES of all.
+    """
+    size = F.col("length") if "length" in archives.columns else F.octet_length("content")
+    sizes = archives.select("path", F.coalesce(size, F.lit(0)).alias("bytes"))
+    large = [row.path for row in sizes.where(F.col("bytes") >= TASK_BYTES).select("path").distinct().orderBy("path").collect()]
+    rest = sizes.where(F.col("bytes") < TASK_BYTES).agg(F.sum("bytes")).first()[0] or 0
+    lots = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rest / TASK_BYTES))
+    lot = F.pmod(F.hash("path"), F.lit(lots))
+    rows = archives.select("path", "content")
+    if large:
+        own = archives.sparkSession.createDataFrame([(path, lots + i) for i, path in enumerate(large)], "path string, own int")
+        rows, lot = rows.join(F.broadcast(own), "path", "left"), F.coalesce("own", lot)
+    return rows.repartitionById(lots + len(large), lot.cast("int")).select("path", "content")
 
 
 def read_archives_once(archives: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def read_archives_once(archives: DataFrame) -> DataFrame:
     An archive is read to its end before any of its lines are given out. One that is empty, not a ZIP file or
     damaged anywhere gives a single row with its ``problem`` and no lines.
     """
-    return _spread(archives.select("path", "content")).mapInPandas(_expand, f"{LINE_SCHEMA}, problem string")
+    return spread_by_size(archives).mapInPandas(_expand, f"{LINE_SCHEMA}, problem string")
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:

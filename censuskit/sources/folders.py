@@ -22,8 +22,8 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, content)`` of every ZIP archive in the folder."""
-    return _files(spark, folder, ARCHIVES).select(_delivery_path("path").alias("path"), "content")
+    """``(path, length, content)`` of every ZIP archive in the folder."""
+    return _files(spark, folder, ARCHIVES).select(_delivery_path("path").alias("path"), "length", "content")
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:

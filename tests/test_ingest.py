@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from censuskit.plans import deliveries, ingest
 from censuskit.plans.panel import build_clean_panel
+from censuskit.sources import archives as archive_files
 from censuskit.sources.archives import archive_problems, expand_archives
 from censuskit.sources.records import load_layouts
 from censuskit.sources.tables import read_layouts
@@ -262,3 +263,21 @@ def test_duplicate_line_audit(spark):
     )
     got = {r.path: tuple(r)[1:] for r in deliveries.duplicate_line_audit(lines).collect()}
     assert got == {"f": (4, 2, 2, 1), "g": (1, 1, 0, 0)}
+
+
+def test_a_large_archive_shares_its_task_with_no_other(spark, monkeypatch):
+    monkeypatch.setattr(archive_files, "TASK_BYTES", 1000)
+    rows = [(f"{i}.zip", bytes(2000 if i % 10 == 0 else 50)) for i in range(60)] + [("none.zip", None)]
+    dealt = archive_files.spread_by_size(spark.createDataFrame(rows, "path string, content binary"))
+    tasks: dict[int, list[str]] = {}
+    for row in dealt.select("path", F.spark_partition_id().alias("task")).collect():
+        tasks.setdefault(row.task, []).append(row.path)
+    assert sorted(p for paths in tasks.values() for p in paths) == sorted(r[0] for r in rows)
+    assert all(len(paths) == 1 for paths in tasks.values() if any(p[:-5].isdigit() and p.endswith("0.zip") or p == "0.zip" for p in paths))
+
+
+def test_line_audit_shuffles_no_text(spark, layouts):
+    geo, cnt = deliveries_2010(spark, layouts)
+    audit = deliveries.duplicate_line_audit(geo.unionByName(cnt))
+    found = {r.path: (r.rows, r.distinct_lines, r.extra_copies, r.late_copies) for r in audit.collect()}
+    assert found["2010/al/algeo2010.pl"] == (6, 5, 1, 1) and found["2010/ak/akgeo2010.pl"] == (1, 1, 0, 0)
