@@ -1,4 +1,4 @@
-"""Regression models over the panel, fitted with Spark MLlib.
+"""Regression models over the panel, built as Spark MLlib pipelines.
 
 * A ridge regression of regional totals on year and an ordinal region index.
   MLlib's normal-equation solver standardizes features and label, so the
@@ -6,8 +6,9 @@
   population covariance of the features, ``c`` their covariance with the label
   and ``s`` the label's population standard deviation.
 * A linear model of district population on year and one-hot state, name and
-  region, trained on a seeded 80 % of district rows. The split hashes each
-  row's key, so it does not depend on partitioning or row order.
+  region, trained on a seeded 80 % of district rows by sparse least squares.
+  The split hashes each row's key, so it does not depend on partitioning or
+  row order.
 
 Fitting aggregates the training rows on the executors (one pass builds the
 normal equations); only the coefficients reach the driver.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -27,10 +29,10 @@ from pyspark.sql import types as T
 
 from censuskit.functions.ratios import unit_label
 from censuskit.operators.compare import at_levels, complete_units
+from censuskit.operators.leastsquares import SparseLeastSquares
 
 STATE, DISTRICT = 40, 500
-SPLIT_SEED = 20250203
-STABILIZER = 1e-6
+SPLIT_SEED = 1790
 
 
 # --------------------------------------------------------------------------- regional ridge
@@ -85,7 +87,7 @@ def region_model_summary(panel: DataFrame, reg: float = 0.1) -> DataFrame:
     def metric(name: str) -> list[float | None]:
         try:
             values = list(getattr(summary, name))
-        except Exception:
+        except UnsupportedOperationException:
             return [None] * len(terms)
         return [None if v is None or math.isnan(v) else float(v) for v in values]
 
@@ -138,11 +140,7 @@ def fit_district_model(rows: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=["year_d", *[f"{c}_oh" for c in cats]], outputCol="features")
     encoding = Pipeline(stages=[*indexers, encoder, assembler]).fit(rows)
     train = encoding.transform(rows.where("train")).persist(StorageLevel.MEMORY_AND_DISK)
-    # Region is determined by state, so the design is rank-deficient; a vanishing ridge
-    # keeps the normal equations solvable without changing identifiable predictions.
-    regression = LinearRegression(
-        featuresCol="features", labelCol="label", regParam=STABILIZER, elasticNetParam=0.0, solver="normal"
-    ).fit(train)
+    regression = SparseLeastSquares().fit(train)
     train.unpersist()
     return PipelineModel(stages=[*encoding.stages, regression])
 

@@ -589,10 +589,11 @@ def diversity_and_growth(panel: DataFrame) -> DataFrame:
     units = at_levels(panel, [STATE]).unionByName(districts)
     index = F.bround(shannon_index("total_population"), 2)
     picked = F.struct(index.alias("d"), F.col("total_population").alias("t"))
+    number = F.struct(F.col("logrecno").isNull(), F.col("logrecno"))  # rows without a number come last
     in_year = {y: F.col("year") == y for y in (2000, 2010, 2020)}
     # One aggregation per unit: for each year, the row with the smallest record number.
     wide = units.groupBy("state_abbr", "summary_level", "name").agg(
-        *[F.min_by(F.when(c, picked), F.when(c, F.col("logrecno"))).alias(f"_p{y}") for y, c in in_year.items()]
+        *[F.min_by(F.when(c, picked), F.when(c, number)).alias(f"_p{y}") for y, c in in_year.items()]
     ).select(
         "state_abbr",
         "summary_level",

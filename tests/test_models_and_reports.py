@@ -8,22 +8,9 @@ import numpy as np
 import pytest
 
 from censuskit.plans import models, reports
-from censuskit.sources.tables import PANEL_SCHEMA, read_panel
+from censuskit.sources.tables import read_panel
 from tests.conftest import data_root
-
-
-def panel(spark, rows):
-    full = []
-    for r in rows:
-        base = dict.fromkeys(PANEL_SCHEMA.fieldNames())
-        base.update(r)
-        full.append(tuple(base[c] for c in PANEL_SCHEMA.fieldNames()))
-    return spark.createDataFrame(full, PANEL_SCHEMA)
-
-
-def unit(key, year, st, level, name, total, **kw):
-    return {"unique_key": key, "year": year, "state_abbr": st, "logrecno": int(key.rsplit("-", 1)[-1]),
-            "summary_level": level, "name": name, "total_population": total, **kw}
+from tests.panels import panel, unit
 
 
 def test_region_ridge_matches_closed_form(spark):
