@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from censuskit.functions.codes import blank_to_null, level_number, record_number
 from censuskit.functions.sql import register_functions
-from censuskit.plans import deliveries, geography, ingest, models, reports
+from censuskit.plans import deliveries, geography, ingest, models, refresh, reports
 from censuskit.plans import panel as panel_plan
 from censuskit.session import scratch_dir
 from censuskit.sources import convert, folders
@@ -527,6 +527,25 @@ def write_wide_tables(spark: SparkSession, root: str, out_dir: str | None = None
     return accounts[0].unionByName(accounts[1]).unionByName(accounts[2])
 
 
+def refresh_wide_tables(spark: SparkSession, root: str, days: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Brings stored wide records of 2010 and 2020 up to date with late lines, and lists every record that changed.
+
+    Lines count as late if they came more than ``days`` after the first of their vintage. ``out_dir`` must be new; it gets
+    ``stored_<vintage>``, the records without late lines, and ``wide_<vintage>``, the same table with them applied.
+    """
+    target = out_dir or scratch_dir(spark, "refreshed_tables")
+    geo, counts, layouts = read_geo_lines(spark, root), read_count_lines(spark, root), _layouts(spark, root)
+    changes = []
+    for vintage, build in ((2010, ingest.ingest_2010_wide), (2020, ingest.ingest_2020_wide)):
+        cut = refresh.cut_after(geo, counts, vintage, days)
+        on_time = [t.where(F.col("loaded_at") <= cut) for t in (geo, counts)]
+        build(*on_time, layouts).write.parquet(f"{target}/stored_{vintage}")
+        stored = spark.read.parquet(f"{target}/stored_{vintage}")
+        changes.append(refresh.apply_late_lines(stored, geo, counts, layouts, vintage, cut, f"{target}/wide_{vintage}"))
+    log.info("refreshed tables written under %s", target)
+    return changes[0].unionByName(changes[1])
+
+
 def ingest_delivery_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Wide records of the delivered files in ``folder``, ZIP archives and plain text; record layouts come from ``root``.
 
