@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = landed(_links(links.where(F.col(a).isNotNull() & F.col(b).isNotNull()), F.col(a), F.col(b)), "links")
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

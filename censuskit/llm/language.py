@@ -1,8 +1,9 @@
 """Language identification by interpolated Kneser-Ney models of characters, one per language.
 
-The models share sorted arrays of hashed n-grams, with the log-probability of the last character in every language;
-n-grams that no language has shown fall back to shorter ones. The language with the lowest cross-entropy per character
-wins. A text further from it than almost all texts that the models were calibrated on is marked as not accepted.
+A model is a sorted array of hashed n-grams for each length, with the log-probability of the last character; n-grams that
+the language hasn't shown fall back to shorter ones. Its size doesn't depend on the number of languages. The language with
+the lowest cross-entropy per character wins. A text further from it than almost all texts that the models were calibrated
+on is marked as not accepted.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _SPACE = 32
 
 
 class Level(NamedTuple):
-    """One length of n-grams: sorted hashes with log-probabilities, and sorted contexts with log-weights of falling back."""
+    """One length of n-grams of a language: sorted hashes with log-probabilities, and sorted contexts with log-weights of falling back."""
 
     grams: np.ndarray
     log_probability: np.ndarray
@@ -38,10 +39,12 @@ class Level(NamedTuple):
     log_weight: np.ndarray
 
 
-class Models(NamedTuple):
-    languages: list[str]
+class Model(NamedTuple):
+    """A language with its levels, shortest n-grams first, and the highest cross-entropy that is accepted."""
+
+    language: str
     levels: list[Level]
-    highest: np.ndarray
+    highest: float
 
 
 @cache
@@ -76,51 +79,46 @@ def ngrams(points: np.ndarray, order: int) -> np.ndarray:
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums the rows of ``values`` by key; keys in order."""
+    """Sums ``values`` by key; keys in order."""
     found, at = np.unique(keys, return_inverse=True)
-    total = np.zeros((len(found), values.shape[1]))
-    np.add.at(total, at, values)
-    return found, total
+    return found, np.bincount(at, values, len(found))
 
 
 def fit(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Kneser-Ney estimates from the distinct longest n-grams, in order, and their counts in each language (a column each)."""
+    """Kneser-Ney estimates of one language from its distinct longest n-grams, in order, and their counts."""
     seen = [(grams, counts)]
     for order in range(ORDER - 1, 0, -1):  # a shorter n-gram counts the different characters seen before it
-        longer, n = seen[0]
-        seen.insert(0, _summed(longer & np.uint64((1 << 16 * order) - 1), n > 0))
+        longer = seen[0][0]
+        seen.insert(0, _summed(longer & np.uint64((1 << 16 * order) - 1), np.ones(len(longer))))
     levels: list[Level] = []
-    below = np.full((1, counts.shape[1]), _UNKNOWN)
     for order, (keys, n) in enumerate(seen, 1):
         contexts, total = _summed(keys >> np.uint64(16), n)
-        kinds = _summed(keys >> np.uint64(16), n > 0)[1]
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        weight = DISCOUNT * _summed(keys >> np.uint64(16), np.ones(len(keys)))[1] / total
         at = np.searchsorted(contexts, keys >> np.uint64(16))
-        shorter = below[np.searchsorted(levels[-1].grams, keys & np.uint64((1 << 16 * (order - 1)) - 1))] if levels else below
-        below = np.maximum(n - DISCOUNT, 0) / np.maximum(total[at], 1) + weight[at] * shorter
+        shorter = below[np.searchsorted(levels[-1].grams, keys & np.uint64((1 << 16 * (order - 1)) - 1))] if levels else _UNKNOWN
+        below = (n - DISCOUNT) / total[at] + weight[at] * shorter
         levels.append(Level(keys, np.log(below).astype(np.float32), contexts, np.log(weight).astype(np.float32)))
     return levels
 
 
-def log_probabilities(points: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """Log-probability in each language of every character from place ORDER - 1 on."""
-    n = max(0, len(points) - ORDER + 1)
-    result = np.zeros((n, levels[0].log_probability.shape[1]), np.float32)
-    left = np.arange(n)
+def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Log-probability in one language of the last character of each of the longest n-grams."""
+    result = np.zeros(len(grams), np.float32)
+    left, keys = np.arange(len(grams)), grams
     for order in range(ORDER, 0, -1):
-        level, keys = levels[order - 1], ngrams(points, order)[left]
+        level, keys = levels[order - 1], keys & np.uint64((1 << 16 * order) - 1)
         at = np.minimum(np.searchsorted(level.grams, keys), len(level.grams) - 1)
         known = level.grams[at] == keys
         result[left[known]] += level.log_probability[at[known]]
-        left, keys = left[~known], keys[~known] >> np.uint64(16)
-        at = np.minimum(np.searchsorted(level.contexts, keys), len(level.contexts) - 1)
-        known = level.contexts[at] == keys
+        left, keys = left[~known], keys[~known]
+        at = np.minimum(np.searchsorted(level.contexts, keys >> np.uint64(16)), len(level.contexts) - 1)
+        known = level.contexts[at] == keys >> np.uint64(16)
         result[left[known]] += level.log_weight[at[known]]
     result[left] += np.log(_UNKNOWN)
     return result
 
 
-def train(docs: DataFrame) -> Models:
+def train(docs: DataFrame) -> list[Model]:
     """Fits a model for every language in ``docs`` (doc_id, text, lang), on a bounded number of documents each.
 
     Rows with a null text or language are left out. Without any rows there are no languages.
@@ -142,19 +140,19 @@ def train(docs: DataFrame) -> Models:
 
     counted = chosen.where("not calibrates").select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(table.lang.unique())
-    if not languages:
-        return Models([], [], np.zeros(0))
-    grams, at = np.unique(table.gram.to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(grams), len(languages)))
-    counts[at, np.searchsorted(languages, table.lang)] = table.n
-    models = Models(languages, fit(grams, counts), np.full(len(languages), np.inf))
+    models = []
+    for language, rows in table.groupby("lang"):
+        grams = rows.gram.to_numpy().view(np.uint64)
+        order = grams.argsort()
+        models.append(Model(language, fit(grams[order], rows.n.to_numpy()[order]), np.inf))
+    if not models:
+        return []
     own = identify(chosen.where("calibrates"), models).where("lang_pred <> 'und'").groupBy("lang_pred")
     highest = {row[0]: row[1] for row in own.agg(F.percentile("cross_entropy", F.lit(ACCEPTED_SHARE))).collect()}
-    return models._replace(highest=np.array([highest.get(x, np.inf) for x in languages]))
+    return [m._replace(highest=highest.get(m.language, np.inf)) for m in models]
 
 
-def identify(docs: DataFrame, models: Models) -> DataFrame:
+def identify(docs: DataFrame, models: list[Model]) -> DataFrame:
     """(doc_id, lang_pred, score, cross_entropy, accepted) of every document, from its whole text alone.
 
     ``score`` is the probability of the language for a text of ten such characters. Null texts, texts without a letter,
@@ -164,23 +162,25 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
     schema = "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, levels, highest = shared.value
+        models = shared.value
+        languages = np.array([m.language for m in models] or ["und"], object)
+        highest = np.array([m.highest for m in models] or [0.0])
         for part in slices(batches):
             n = part.num_rows
             points, text = characters(part.column("text"))
             own = text >= 0
             length = np.bincount(text[own], minlength=n)
-            found = np.bincount(text[own], points[own] != _SPACE, minlength=n) > 0
-            if languages:
-                here = own[ORDER - 1 :]
-                logs, text = log_probabilities(points, levels)[here], text[ORDER - 1 :][here]
-                entropy = np.stack([-np.bincount(text, logs[:, k], minlength=n) for k in range(len(languages))], 1) / np.maximum(length, 1)[:, None]
-            else:
-                found[:], entropy, languages, highest = False, np.zeros((n, 1)), ["und"], np.zeros(1)
+            found = (np.bincount(text[own], points[own] != _SPACE, minlength=n) > 0) & bool(models)
+            here = own[ORDER - 1 :]
+            # Every different n-gram is looked up once in each language.
+            grams, at = np.unique(ngrams(points, ORDER)[here], return_inverse=True)
+            text, entropy = text[ORDER - 1 :][here], np.zeros((n, len(languages)))
+            for k, model in enumerate(models):
+                entropy[:, k] = -np.bincount(text, log_probabilities(grams, model.levels)[at], minlength=n) / np.maximum(length, 1)
             best = entropy.argmin(1)
             lowest = entropy[np.arange(n), best]
             score = 1 / np.exp(10 * (lowest[:, None] - entropy)).sum(1)
-            columns = [np.where(found, np.array(languages, object)[best], "und"), np.where(found, score, 0.0), np.where(found, lowest, 0.0), found & (lowest <= highest[best])]
+            columns = [np.where(found, languages[best], "und"), np.where(found, score, 0.0), np.where(found, lowest, 0.0), found & (lowest <= highest[best])]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, columns)], ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
