@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from censuskit.session import scratch_dir
 
+#: Folders written while :func:`landed_alone` builds a table.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,6 +23,8 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
@@ -25,3 +32,22 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def landed_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Writes the table that ``build`` returns, then removes the tables that were landed on the way to it.
+
+    They are all its own: each was written into a new folder during this call. If anything fails, they stay.
+    """
+    on_the_way: list[str] = []
+    outer = _WRITTEN.set(on_the_way)
+    try:
+        df = build()
+    finally:
+        _WRITTEN.reset(outer)
+    result = landed(df, name)
+    context = df.sparkSession.sparkContext
+    for folder in on_the_way:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
