@@ -7,11 +7,12 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from censuskit.llm import decontaminate, packing, personal, simhash, toxicity
-from censuskit.llm.landing import landed
+from censuskit.llm.landing import landed_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the table ``documents``; each stage's result is written and read again by the next."""
+    """Applies all stages to the table ``documents``; each stage's result is written and read again by the next.
+
+    The results of the stages stay under ``spark.checkpoint.dir``; what a stage wrote on the way to its own is removed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = landed(stage(spark, docs, sf_dir), name)
+        docs = landed_alone(partial(stage, spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)
