@@ -1,4 +1,4 @@
-"""Reports straight from the wide records: district balance, centres of population, voting-age majorities.
+"""Reports straight from the wide records: district balance and segregation, centres of population, voting-age majorities, renamed areas.
 
 Each takes ``{vintage: wide table}`` and reads only the levels and fields it needs; all vintages share one aggregation.
 """
@@ -11,10 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from censuskit.functions.codes import level_number, normalize_code, record_number
-from censuskit.plans.panel import DISTRICT_FIELD
+from censuskit.functions.codes import blank_to_null, level_number, normalize_code, record_number
+from censuskit.functions.races import RACE_COLUMNS, RACE_LABELS
+from censuskit.plans.panel import DISTRICT_FIELD, MEASURE_CELLS
 
-BLOCK, DISTRICT = 750, 500
+BLOCK, DISTRICT, COUNTY, PLACE = 750, 500, 50, 160
+#: The older layouts cut names after this many characters.
+NAME_LENGTH = 90
 # Cells of table P4, population aged 18 and over: Hispanic, then the races of those who are not.
 VOTING_AGE_TOTAL = "P0040001"
 VOTING_AGE_CELLS = {
@@ -27,15 +30,16 @@ VOTING_AGE_CELLS = {
     "other_race": "P0040010",
     "two_or_more_races": "P0040011",
 }
+RACE_CELLS = {label: MEASURE_CELLS[column] for label, column in zip(RACE_LABELS, RACE_COLUMNS)}
 LOCATION_FIELDS = ("INTPTLAT", "INTPTLON")
 # Every raw field that this module reads beyond those of the clean panel.
-EXTRA_FIELDS = (*LOCATION_FIELDS, VOTING_AGE_TOTAL, *VOTING_AGE_CELLS.values())
+EXTRA_FIELDS = (*LOCATION_FIELDS, VOTING_AGE_TOTAL, *VOTING_AGE_CELLS.values(), "PLACE")
 
 
-def _at_level(wides: Mapping[int, DataFrame], level: int, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Records of one summary level of all vintages, with ``vintage``, ``state_abbr``, ``district`` and ``columns``."""
+def _at_level(wides: Mapping[int, DataFrame], level: int | list[int], columns: Mapping[str, Column | str]) -> DataFrame:
+    """Records of one or more summary levels of all vintages, with ``vintage``, ``state_abbr``, ``district`` and ``columns``."""
     frames = [
-        wide.where(level_number(F.col("SUMLEV")) == level).select(
+        wide.where(level_number(F.col("SUMLEV")).isin(level)).select(
             F.lit(vintage).cast("int").alias("vintage"),
             F.col("STUSAB").alias("state_abbr"),
             normalize_code(F.col(DISTRICT_FIELD[vintage])).alias("district"),
@@ -98,6 +102,44 @@ def voting_age_majorities(wides: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
+def district_segregation(wides: Mapping[int, DataFrame]) -> DataFrame:
+    """How far each race lives apart from all others within a congressional district: the index of dissimilarity over its blocks.
+
+    0 means evenly mixed and 1 wholly apart; the index is null if the district has nobody of the race, or nobody else.
+    Missing counts are 0, and blocks without a numeric district are left out.
+    """
+    cells = {race: F.coalesce(F.col(cell), F.lit(0)) for race, cell in RACE_CELLS.items()}
+    key = ["vintage", "state_abbr", "district"]
+    blocks = _at_level(wides, BLOCK, cells).where("district is not null").withColumn("everyone", sum(F.col(r) for r in RACE_CELLS))
+    district = Window.partitionBy(*key)  # the aggregation below needs the same partitioning, so blocks are shuffled once
+    shares = {}
+    for race in RACE_CELLS:
+        others = F.col("everyone") - F.col(race)
+        of_race, of_others = (F.nullif(F.sum(n).over(district), F.lit(0)) for n in (F.col(race), others))
+        shares[race] = F.abs(F.col(race) / of_race - others / of_others)
+    return blocks.select(*key, *[share.alias(race) for race, share in shares.items()]).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("blocks"), *[(F.sum(race) / 2).alias(race) for race in RACE_CELLS])
+
+
+def renamed_areas(wides: Mapping[int, DataFrame]) -> DataFrame:
+    """Counties and places by their census codes, with the names that each had in every vintage; ``renamed`` if those differ.
+
+    Matching areas by name loses the renamed ones. Names are compared as far as the older layouts hold them, exactly.
+    """
+    level = level_number(F.col("SUMLEV"))
+    columns = {
+        "summary_level": level,
+        "code": blank_to_null(F.when(level == COUNTY, F.col("COUNTY")).otherwise(F.col("PLACE"))),
+        "name": blank_to_null(F.substring("NAME", 1, NAME_LENGTH)),
+    }
+    names = {v: F.sort_array(F.collect_set(F.when(F.col("vintage") == v, F.col("name")))) for v in sorted(wides)}
+    areas = _at_level(wides, [COUNTY, PLACE], columns).where("code is not null").groupBy("state_abbr", "summary_level", "code").agg(
+        *[n.alias(f"names_{v}") for v, n in names.items()])
+    lists = [f"names_{v}" for v in names]
+    known = areas.withColumns({n: F.when(F.size(n) > 0, F.col(n)) for n in lists})
+    return known.withColumn("renamed", F.size(F.array_distinct(F.array_compact(F.array(*lists)))) > 1)
+
+
 def wide_table_account(table: DataFrame, vintage: int, cells: list[str]) -> DataFrame:
     """Per state of a wide table: its records, how many count cells are filled and what they add up to."""
     filled = F.array_compact(F.array(*cells))

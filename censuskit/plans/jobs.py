@@ -598,6 +598,14 @@ def voting_age_majorities(spark: SparkSession, root: str) -> DataFrame:
     return geography.voting_age_majorities(_wides(spark, root))
 
 
+def district_segregation(spark: SparkSession, root: str) -> DataFrame:
+    return geography.district_segregation(_wides(spark, root))
+
+
+def renamed_areas(spark: SparkSession, root: str) -> DataFrame:
+    return geography.renamed_areas(_wides(spark, root))
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets aside raw 2010/2020 lines that cannot be parsed and ingests the rest.
 

@@ -38,6 +38,28 @@ def test_a_majority_is_more_than_half(spark):
     assert got == {0: "hispanic", 1: None, 2: "white", 3: None, 4: None}
 
 
+def test_segregation_compares_the_blocks_of_a_district(spark):
+    cells = list(geography.RACE_CELLS.values())
+    # District 1: white and black people in separate blocks. District 2: evenly mixed. District 3: one race only.
+    people = [("01", 10, None), ("01", 0, 30), ("01", None, None), ("02", 5, 10), ("02", 1, 2), ("03", 4, 0), (None, 1, 1)]
+    rows = [("AL", "1", "750", cd, white, black, *[None] * 5) for cd, white, black in people]
+    wide = spark.createDataFrame(rows, "STUSAB string, LOGRECNO string, SUMLEV string, CD string, " + ", ".join(f"{c} long" for c in cells))
+    got = {r.district: (r.blocks, r.white, r.black, r.asian) for r in geography.district_segregation({2010: wide}).collect()}
+    assert got == {1: (3, 1.0, 1.0, None), 2: (2, pytest.approx(0), pytest.approx(0), None), 3: (1, None, None, None)}
+
+
+def test_areas_are_followed_by_code(spark):
+    schema = "STUSAB string, SUMLEV string, COUNTY string, PLACE string, NAME string, {} string"
+    old = [("SD", "050", "113", None, "Shannon County", None), ("SD", "160", "113", "00100", "Aberdeen city", None), ("SD", "050", " ", None, "Nowhere", None), ("SD", "160", "1", "7", "x" * 90, None)]
+    new = [("SD", "050", "113", None, "Oglala Lakota County", None), ("SD", "160", "113", "00100", "Aberdeen city", None), ("SD", "160", None, "00200", None, None), ("SD", "160", "1", "7", "x" * 95, None)]
+    wides = {2000: spark.createDataFrame(old, schema.format("CD106")), 2020: spark.createDataFrame(new, schema.format("CD116"))}
+    got = {(r.summary_level, r.code): tuple(r)[3:] for r in geography.renamed_areas(wides).collect()}
+    assert got == {
+        (50, "113"): (["Shannon County"], ["Oglala Lakota County"], True), (160, "00100"): (["Aberdeen city"], ["Aberdeen city"], False),
+        (160, "00200"): (None, None, False), (160, "7"): (["x" * 90], ["x" * 90], False),
+    }
+
+
 def test_account_of_a_wide_table(spark):
     table = spark.createDataFrame([("AL", 1, 2), ("AL", None, 4), ("AK", None, None)], "STUSAB string, a long, b long")
     rows = sorted(tuple(r) for r in geography.wide_table_account(table, 2010, ["a", "b"]).collect())
