@@ -105,6 +105,10 @@ def stagnation_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.stagnation_share(_panel(spark, root))
 
 
+def house_apportionment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.house_apportionment(_panel(spark, root))
+
+
 def district_growth_extremes(spark: SparkSession, root: str) -> DataFrame:
     return reports.district_growth_extremes(_panel(spark, root))
 

@@ -326,6 +326,29 @@ def stagnation_share(panel: DataFrame, threshold: float = 2.0) -> DataFrame:
     )
 
 
+def house_apportionment(panel: DataFrame, house: int = 435) -> DataFrame:
+    """Seats of the House for every state and census by the method of equal proportions, and the change from ten years before.
+
+    Every state has one seat; each further one goes to the largest population / sqrt(n (n + 1)), n being the seats held by then.
+    The District of Columbia and Puerto Rico take no part. Equal values go to the first state in alphabetical order.
+    """
+    states = at_levels(panel, [STATE]).where("state_abbr not in ('DC', 'PR')").groupBy("year", "state_abbr").agg(
+        F.coalesce(F.sum("total_population"), F.lit(0)).alias("population"))
+    # Squares compare alike and are exact: two different ones lie further apart than the decimal places kept.
+    square = F.col("population").cast("decimal(10,0)") * F.col("population").cast("decimal(10,0)")
+    held = F.col("n").cast("decimal(8,0)") * (F.col("n") + 1).cast("decimal(8,0)")
+    claims = states.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(house)))).withColumn("claim", square / held)
+    order = Window.partitionBy("year").orderBy(F.desc("claim"), "state_abbr", "n")  # states times seats: a bounded number of rows
+    free = house - F.size(F.collect_set("state_abbr").over(Window.partitionBy("year")))
+    won = claims.withColumns({"place": F.row_number().over(order), "free": free}).groupBy("year", "state_abbr", "population").agg(
+        (F.count_if(F.col("place") <= F.col("free")) + 1).cast("int").alias("seats"))
+    before = F.max("seats").over(Window.partitionBy("state_abbr").orderBy("year").rangeBetween(-10, -10))
+    return won.select(
+        "year", "state_abbr", "population", "seats", (F.col("population") / F.col("seats")).alias("people_per_seat"),
+        (F.col("seats") - before).alias("seats_change"),
+    )
+
+
 def district_growth_extremes(panel: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` districts with the largest and the ``k`` with the smallest 2000-2020 change."""
     changes = district_stagnation(panel).where(F.col("pop_chg_overall").isNotNull())
