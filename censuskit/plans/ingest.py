@@ -22,6 +22,7 @@ over every partition instead of landing in one task.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,12 @@ def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
     return described_lines(with_load_time(geo_lines).select(*columns).unionByName(with_load_time(count_lines).select(*columns)))
 
 
+def delivered_files(*tables: DataFrame) -> DataFrame:
+    """The files that raw lines came from, one row each, described like their lines: enough for :func:`delivery_manifest`."""
+    paths = reduce(DataFrame.unionByName, [t.select("path") for t in tables]).distinct()
+    return describe_lines(paths).withColumn("national", F.lit(False))
+
+
 # --------------------------------------------------------------------------- parsing
 
 
@@ -311,7 +318,7 @@ def _ingest_text(
     """Wide records of a vintage that is delivered as lines of text."""
     ours = F.col("path").startswith(f"{vintage}/")  # on the stored column, so that it reaches the scan
     tables = [geo_lines.where(ours), count_lines.where(ours)]
-    manifest = delivery_manifest(delivered_lines(*tables).where(F.col("vintage") == vintage))
+    manifest = delivery_manifest(delivered_files(*tables).where(F.col("vintage") == vintage))
     if all("loaded_at" in t.columns for t in tables):
         keys = ["path", "line_no", "loaded_at"]
         superseded = superseded_lines(tables[0].select(*keys).unionByName(tables[1].select(*keys)))

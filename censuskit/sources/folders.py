@@ -13,8 +13,11 @@ ARCHIVES, TEXT_FILES = "*.zip", "*.pl"
 
 
 def _delivery_path(path: str) -> Column:
-    """The last three parts of a file's path: vintage, state folder and file name."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+/[^/]+)$", 1)
+    """The last three parts of a file's path: vintage, state folder and file name.
+
+    Counted from the end, since this runs for every line and a pattern would be tried at every character of the path.
+    """
+    return F.substring_index(path, "/", -3)
 
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -17,7 +17,7 @@ NATIONAL_FOLDER = "0US_Summary"
 
 def strip_cr(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.rtrim(line, F.lit("\r"))
 
 
 def with_load_time(lines: DataFrame) -> DataFrame:
@@ -27,12 +27,9 @@ def with_load_time(lines: DataFrame) -> DataFrame:
 
 def file_kind(file_name: Column) -> Column:
     """``geo``, ``segment1`` or ``segment2`` from a delivery file name; null otherwise."""
-    name = F.lower(file_name)
-    return (
-        F.when(name.rlike(r"^[a-z]{2}geo[0-9]*\.u?pl$"), F.lit(GEO))
-        .when(name.rlike(r"^[a-z]{2}00001[0-9]*\.u?pl$"), F.lit(SEGMENT1))
-        .when(name.rlike(r"^[a-z]{2}00002[0-9]*\.u?pl$"), F.lit(SEGMENT2))
-    )
+    mark = F.regexp_extract(F.lower(file_name), r"^[a-z]{2}(geo|00001|00002)[0-9]*\.u?pl$", 1)
+    kinds = {"geo": GEO, "00001": SEGMENT1, "00002": SEGMENT2}
+    return F.element_at(F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair]), mark)
 
 
 def file_state(file_name: Column) -> Column:
@@ -42,12 +39,11 @@ def file_state(file_name: Column) -> Column:
 
 def describe_lines(lines: DataFrame) -> DataFrame:
     """Adds ``vintage``, ``folder`` (the state folder), ``file_name``, ``file_kind`` and ``state`` to raw lines."""
-    parts = F.split(F.col("path"), "/")
-    name = F.element_at(parts, -1)
+    name = F.substring_index("path", "/", -1)
     return lines.withColumns(
         {
-            "vintage": F.get(parts, 0).try_cast("int"),
-            "folder": F.get(parts, 1),
+            "vintage": F.substring_index("path", "/", 1).try_cast("int"),
+            "folder": F.get(F.split("path", "/"), 1),
             "file_name": name,
             "file_kind": file_kind(name),
             "state": file_state(name),

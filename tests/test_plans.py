@@ -7,6 +7,7 @@ import os
 import pytest
 
 from censuskit.plans import ingest, reports
+from censuskit.sources.folders import read_text_lines
 from censuskit.sources.records import load_layouts
 from censuskit.sources.tables import read_count_lines, read_geo_lines, read_layouts, read_panel
 from tests.conftest import data_root
@@ -49,3 +50,14 @@ def test_wide_records_need_one_shuffle_and_no_join(spark):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "FullOuter" not in plan
     assert plan.count("BroadcastHashJoin") == plan.count("LeftSemi")
     assert "EvalPython" not in plan
+
+
+def test_file_names_of_text_lines_are_cut_without_a_pattern(spark, scratch):
+    folder = os.path.join(scratch, "2010", "al")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "algeo2010.pl"), "w", encoding="utf-8") as file:
+        file.write("made-up line\n")
+    lines = read_text_lines(spark, scratch)
+    # The path is looked at once for every line, and a pattern would be tried at each of its characters.
+    assert "regexp" not in plan_text(lines)
+    assert [(r.path, r.line) for r in lines.collect()] == [("2010/al/algeo2010.pl", "made-up line")]
