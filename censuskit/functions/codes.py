@@ -21,7 +21,7 @@ def blank_to_null(c: ColumnOrName) -> Column:
 def record_number(c: ColumnOrName) -> Column:
     """First run of digits as a long (``AL17`` -> 17, ``0000017`` -> 17); null when none."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("decimal(38,0)").try_cast("long"))
+    return F.when(digits != "", digits.try_cast("long"))
 
 
 def normalize_code(c: ColumnOrName) -> Column:

@@ -8,9 +8,9 @@ the state in the key. All states of a vintage are joined at once.
 A line that was delivered again counts in its latest form only, whatever records
 the forms belong to: a corrected record number leaves no record under the old one.
 
-Scans: geography lines are read once and count lines once, for both segments.
-Two further passes read paths, line numbers and load times, but no text: which
-states are complete, and which lines were superseded.
+Scans: geography lines are parsed once and count lines once, for both segments.
+Two further passes parse nothing: one reads paths, to tell which states are
+complete, and one compares hashes of lines, to tell which were superseded.
 
 Shuffle plan: each file is parsed where it is read (only the fields a caller
 keeps are extracted), the three files are stacked and grouped once by the
@@ -92,8 +92,8 @@ def delivered_lines(geo_lines: DataFrame, count_lines: DataFrame) -> DataFrame:
 
 def delivered_files(*tables: DataFrame) -> DataFrame:
     """The files that raw lines came from, one row each, described like their lines: enough for :func:`delivery_manifest`."""
-    paths = reduce(DataFrame.unionByName, [t.select("path") for t in tables]).distinct()
-    return describe_lines(paths).withColumn("national", F.lit(False))
+    paths = reduce(DataFrame.unionByName, [t.select("path") for t in tables]).groupBy("path").agg(F.count("*").alias("lines"))
+    return describe_lines(paths.where("lines > 0")).withColumn("national", F.lit(False))
 
 
 # --------------------------------------------------------------------------- parsing
@@ -126,6 +126,15 @@ def parse_file_kind(
     return parsed, names
 
 
+def _cells_sql(places: list[int]) -> str:
+    """The count cells at some places of a split line, as longs; places next to each other are taken in one slice."""
+    if places and places == list(range(places[0], places[0] + len(places))):
+        found = f"slice(_parts, {places[0] + 1}, {len(places)})"
+    else:
+        found = "array(" + ", ".join(f"get(_parts, {p})" for p in places) + ")"
+    return f"try_cast({found} AS array<bigint>)"
+
+
 def _parse_counts(
     lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None
 ) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -142,12 +151,12 @@ def _parse_counts(
         return str(first) if first == second else f"if(file_kind = '{SEGMENT1}', {first}, {second})"
 
     stusab, record = (own(*(places[kind][n] for kind in kinds)) for n in ("STUSAB", "LOGRECNO"))
-    cells = own(*("array(" + ", ".join(str(places[kind][n]) for n in names[kind]) + ")" for kind in kinds))
+    cells = own(*(_cells_sql([places[kind][n] for n in names[kind]]) for kind in kinds))
     split = lines.where(F.col("file_kind").isin(*kinds)).withColumn("_parts", delimited_parts(F.col("line"), FORMATS[vintage]["sep"]))
     return split.selectExpr(
         "vintage", "state AS _file_state", "file_kind", "path", "line_no", "struct(loaded_at, xxhash64(line)) AS _version",
         f"nullif(trim(get(_parts, {stusab})), '') AS STUSAB", f"nullif(trim(get(_parts, {record})), '') AS LOGRECNO",
-        f"transform(cast({cells} AS array<int>), p -> try_cast(get(_parts, p) AS bigint)) AS cells",
+        f"{cells} AS cells",
     ), names
 
 
@@ -193,13 +202,12 @@ def wide_records(
         geography.withColumn("file_kind", F.lit(GEO)).withColumn("_fields", F.expr(geo_sql)),
         segments.withColumn("_cells", F.expr("struct(_file_state AS _fs, LOGRECNO AS _lr, cells)")),
     )
-    record = record_number(F.col("LOGRECNO"))
     lone = F.when(
-        F.col("STUSAB").isNull() | record.isNull(), F.concat_ws(":", "file_kind", "path", F.col("line_no").cast("string"))
+        F.col("STUSAB").isNull() | F.col("_record").isNull(), F.concat_ws(":", "file_kind", "path", F.col("line_no").cast("string"))
     )
     keyed = [
-        side.select(
-            F.col("vintage").cast("int").alias("vintage"), F.col("STUSAB").alias("_stusab"), record.alias("_record"),
+        side.withColumn("_record", record_number(F.col("LOGRECNO"))).select(
+            F.col("vintage").cast("int").alias("vintage"), F.col("STUSAB").alias("_stusab"), "_record",
             lone.alias("_lone"), F.col("file_kind").alias("_kind"), "_version", packed,
         )
         for side, packed in zip(sides, ("_fields", "_cells"))
@@ -225,21 +233,28 @@ def wide_records(
     return grouped.selectExpr(*out)
 
 
-def superseded_lines(lines: DataFrame) -> DataFrame:
-    """``(path, line_no, latest)`` of raw lines that were loaded more than once, with the time of the last load.
+def superseded_lines(lines: DataFrame) -> DataFrame | None:
+    """``(path, line_no, latest)`` of raw lines that were loaded again with another text, with the time of the last load.
 
-    Written as a table, so that its size is known where it is joined: a small one is sent to the lines. No text is read.
-    A missing time counts as the earliest.
+    Copies of one text belong to one record, which takes them once anyway. None if no text was replaced. Otherwise written
+    as a table, so that its size is known where it is joined: a small one is sent to the lines. A missing time counts as
+    the earliest.
     """
     at = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp"))
-    loads = lines.groupBy("path", "line_no").agg(F.min(at).alias("first"), F.max(at).alias("latest")).where("first < latest")
+    text = F.xxhash64("line")
+    loads = lines.groupBy("path", "line_no").agg(
+        F.min(at).alias("first"), F.max(at).alias("latest"), F.min(text).alias("one"), F.max(text).alias("other"))
+    replaced = loads.where("first < latest and one <> other").select("path", "line_no", "latest")
     target = scratch_dir(lines.sparkSession, "superseded_lines")
-    loads.drop("first").write.parquet(target)
-    return lines.sparkSession.read.schema(loads.drop("first").schema).parquet(target)
+    replaced.write.parquet(target)
+    written = lines.sparkSession.read.schema(replaced.schema).parquet(target)
+    return None if written.isEmpty() else written
 
 
-def latest_lines(lines: DataFrame, superseded: DataFrame) -> DataFrame:
-    """Raw lines without those that were loaded again later (see :func:`superseded_lines`)."""
+def latest_lines(lines: DataFrame, superseded: DataFrame | None) -> DataFrame:
+    """Raw lines without those whose text was replaced later (see :func:`superseded_lines`)."""
+    if superseded is None:
+        return lines
     later = superseded.select(F.col("path").alias("_path"), F.col("line_no").alias("_line_no"), "latest")
     older = F.coalesce(F.col("loaded_at") < F.col("latest"), F.lit(True))
     return lines.join(later, (F.col("path") == F.col("_path")) & (F.col("line_no") == F.col("_line_no")) & older, "left_anti")
@@ -320,7 +335,7 @@ def _ingest_text(
     tables = [geo_lines.where(ours), count_lines.where(ours)]
     manifest = delivery_manifest(delivered_files(*tables).where(F.col("vintage") == vintage))
     if all("loaded_at" in t.columns for t in tables):
-        keys = ["path", "line_no", "loaded_at"]
+        keys = ["path", "line_no", "line", "loaded_at"]
         superseded = superseded_lines(tables[0].select(*keys).unionByName(tables[1].select(*keys)))
         tables = [latest_lines(t, superseded) for t in tables]
     geography, counts = (complete_lines(described_lines(t).where(F.col("vintage") == vintage), manifest) for t in tables)

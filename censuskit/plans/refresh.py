@@ -76,7 +76,7 @@ def apply_late_lines(
     touched = lines.join(F.broadcast(states), ["vintage", "state"]).join(sent_late, ["path", "line_no"], "left").where("fresh or _late")
     records = _written(_with_record(touched, layouts, vintage).select("_state", "_number").distinct(), "touched_records")
 
-    loads = [t.select("path", "line_no", "loaded_at") for t in tables]
+    loads = [t.select("path", "line_no", "line", "loaded_at") for t in tables]
     superseded = ingest.superseded_lines(loads[0].unionByName(loads[1]))
     geography, counts = (
         _of_records(

@@ -281,3 +281,11 @@ def test_line_audit_shuffles_no_text(spark, layouts):
     audit = deliveries.duplicate_line_audit(geo.unionByName(cnt))
     found = {r.path: (r.rows, r.distinct_lines, r.extra_copies, r.late_copies) for r in audit.collect()}
     assert found["2010/al/algeo2010.pl"] == (6, 5, 1, 1) and found["2010/ak/akgeo2010.pl"] == (1, 1, 0, 0)
+
+
+def test_cells_of_short_and_odd_lines(spark):
+    # Made-up line: a missing, a blank and an unreadable cell, and places past its end.
+    lines = spark.createDataFrame([("a,1,,x, 4 ,2.5",)], "line string").selectExpr("split(line, ',', -1) AS _parts")
+    for places, cells in (([1, 2, 3, 4, 5, 6], [1, None, None, 4, None, None]), ([4, 1, 9], [4, 1, None]), ([], [])):
+        found = lines.selectExpr(f"{ingest._cells_sql(places)} AS cells").selectExpr(*[f"get(cells, {i})" for i in range(len(places))] or ["size(cells)"])
+        assert list(found.first()) == (cells or [0])

@@ -52,6 +52,14 @@ def test_wide_records_need_one_shuffle_and_no_join(spark):
     assert "EvalPython" not in plan
 
 
+def test_count_cells_are_cast_in_generated_code(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    layouts = load_layouts(read_layouts(spark, root))
+    wide = ingest.ingest_2010_wide(read_geo_lines(spark, root), read_count_lines(spark, root), layouts, ("P0010001", "P0010003"))
+    # A function over the array of cells would run outside generated code and copy every line between the steps.
+    assert "lambdafunction" not in wide._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_file_names_of_text_lines_are_cut_without_a_pattern(spark, scratch):
     folder = os.path.join(scratch, "2010", "al")
     os.makedirs(folder)
