@@ -12,19 +12,21 @@ Scans: geography lines are parsed once and count lines once, for both segments.
 Two further passes parse nothing: one reads paths, to tell which states are
 complete, and one compares hashes of lines, to tell which were superseded.
 
-Shuffle plan: each file is parsed where it is read (only the fields a caller
-keeps are extracted), the three files are stacked and grouped once by the
-record key. That one shuffle both joins the files and drops repeated
-deliveries. The key is close to unique, so a large state such as CA spreads
-over every partition instead of landing in one task.
+Shuffle plan: the lines of the three files are stacked and grouped once by the
+record key. That one shuffle both joins the files and drops repeated deliveries.
+A table with every field takes its lines through the shuffle as text, which is
+much smaller than their hundreds of fields, and parses them after it; a table
+with some of the fields extracts these where the lines are read. The key is close
+to unique, so a large state such as CA spreads over every partition instead of
+landing in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.functions.codes import record_number
@@ -37,11 +39,16 @@ from censuskit.sources.records import (
     SEGMENT1,
     SEGMENT2,
     Layouts,
+    count_cells,
     delimited_parts,
     delimited_sql,
+    fixed_width_pieces,
     fixed_width_sql,
 )
 
+KINDS = (GEO, SEGMENT1, SEGMENT2)
+GROUP_KEY = ("_stusab", "_record", "_lone")
+
 # How each vintage ships its files: geography fixed width or piped, segment separator.
 FORMATS = {
     2000: {"geo": "fixed", "sep": ","},
@@ -126,17 +133,38 @@ def parse_file_kind(
     return parsed, names
 
 
-def _cells_sql(places: list[int]) -> str:
+def _cells_sql(places: list[int], parts: str = "_parts") -> str:
     """The count cells at some places of a split line, as longs; places next to each other are taken in one slice."""
     if places and places == list(range(places[0], places[0] + len(places))):
-        found = f"slice(_parts, {places[0] + 1}, {len(places)})"
+        found = f"slice({parts}, {places[0] + 1}, {len(places)})"
     else:
-        found = "array(" + ", ".join(f"get(_parts, {p})" for p in places) + ")"
+        found = "array(" + ", ".join(f"get({parts}, {p})" for p in places) + ")"
     return f"try_cast({found} AS array<bigint>)"
 
 
+def with_record_key(lines: DataFrame, layouts: Layouts, vintage: int, kinds: Collection[str] = KINDS) -> DataFrame:
+    """Adds ``STUSAB`` and ``LOGRECNO`` to described lines of some ``kinds``: the record that each belongs to, as the line itself says.
+
+    Lines are split no further than these fields, which stand near their start.
+    """
+    fmt = FORMATS[vintage]
+    fixed = {kind for kind in kinds if kind == GEO and fmt["geo"] == "fixed"}
+    fields = {(kind, f.name): f for kind in kinds for f in layouts[(vintage, kind)] if f.name in ("STUSAB", "LOGRECNO")}
+
+    def text(name: str) -> Column:
+        found = F.lit(None).cast("string")
+        for kind in kinds:
+            field = [fields[(kind, name)]]
+            found = F.when(F.col("file_kind") == kind, F.expr((fixed_width_sql if kind in fixed else delimited_sql)(field)[0])).otherwise(found)
+        return found
+
+    last = max((f.position for (kind, _), f in fields.items() if kind not in fixed), default=0)
+    split = lines.withColumn("_parts", delimited_parts(F.col("line"), fmt["sep"], last + 1)) if last else lines
+    return split.withColumns({name: text(name) for name in ("STUSAB", "LOGRECNO")}).drop("_parts")
+
+
 def _parse_counts(
-    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str] | None
+    lines: DataFrame, layouts: Layouts, vintage: int, keep: Collection[str]
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Record key and kept count cells of both segments' lines, and the names of the cells of each.
 
@@ -145,7 +173,7 @@ def _parse_counts(
     """
     kinds = (SEGMENT1, SEGMENT2)
     places = {kind: {f.name: f.position - 1 for f in layouts[(vintage, kind)]} for kind in kinds}
-    names = {kind: [n for n in places[kind] if n not in LINK_FIELDS and (keep is None or n in keep)] for kind in kinds}
+    names = {kind: [n for n in places[kind] if n not in LINK_FIELDS and n in keep] for kind in kinds}
 
     def own(first: object, second: object) -> str:
         return str(first) if first == second else f"if(file_kind = '{SEGMENT1}', {first}, {second})"
@@ -168,6 +196,7 @@ def wide_records(
     how: str = "full",
     presence: bool = False,
     counts: DataFrame | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Geography and both count segments of ``vintage``, one row per ``(STUSAB, record number)``.
 
@@ -179,10 +208,11 @@ def wide_records(
     nulls for that file's fields (a full outer join). Repeated lines count once; of
     lines that differ, the one loaded last counts, whatever the order of the input.
 
-    Instead of chained joins, the parsed files are stacked, each line's fields
-    packed in one column, and grouped once by the record key: a single shuffle,
-    which also drops repeated deliveries. Lines whose key is blank stay separate
-    records, as they would in a join.
+    Instead of chained joins, the lines of all files are stacked and grouped once
+    by the record key: a single shuffle, which also drops repeated deliveries.
+    Lines whose key is blank stay separate records, as they would in a join. With
+    ``ordered`` that shuffle also puts the records in order of state and record
+    number, over all partitions.
 
     ``how`` picks the records kept: ``full`` (any file), ``segment1`` (records
     with a segment 1 line, as left joins driven by segment 1 would) or
@@ -192,6 +222,9 @@ def wide_records(
     """
     if how not in ("full", "segment1", "segments"):
         raise ValueError(f"unknown record selection {how!r}")
+    if keep is None:
+        grouped = _group_lines(_keyed_lines(lines, counts, layouts, vintage), dict.fromkeys(KINDS, "_found"), how, ordered)
+        return _parse_records(grouped, layouts, vintage, presence)
     geography, geo_names = parse_file_kind(lines, layouts, vintage, GEO, keep)
     segments, cell_names = _parse_counts(lines if counts is None else counts, layouts, vintage, keep)
     # Each line's fields travel together, with its state folder and raw record number,
@@ -199,38 +232,87 @@ def wide_records(
     inner = [n for n in geo_names if n not in ("STUSAB", "LOGRECNO")]
     geo_sql = "struct(_file_state AS _fs, LOGRECNO AS _lr" + "".join(f", `{n}`" for n in inner) + ")"
     sides = (
-        geography.withColumn("file_kind", F.lit(GEO)).withColumn("_fields", F.expr(geo_sql)),
-        segments.withColumn("_cells", F.expr("struct(_file_state AS _fs, LOGRECNO AS _lr, cells)")),
+        _with_group_key(geography.withColumn("file_kind", F.lit(GEO))).select(*GROUP_KEY, "_kind", "_version", F.expr(geo_sql).alias("_fields")),
+        _with_group_key(segments).select(
+            *GROUP_KEY, "_kind", "_version", F.expr("struct(_file_state AS _fs, LOGRECNO AS _lr, cells)").alias("_cells")),
     )
+    stacked = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    grouped = _group_lines(stacked, {GEO: "_fields", SEGMENT1: "_cells", SEGMENT2: "_cells"}, how, ordered)
+    out = [f"{vintage} AS vintage", f"coalesce(_{GEO}._fs, _{SEGMENT1}._fs, _{SEGMENT2}._fs) AS file_state"]
+    own = {"STUSAB": "_stusab AS STUSAB", "LOGRECNO": f"coalesce(_{GEO}._lr, _{SEGMENT1}._lr, _{SEGMENT2}._lr) AS LOGRECNO"}
+    out += [own.get(n, f"_{GEO}.`{n}` AS `{n}`") for n in geo_names]
+    for kind, names in cell_names.items():
+        out += [f"get(_{kind}.cells, {i}) AS `{n}`" for i, n in enumerate(names)]
+    if presence:
+        out += [f"_{kind} IS NOT NULL AS in_{kind}" for kind in KINDS]
+    return grouped.selectExpr(*out)
+
+
+def _with_group_key(lines: DataFrame) -> DataFrame:
+    """Adds the columns that lines are grouped by into records; lines with a blank key get one of their own."""
     lone = F.when(
         F.col("STUSAB").isNull() | F.col("_record").isNull(), F.concat_ws(":", "file_kind", "path", F.col("line_no").cast("string"))
     )
-    keyed = [
-        side.withColumn("_record", record_number(F.col("LOGRECNO"))).select(
-            F.col("vintage").cast("int").alias("vintage"), F.col("STUSAB").alias("_stusab"), "_record",
-            lone.alias("_lone"), F.col("file_kind").alias("_kind"), "_version", packed,
+    numbered = lines.withColumn("_record", record_number(F.col("LOGRECNO")))
+    return numbered.withColumns({"_stusab": F.col("STUSAB"), "_lone": lone, "_kind": F.col("file_kind")})
+
+
+def _keyed_lines(lines: DataFrame, counts: DataFrame | None, layouts: Layouts, vintage: int) -> DataFrame:
+    """The lines of all files as text, with the record that each belongs to."""
+    sources = [(lines, KINDS)] if counts is None else [(lines, (GEO,)), (counts, (SEGMENT1, SEGMENT2))]
+    return reduce(DataFrame.unionByName, [
+        _with_group_key(with_record_key(source.where(F.col("file_kind").isin(*kinds)), layouts, vintage, kinds)).select(
+            *GROUP_KEY, "_kind", F.struct("loaded_at", F.xxhash64("line")).alias("_version"),
+            F.struct(F.col("state").alias("_fs"), F.col("LOGRECNO").alias("_lr"), "line").alias("_found"),
         )
-        for side, packed in zip(sides, ("_fields", "_cells"))
-    ]
+        for source, kinds in sources
+    ])
+
+
+def _group_lines(stacked: DataFrame, found: Mapping[str, str], how: str, ordered: bool) -> DataFrame:
+    """One row per record with the latest line of each kind, taken from the column that ``found`` names (see :func:`wide_records`)."""
     # Dealing the rows out first leaves one sort, after the shuffle, instead of one on either side of it.
-    key = ["vintage", "_stusab", "_record", "_lone"]
-    stacked = keyed[0].unionByName(keyed[1], allowMissingColumns=True).repartition(*key)
-    grouped = stacked.groupBy(*key).agg(*[
-        F.max_by("_fields" if kind == GEO else "_cells", F.when(F.col("_kind") == kind, F.col("_version"))).alias(f"_{kind}")
-        for kind in (GEO, SEGMENT1, SEGMENT2)
+    dealt = stacked.repartitionByRange(*GROUP_KEY) if ordered else stacked.repartition(*GROUP_KEY)
+    grouped = dealt.groupBy(*GROUP_KEY).agg(*[
+        F.max_by(column, F.when(F.col("_kind") == kind, F.col("_version"))).alias(f"_{kind}") for kind, column in found.items()
     ])
-    out = ["vintage", f"coalesce(_{GEO}._fs, _{SEGMENT1}._fs, _{SEGMENT2}._fs) AS file_state"]
-    own = {"STUSAB": "_stusab AS STUSAB", "LOGRECNO": f"coalesce(_{GEO}._lr, _{SEGMENT1}._lr, _{SEGMENT2}._lr) AS LOGRECNO"}
-    out += [own.get(n, f"_{GEO}.`{n}` AS `{n}`") for n in geo_names]
-    for kind, names in cell_names.items():
-        out += [f"get(_{kind}.cells, {i}) AS `{n}`" for i, n in enumerate(names)]
-    if presence:
-        out += [f"_{kind} IS NOT NULL AS in_{kind}" for kind in (GEO, SEGMENT1, SEGMENT2)]
     if how == "segment1":
         grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull())
     elif how == "segments":
         grouped = grouped.where(F.col(f"_{SEGMENT1}").isNotNull() & F.col(f"_{SEGMENT2}").isNotNull())
-    return grouped.selectExpr(*out)
+    # Grouping has sorted the rows already, so this costs nothing.
+    return grouped.sortWithinPartitions("_stusab", "_record") if ordered else grouped
+
+
+def _parse_records(grouped: DataFrame, layouts: Layouts, vintage: int, presence: bool) -> DataFrame:
+    """Wide records with every field, from the lines of each record (see :func:`wide_records`).
+
+    Every line is cut up once into an array, which its fields are taken from.
+    """
+    fmt = FORMATS[vintage]
+    geography = layouts[(vintage, GEO)]
+    others = [f for f in geography if f.name not in ("STUSAB", "LOGRECNO")]
+    if fmt["geo"] == "fixed":
+        pieces, sql = fixed_width_pieces(others, f"_{GEO}.line", "_pieces")
+        pieces = F.expr(pieces)
+    else:
+        pieces, sql = delimited_parts(F.col(f"_{GEO}.line"), fmt["geo"]), delimited_sql(others, "_pieces")
+    files = [f"_{kind}" for kind in KINDS]
+    split = grouped.select(
+        F.lit(vintage).alias("vintage"), F.col("_stusab").alias("STUSAB"), F.coalesce(*[f"{file}._fs" for file in files]).alias("file_state"),
+        F.coalesce(*[f"{file}._lr" for file in files]).alias("LOGRECNO"), pieces.alias("_pieces"),
+        *[delimited_parts(F.col(f"_{kind}.line"), fmt["sep"]).alias(f"_{kind}_parts") for kind in (SEGMENT1, SEGMENT2)],
+        *[F.col(file).isNotNull().alias(f"in{file}") for file in files],
+    )
+    fields = dict(zip((f.name for f in others), sql))
+    out = ["vintage", "file_state", *[fields.get(f.name, f.name) for f in geography]]
+    cells = []
+    for kind in (SEGMENT1, SEGMENT2):
+        kept = count_cells(layouts[(vintage, kind)])
+        cells.append(f"{_cells_sql([f.position - 1 for f in kept], f'_{kind}_parts')} AS _{kind}_cells")
+        out += [f"get(_{kind}_cells, {i}) AS `{f.name}`" for i, f in enumerate(kept)]
+    found = [f"in{file}" for file in files]
+    return split.selectExpr("vintage", "STUSAB", "file_state", "LOGRECNO", "_pieces", *found, *cells).selectExpr(*out, *(found if presence else ()))
 
 
 def superseded_lines(lines: DataFrame) -> DataFrame | None:
@@ -304,14 +386,14 @@ def complete_lines(lines: DataFrame, manifest: DataFrame | None = None) -> DataF
 
 
 def ingest_2000_wide(
-    lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None, presence: bool = False
+    lines: DataFrame, layouts: Layouts, keep: Collection[str] | None = None, presence: bool = False, ordered: bool = False
 ) -> DataFrame:
     """Wide records of the 2000 state archives (national summary excluded, incomplete states skipped).
 
     ``lines`` are described archive lines (:func:`archive_lines`).
     """
     states = complete_lines(lines.where(~F.col("national")))
-    return wide_records(states, layouts, 2000, keep, presence=presence)
+    return wide_records(states, layouts, 2000, keep, presence=presence, ordered=ordered)
 
 
 def us_summary_2000(
@@ -328,7 +410,7 @@ def us_summary_2000(
 
 
 def _ingest_text(
-    vintage: int, geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None, presence: bool
+    vintage: int, geo_lines: DataFrame, count_lines: DataFrame, layouts: Layouts, keep: Collection[str] | None, presence: bool, ordered: bool
 ) -> DataFrame:
     """Wide records of a vintage that is delivered as lines of text."""
     ours = F.col("path").startswith(f"{vintage}/")  # on the stored column, so that it reaches the scan
@@ -339,7 +421,7 @@ def _ingest_text(
         superseded = superseded_lines(tables[0].select(*keys).unionByName(tables[1].select(*keys)))
         tables = [latest_lines(t, superseded) for t in tables]
     geography, counts = (complete_lines(described_lines(t).where(F.col("vintage") == vintage), manifest) for t in tables)
-    return wide_records(geography, layouts, vintage, keep, presence=presence, counts=counts)
+    return wide_records(geography, layouts, vintage, keep, presence=presence, counts=counts, ordered=ordered)
 
 
 def ingest_2010_wide(
@@ -348,9 +430,10 @@ def ingest_2010_wide(
     layouts: Layouts,
     keep: Collection[str] | None = None,
     presence: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """Wide records of the 2010 deliveries (incomplete states skipped)."""
-    return _ingest_text(2010, geo_lines, count_lines, layouts, keep, presence)
+    return _ingest_text(2010, geo_lines, count_lines, layouts, keep, presence, ordered)
 
 
 def ingest_2020_wide(
@@ -359,6 +442,7 @@ def ingest_2020_wide(
     layouts: Layouts,
     keep: Collection[str] | None = None,
     presence: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """Wide records of the 2020 deliveries (incomplete states skipped)."""
-    return _ingest_text(2020, geo_lines, count_lines, layouts, keep, presence)
+    return _ingest_text(2020, geo_lines, count_lines, layouts, keep, presence, ordered)

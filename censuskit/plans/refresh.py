@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from censuskit.functions.codes import record_number
 from censuskit.plans import ingest
 from censuskit.session import scratch_dir
-from censuskit.sources.records import GEO, SEGMENT1, SEGMENT2, Layouts, delimited_parts, delimited_sql, fixed_width_sql
+from censuskit.sources.records import Layouts
 
 
 def cut_after(geo_lines: DataFrame, count_lines: DataFrame, vintage: int, days: int) -> Column:
@@ -25,18 +25,8 @@ def cut_after(geo_lines: DataFrame, count_lines: DataFrame, vintage: int, days:
 
 def _with_record(lines: DataFrame, layouts: Layouts, vintage: int) -> DataFrame:
     """Adds ``_state`` and ``_number`` to described lines: the record that each belongs to, as the line itself says."""
-    fmt = ingest.FORMATS[vintage]
-
-    def text(name: str) -> Column:
-        found = F.lit(None).cast("string")
-        for kind in (GEO, SEGMENT1, SEGMENT2):
-            field = [f for f in layouts[(vintage, kind)] if f.name == name]
-            sql = fixed_width_sql(field) if kind == GEO and fmt["geo"] == "fixed" else delimited_sql(field)
-            found = F.when(F.col("file_kind") == kind, F.expr(sql[0])).otherwise(found)
-        return found
-
-    split = lines.withColumn("_parts", delimited_parts(F.col("line"), fmt["sep"]))
-    return split.withColumns({"_state": text("STUSAB"), "_number": record_number(text("LOGRECNO"))}).drop("_parts")
+    keyed = ingest.with_record_key(lines, layouts, vintage)
+    return keyed.withColumns({"_state": F.col("STUSAB"), "_number": record_number(F.col("LOGRECNO"))}).drop("STUSAB", "LOGRECNO")
 
 
 def _of_records(rows: DataFrame, state: Column, number: Column, records: DataFrame, how: str) -> DataFrame:

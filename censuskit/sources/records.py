@@ -10,7 +10,7 @@ and columns nobody selects are pruned before anything is computed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 GEO, SEGMENT1, SEGMENT2 = "geo", "segment1", "segment2"
 LINK_FIELDS = ("FILEID", "STUSAB", "CHARITER", "CIFSN", "LOGRECNO")
+FIELDS_A_PIECE = 10
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,9 @@ def repair_slices(fields: list[Field]) -> list[Field]:
     return fixed
 
 
-def delimited_parts(line: Column, sep: str) -> Column:
-    """The line split at every ``sep``, empty trailing fields kept."""
-    return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
+def delimited_parts(line: Column, sep: str, limit: int = -1) -> Column:
+    """The line split at every ``sep``, empty trailing fields kept; with a ``limit``, the last part has all the rest."""
+    return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, limit)
 
 
 def _quoted(name: str) -> str:
@@ -92,6 +93,22 @@ def fixed_width_sql(fields: list[Field], line: str = "line") -> list[str]:
     return out
 
 
+def fixed_width_pieces(fields: list[Field], line: str, pieces: str) -> tuple[str, list[str]]:
+    """SQL that cuts a fixed-width line into an array, and SQL that takes the fields from it, like :func:`fixed_width_sql`.
+
+    A place in a text is found by counting characters from its start, so neighbouring fields are cut off together first.
+    """
+    placed = sorted((f for f in fields if f.start is not None and f.width is not None), key=lambda f: f.start)
+    cuts, moved = [], {}
+    for i in range(0, len(placed), FIELDS_A_PIECE):
+        near = placed[i:i + FIELDS_A_PIECE]
+        first, end = near[0].start, max(f.start + f.width for f in near)
+        moved |= {f: (f"get({pieces}, {len(cuts)})", replace(f, start=f.start - first + 1)) for f in near}
+        cuts.append(f"substring({line}, {first}, {end - first})")
+    taken = [moved.get(f, (line, f)) for f in fields]
+    return f"array({', '.join(cuts)})", [fixed_width_sql([f], piece)[0] for piece, f in taken]
+
+
 def delimited_sql(fields: list[Field], parts: str = "_parts", cells_as_long: bool = False) -> list[str]:
     """SQL expressions reading fields of a split line by position; count cells as longs when asked."""
     out = []
